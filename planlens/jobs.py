@@ -11,10 +11,13 @@ results write them under the shared work folder of the session (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import cleaning
-from .plans import ranking
-from .sources import feeds
+from .functions import prices
+from .operators import cleaning, joins
+from .plans import benefits, curation, mentions, ranking
+from .session import run_folder, work_root
+from .sources import feeds, sinks
 
 
 def curated_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -160,3 +163,232 @@ def plan_search_by_cost_coverage(spark: SparkSession, root: str) -> DataFrame:
 def star_rated_plans(spark: SparkSession, root: str) -> DataFrame:
     """Plan keys of county 97701 with their contract's current star rating."""
     return ranking.star_rated_plans(curated_plans(spark, root), curated_star_ratings(spark, root))
+
+
+# --- benefit prices -------------------------------------------------------
+
+def benefit_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Every curated benefit row with its monthly premium."""
+    return prices.with_premium(curated_services(spark, root))
+
+
+def benefit_copay(spark: SparkSession, root: str) -> DataFrame:
+    """Every curated benefit row with its copay."""
+    return prices.with_copay(curated_services(spark, root))
+
+
+def benefit_coinsurance(spark: SparkSession, root: str) -> DataFrame:
+    """Every curated benefit row with its coinsurance percentage."""
+    return prices.with_coinsurance(curated_services(spark, root))
+
+
+def benefit_coinsurance_either_form(spark: SparkSession, root: str) -> DataFrame:
+    """Coinsurance that also accepts a trailing percent sign."""
+    return prices.with_coinsurance(curated_services(spark, root), trailing_percent=True)
+
+
+def benefit_prices_sql(spark: SparkSession, root: str) -> DataFrame:
+    """All three prices computed by a SQL statement through the session functions."""
+    return benefits.prices_through_sql(spark, curated_services(spark, root))
+
+
+def unparseable_benefit_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Benefit rows whose premium, copay or coinsurance cannot be read."""
+    return benefits.unparseable_amounts(curated_services(spark, root))
+
+
+def price_parse_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Zero, positive and unreadable copays per benefit category."""
+    return benefits.price_parse_profile(curated_services(spark, root))
+
+
+def benefits_by_category_or_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Benefit rows of category 8 or 16, or naming diabetes or mental health."""
+    return ranking.filter_benefits(curated_services(spark, root), ["8", "16"],
+                                   ["diabetes", "mental"], require_both=False)
+
+
+def plan_benefit_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """One row per plan segment with its largest copay in five key categories."""
+    return benefits.plan_benefit_matrix(curated_services(spark, root))
+
+
+def plan_benefit_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan row paired with every benefit sentence of its contract and plan."""
+    return joins.join_plan_benefits(curated_plans(spark, root), curated_services(spark, root))
+
+
+def plan_benefit_join_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Plan rows paired with benefit sentences of the same segment."""
+    return joins.join_plan_benefits(curated_plans(spark, root), curated_services(spark, root),
+                                    match_segment=True)
+
+
+# --- storage --------------------------------------------------------------
+
+def raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four raw plan feeds, read with their declared all-string schemas."""
+    return {name: feeds.read_raw_feed(spark, root, name)
+            for name in ("raw_plan_county", "raw_benefit", "raw_geography", "raw_star_summary")}
+
+
+def curate_raw_feeds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the four curated datasets and returns their row counts."""
+    out_root = out_root or run_folder(spark, "curated")
+    return curation.run_etl(spark, raw_feeds(spark, root), out_root)
+
+
+def register_curated_tables(spark: SparkSession, root: str,
+                            out_root: str | None = None) -> DataFrame:
+    """Curates the feeds, registers the four datasets as tables, counts through SQL."""
+    out_root = out_root or run_folder(spark, "curated")
+    curation.run_etl(spark, raw_feeds(spark, root), out_root)
+    return curation.register_tables(spark, out_root, database=catalog_database(spark))
+
+
+def quarantine_rejected_rows(spark: SparkSession, root: str,
+                             out_root: str | None = None) -> DataFrame:
+    """Writes curated datasets and a quarantine table; returns the rejected rows."""
+    out_root = out_root or run_folder(spark, "curated")
+    return curation.run_quarantine(spark, raw_feeds(spark, root), out_root)
+
+
+def curated_delimited_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Exports curated benefit rows as quoted CSV with their schema; reads them back."""
+    path = path or run_folder(spark, "plan_service_csv")
+    sinks.write_delimited(curated_services(spark, root), path)
+    return sinks.read_delimited_export(spark, path)
+
+
+def bucket_plans_by_county(spark: SparkSession, root: str, location: str | None = None,
+                           table: str | None = None) -> DataFrame:
+    """Stores curated plans in 64 buckets on county; returns the stored rows."""
+    location = location or run_folder(spark, "plan_county_bucketed")
+    table = table or f"{catalog_database(spark)}.plan_county_bucketed"
+    sinks.write_bucketed(curated_plans(spark, root), table, location)
+    return spark.table(table)
+
+
+def catalog_database(spark: SparkSession, name: str = "plan_compare") -> str:
+    """A catalog database whose managed data lives under the shared work folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} "
+              f"LOCATION '{work_root(spark)}/planlens/warehouse/{name}.db'")
+    return name
+
+
+# --- posts and mentions ---------------------------------------------------
+
+def read_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """Posts read with the declared nested schema, with the used fields flattened."""
+    return mentions.flatten_tweets(feeds.read_tweets(spark, root))
+
+
+def tweet_texts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the text of every post to a text table and returns it."""
+    path = path or run_folder(spark, "tweet_texts")
+    sinks.write_table(mentions.tweet_texts(feeds.read_tweets(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def insurer_keyword_list(spark: SparkSession, root: str) -> DataFrame:
+    """The insurer keyword table, spelled exactly as stored."""
+    return feeds.read_keywords(spark, root)
+
+
+def insurer_mention_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each post text paired with every insurer keyword it contains."""
+    return mentions.mention_pairs(mentions.tweet_texts(feeds.read_tweets(spark, root)),
+                                  feeds.read_keywords(spark, root))
+
+
+def insurer_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Post texts mentioning each insurer keyword, as a double."""
+    return mentions.mention_counts(mentions.tweet_texts(feeds.read_tweets(spark, root)),
+                                   feeds.read_keywords(spark, root))
+
+
+def top_insurer_mentions(spark: SparkSession, root: str, out_root: str | None = None,
+                         k: int = 5) -> DataFrame:
+    """The five most mentioned insurers; the keyword, text and presence tables
+    are written on the way (and replaced on rerun)."""
+    out_root = (out_root or run_folder(spark, "mentions")).rstrip("/")
+    sinks.write_table(feeds.read_keywords(spark, root), f"{out_root}/words")
+    sinks.write_table(mentions.tweet_texts(feeds.read_tweets(spark, root)), f"{out_root}/texts")
+    presence = mentions.mention_counts(spark.read.parquet(f"{out_root}/texts"),
+                                       spark.read.parquet(f"{out_root}/words"))
+    sinks.write_table(presence, f"{out_root}/presence")
+    return mentions.top_providers(spark.read.parquet(f"{out_root}/presence"), k)
+
+
+def append_mention_counts(spark: SparkSession, root: str, location: str | None = None,
+                          table: str | None = None) -> DataFrame:
+    """Appends mention counts twice to a (provider, presence) table by position."""
+    location = location or run_folder(spark, "tweet_presence")
+    table = table or f"{catalog_database(spark)}.tweet_presence_{location.rsplit('/', 1)[-1]}"
+    sinks.create_table_if_absent(spark, table, [("provider", "STRING"), ("presence", "DOUBLE")],
+                                 location)
+    counts = (mentions.mention_counts(mentions.tweet_texts(feeds.read_tweets(spark, root)),
+                                      feeds.read_keywords(spark, root))
+              .select("word", F.col("presence").cast("long").alias("count")))
+    sinks.insert_into(counts, table)
+    sinks.insert_into(counts, table)
+    return spark.table(table)
+
+
+def insurer_mentions_any_case(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts per insurer, ignoring letter case; all keywords listed."""
+    return mentions.mentions_any_case(feeds.read_tweets(spark, root),
+                                      feeds.read_keywords(spark, root))
+
+
+def dedupe_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post id."""
+    return mentions.dedupe_tweets(feeds.read_tweets(spark, root))
+
+
+def daily_insurer_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts per day and insurer keyword."""
+    return mentions.daily_mentions(feeds.read_tweets(spark, root), feeds.read_keywords(spark, root))
+
+
+def follower_weighted_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, follower reach and accounts per insurer keyword."""
+    return mentions.follower_weighted_mentions(feeds.read_tweets(spark, root),
+                                               feeds.read_keywords(spark, root))
+
+
+def retweet_inclusive_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions in a post's own text or in the text it reshares."""
+    return mentions.retweet_inclusive_mentions(feeds.read_tweets(spark, root),
+                                               feeds.read_keywords(spark, root))
+
+
+def approx_distinct_posters(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts mentioning each insurer."""
+    return mentions.approx_distinct_posters(feeds.read_tweets(spark, root),
+                                            feeds.read_keywords(spark, root))
+
+
+def insurer_sentiment_share(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-label shares among labelled posts mentioning each insurer."""
+    return mentions.sentiment_share(feeds.read_tweets(spark, root),
+                                    feeds.read_sentiment_labels(spark, root),
+                                    feeds.read_keywords(spark, root))
+
+
+def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most used hashtags over distinct posts."""
+    return mentions.top_hashtags(feeds.read_tweets(spark, root))
+
+
+def approx_top_mentioned_words(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent words of all post texts."""
+    return mentions.top_words(feeds.read_tweets(spark, root))
+
+
+def plans_of_top_mentioned_insurers(spark: SparkSession, root: str) -> DataFrame:
+    """Plan keys of the organisations behind the five most mentioned insurers."""
+    top = mentions.top_providers(
+        mentions.mention_counts(mentions.tweet_texts(feeds.read_tweets(spark, root)),
+                                feeds.read_keywords(spark, root)), 5)
+    return mentions.plans_of_top_insurers(top, curated_plans(spark, root))
