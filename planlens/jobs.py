@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from .functions import prices
 from .operators import cleaning, joins
-from .plans import benefits, curation, mentions, ranking
+from .plans import benefits, curation, designs, market, mentions, network, ranking, sentiment
 from .session import run_folder, work_root
 from .sources import feeds, sinks
+from .streaming import mentions as streams
 
 
 def curated_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -392,3 +393,135 @@ def plans_of_top_mentioned_insurers(spark: SparkSession, root: str) -> DataFrame
         mentions.mention_counts(mentions.tweet_texts(feeds.read_tweets(spark, root)),
                                 feeds.read_keywords(spark, root)), 5)
     return mentions.plans_of_top_insurers(top, curated_plans(spark, root))
+
+
+# --- market and data quality ----------------------------------------------
+
+def valid_plan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.valid_plan_rows(feeds.read_raw_feed(spark, root, "raw_plan_county"))
+
+
+def valid_geography_rows(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.valid_geography_rows(feeds.read_raw_feed(spark, root, "raw_geography"))
+
+
+def county_plan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct plan segments and organisations per county, with its name."""
+    return market.county_plan_counts(curated_plans(spark, root), curated_county_names(spark, root))
+
+
+def org_market_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Counties, contracts, plan segments and rows per organisation."""
+    return market.org_market_footprint(curated_plans(spark, root))
+
+
+def county_competition_index(spark: SparkSession, root: str) -> DataFrame:
+    """Herfindahl index of organisations' plan shares per county."""
+    return market.county_competition_index(curated_plans(spark, root))
+
+
+def plan_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct plan segments per county and plan type."""
+    return market.plan_type_mix(curated_plans(spark, root))
+
+
+def special_needs_plans_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Special-needs plan segments per county with their description."""
+    return market.special_needs_plans(valid_plan_rows(spark, root))
+
+
+def state_plan_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counties, plan segments and organisations per state."""
+    return market.state_plan_summary(curated_plans(spark, root), valid_geography_rows(spark, root))
+
+
+def approx_plans_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct plan segments per state."""
+    return market.approx_plans_per_state(curated_plans(spark, root),
+                                         valid_geography_rows(spark, root))
+
+
+def county_name_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One display name and the ZIP row count per county."""
+    return market.county_name_lookup(curated_county_names(spark, root))
+
+
+def counties_without_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Counties of the geography feed where no curated plan is offered."""
+    return market.counties_without_plans(curated_county_names(spark, root),
+                                         curated_plans(spark, root))
+
+
+def orphan_benefit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Benefit rows whose contract and plan match no plan row."""
+    return market.orphan_benefit_rows(curated_services(spark, root), curated_plans(spark, root))
+
+
+def plans_missing_category(spark: SparkSession, root: str) -> DataFrame:
+    """Plan segments without an ambulance (category 5) benefit sentence."""
+    return market.plans_missing_category(curated_plans(spark, root),
+                                         curated_services(spark, root))
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows in each raw feed and in the posts."""
+    tables = raw_feeds(spark, root)
+    tables["tweets"] = feeds.read_tweets(spark, root)
+    return market.duplicate_row_report(tables)
+
+
+def star_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts whose star rating changed since the previous period."""
+    return market.star_rating_changes(curated_star_ratings(spark, root))
+
+
+# --- graphs, designs and models -------------------------------------------
+
+def insurer_family_components(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts grouped into families sharing organisation or legal entity names."""
+    return network.insurer_families(valid_plan_rows(spark, root))
+
+
+def mention_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of accounts in the who-mentions-whom graph."""
+    return network.mention_network_rank(feeds.read_tweets(spark, root))
+
+
+def identical_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
+    """Plan segments sharing exactly the same set of benefit sentences."""
+    return designs.identical_designs(curated_services(spark, root))
+
+
+def similar_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of benefit designs with Jaccard similarity of at least 0.8."""
+    return designs.similar_designs(curated_services(spark, root))
+
+
+def plan_cost_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Plan segments clustered by their cost profile."""
+    return designs.plan_cost_clusters(curated_services(spark, root))
+
+
+def tweet_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sentiment of every unlabelled post."""
+    return sentiment.label_unlabelled_posts(feeds.read_tweets(spark, root),
+                                            feeds.read_sentiment_labels(spark, root))
+
+
+# --- streams --------------------------------------------------------------
+
+def streaming_insurer_mentions(spark: SparkSession, root: str,
+                               out_root: str | None = None) -> DataFrame:
+    """Hourly mentions per insurer, computed with the posts read as a stream."""
+    out_root = (out_root or run_folder(spark, "hourly_mentions")).rstrip("/")
+    posts = streams.post_stream(spark, root, "tweets.parquet")
+    return streams.run_hourly_mentions(posts, feeds.read_keywords(spark, root),
+                                       f"{out_root}/counts", f"{out_root}/checkpoint")
+
+
+def streaming_tweet_ingest(spark: SparkSession, root: str,
+                           out_root: str | None = None) -> DataFrame:
+    """Posts ingested as a stream into a table with one row per id."""
+    out_root = (out_root or run_folder(spark, "post_ingest")).rstrip("/")
+    posts = streams.post_stream(spark, root, "tweets.parquet")
+    return streams.ingest_posts(posts, f"{out_root}/posts", f"{out_root}/checkpoint")

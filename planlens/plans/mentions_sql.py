@@ -141,3 +141,11 @@ SELECT provider, county_fips, org_name, plan_name,
        count(DISTINCT county_fips) OVER (PARTITION BY provider, org_name, plan_name) AS counties
 FROM keys
 """
+
+HOURLY_INSURER_MENTIONS_SQL = f"""
+SELECT date_trunc('hour', t.ts) AS window_start, k.word, count(*) AS mentions
+FROM (SELECT {POST_TIME} AS ts, text FROM tweets) t
+JOIN insurer_keywords k ON strpos(t.text, k.word) > 0
+WHERE t.ts IS NOT NULL
+GROUP BY ALL
+"""

@@ -273,3 +273,9 @@ SELECT p.*, b.category, b.category_code, b.benefit
 FROM plans p JOIN services b ON p.contract_id = b.contract_id AND p.plan_id = b.plan_id
   AND p.segment_id = b.segment_id
 """
+
+BENEFITS_BY_CATEGORY_OR_KEYWORD_SQL = "WITH " + CURATED_TABLES_CTE + """
+SELECT * FROM services
+WHERE category_code IN ('8', '16') OR strpos(benefit, 'diabetes') > 0
+   OR strpos(benefit, 'mental') > 0
+"""

@@ -45,11 +45,12 @@ def read_raw_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
-                   header: bool = False, multi_line: bool = False) -> DataFrame:
+                   header: bool = False, multi_line: bool = False,
+                   null_value: str = "") -> DataFrame:
     """Reads quoted comma-separated text by position with an explicit schema.
 
     Fields may be quoted, with inner quotes doubled (``"x, ""y"" z"``).  Values
-    keep their outer spaces; an empty field reads as NULL.  A short row is
+    keep their outer spaces; an empty field (or ``null_value``) reads as NULL.  A short row is
     padded with NULLs and surplus fields are dropped.  With ``header`` the first
     line of each file is skipped; header lines inside the data stay data rows,
     which the cleaning rules remove by value.  ``multi_line`` allows quoted line
@@ -63,6 +64,7 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.St
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", multi_line)
+            .option("nullValue", null_value)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -22,12 +22,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     df.write.mode(mode).format(fmt).save(path)
 
 
+# Written for NULL so that an empty string and a missing value stay apart
+# (the convention of Hive's text tables).  A value that is itself this text
+# reads back as NULL.
+NULL_MARKER = "\\N"
+
+
 def write_delimited(df: DataFrame, path: str, mode: str = "overwrite",
                     header: bool = False) -> None:
     """Writes quoted comma-separated text with the schema stored beside it.
 
     Every field is quoted and inner quotes are doubled, so commas, quotes and
-    outer spaces survive a round trip.  The schema goes, as JSON, into the
+    outer spaces survive a round trip; NULL is written as ``\\N`` so it does
+    not come back as an empty string.  The schema goes, as JSON, into the
     ``_schema`` sub-folder, which Spark's file readers skip because of its
     leading underscore; it is written with Spark itself so the same code works
     on any file system the cluster uses.
@@ -37,6 +44,7 @@ def write_delimited(df: DataFrame, path: str, mode: str = "overwrite",
      .option("quote", '"')
      .option("escape", '"')
      .option("header", header)
+     .option("nullValue", NULL_MARKER)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -55,7 +63,7 @@ def read_delimited_export(spark: SparkSession, path: str, header: bool = False,
                           multi_line: bool = False) -> DataFrame:
     """Reads a delimited export back with the schema stored beside it."""
     return read_delimited(spark, path, read_stored_schema(spark, path), header=header,
-                          multi_line=multi_line)
+                          multi_line=multi_line, null_value=NULL_MARKER)
 
 
 def write_bucketed(df: DataFrame, table: str, location: str, by: str = "county_fips",

@@ -47,22 +47,35 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise(rows, digits: int = 6) -> list[tuple]:
+def normalise(rows, digits: int = 12) -> list[tuple]:
     return [tuple(_norm(v, digits) for v in r) for r in rows]
 
 
-def same_rows(actual, expected, ordered: bool = False, digits: int = 6) -> tuple[bool, str]:
-    a, e = normalise(actual, digits), normalise(expected, digits)
-    if ordered:
-        if a == e:
-            return True, ""
-        for i, (x, y) in enumerate(zip(a, e)):
-            if x != y:
-                return False, f"row {i}: {x} != {y}"
-        return False, f"lengths {len(a)} != {len(e)}"
-    ca, ce = Counter(a), Counter(e)
-    if ca == ce:
-        return True, ""
-    extra = list((ca - ce).elements())[:3]
-    missing = list((ce - ca).elements())[:3]
-    return False, f"{len(a)} vs {len(e)} rows; extra {extra}; missing {missing}"
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((v is None, str(round(v, 2)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9) -> tuple[bool, str]:
+    """Equal rows (as a list or as a multiset), floats within ``rel``."""
+    a, e = normalise(actual, 12), normalise(expected, 12)
+    if len(a) != len(e):
+        ca, ce = Counter(a), Counter(e)
+        extra = list((ca - ce).elements())[:3]
+        missing = list((ce - ca).elements())[:3]
+        return False, f"{len(a)} vs {len(e)} rows; extra {extra}; missing {missing}"
+    if not ordered:
+        a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
+    for i, (x, y) in enumerate(zip(a, e)):
+        if not _close(x, y, rel):
+            if not ordered and Counter(normalise(actual, 6)) == Counter(normalise(expected, 6)):
+                return True, ""
+            return False, f"row {i}: {x} != {y}"
+    return True, ""
