@@ -25,6 +25,9 @@ CLEANERS = {
     "star_rating": ("raw_star_summary", cleaning.clean_star_ratings),
 }
 
+# Names of the raw feeds the curation job reads.
+CLEANERS_FEEDS = [feed for feed, _ in CLEANERS.values()]
+
 
 def curated_datasets(raw: Mapping[str, DataFrame | list[DataFrame]]) -> dict[str, DataFrame]:
     """The four curated datasets from raw feeds keyed by feed name.
@@ -74,13 +77,18 @@ def register_tables(spark: SparkSession, root: str, database: str = "plan_compar
     """Makes the four curated folders under ``root`` queryable as tables.
 
     Creates the database and each table only if absent, so registering again
-    is harmless.  Returns each table's row count, counted through SQL.
+    is harmless; a table that already exists is pointed at ``root`` and its
+    cached file listing refreshed.  Returns each table's row count, counted
+    through SQL.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, columns in CURATED_COLUMNS.items():
         cols = ", ".join(f"{c} STRING" for c in columns)
+        location = f"{root.rstrip('/')}/{name}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) "
-                  f"USING {fmt} LOCATION '{root.rstrip('/')}/{name}'")
+                  f"USING {fmt} LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {database}.{name}")
     union = " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {database}.{name}"
         for name in CURATED_COLUMNS)
