@@ -25,6 +25,27 @@ from ..schemas import JOIN_KEY, SEGMENT_KEY
 # lists take the shuffled substring join instead.
 KEYWORD_BROADCAST_LIMIT = 20_000
 
+# Key sets up to this many rows are broadcast when they restrict a large
+# table; a larger key set is joined with a shuffle instead.
+KEY_BROADCAST_LIMIT = 2_000_000
+
+
+def restrict_to_keys(df: DataFrame, keys_from: DataFrame, keys: Sequence[str],
+                     broadcast_limit: int = KEY_BROADCAST_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur in ``keys_from`` (a semi-join).
+
+    Used when a small selection (the plans of one county) decides which rows
+    of a large table (all benefit sentences) matter, so the large table is
+    cut down before it is shuffled and aggregated.  The distinct keys are
+    counted first: up to ``broadcast_limit`` they are broadcast and the large
+    side is filtered where it is read, with no shuffle; beyond that the
+    semi-join shuffles both sides.
+    """
+    wanted = keys_from.select(*keys).distinct()
+    if wanted.count() <= broadcast_limit:
+        return df.join(F.broadcast(wanted), list(keys), "left_semi")
+    return df.join(wanted, list(keys), "left_semi")
+
 
 def join_keys(match_segment: bool) -> list[str]:
     return SEGMENT_KEY if match_segment else JOIN_KEY
@@ -101,23 +122,25 @@ def join_keyword_mentions(texts: DataFrame, keywords: DataFrame, text_col: str =
 
 def _substring_join(texts: DataFrame, words: DataFrame, text_col: str,
                     word_col: str) -> DataFrame:
-    """Exact substring matching without a broadcast, for long keyword lists."""
-    lengths = [r[0] for r in words.select(F.length("__word").alias("n")).distinct().collect()]
-    rowed = texts.withColumn("__row", F.monotonically_increasing_id())
+    """Exact substring matching without a broadcast, for long keyword lists.
+
+    For each distinct keyword length n, every text row is expanded into its
+    distinct substrings of length n and equi-joined with the keywords of that
+    length.  Because a row's substrings are deduplicated, each (row, keyword)
+    pair comes out once, so no row identity is needed.
+    """
+    lengths = sorted(r[0] for r in words.select(F.length("__word").alias("n")).distinct().collect())
     parts = []
-    for n in sorted(lengths):
-        subs = rowed.select(
-            "__row",
-            F.explode(F.array_distinct(F.expr(
-                f"transform(sequence(1, greatest(length(`{text_col}`) - {n} + 1, 0)), "
-                f"i -> substr(`{text_col}`, i, {n}))"))).alias("__sub"))
+    for n in lengths:
+        subs = texts.select("*", F.explode(F.array_distinct(F.expr(
+            f"transform(sequence(1, greatest(length(`{text_col}`) - {n} + 1, 1)), "
+            f"i -> substr(`{text_col}`, i, {n}))"))).alias("__sub"))
         parts.append(subs.join(words.where(F.length("__word") == n),
-                               F.col("__sub") == F.col("__word")).select("__row", "__word"))
-    pairs = parts[0]
+                               F.col("__sub") == F.col("__word")).drop("__sub"))
+    out = parts[0]
     for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    return (rowed.join(pairs.distinct(), "__row")
-            .drop("__row").withColumnRenamed("__word", word_col))
+        out = out.unionByName(p)
+    return out.withColumnRenamed("__word", word_col)
 
 
 def contains_any(column: str, words: Sequence[str]):

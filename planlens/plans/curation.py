@@ -129,15 +129,48 @@ def upsert_by_key(current: DataFrame, batch: DataFrame,
     return newest.unionByName(kept)
 
 
-def upsert_table(spark: SparkSession, path: str, batch: DataFrame, **kwargs) -> DataFrame:
-    """Merges ``batch`` into the Parquet table at ``path`` and rewrites it.
+KEY_BUCKET = "key_bucket"
 
-    The merged rows are checkpointed first, so the rewrite does not read the
-    files it replaces.
+
+def key_bucket(key: list[str], buckets: int):
+    """Partition number of a row: a hash of its key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def write_keyed_table(df: DataFrame, path: str,
+                      key: list[str] = ("contract_id", "plan_id", "segment_id", "county_fips"),
+                      buckets: int = 64) -> None:
+    """Writes a table partitioned by a hash of its key, ready for merges.
+
+    All rows of one key live in one partition folder, so a merge rewrites only
+    the partitions its batch touches.  The rebalance lets adaptive execution
+    split a partition that holds a hot key over several writer tasks.
     """
-    merged = upsert_by_key(spark.read.parquet(path), batch, **kwargs).checkpoint()
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    key = list(key)
+    (df.withColumn(KEY_BUCKET, key_bucket(key, buckets))
+     .hint("rebalance", KEY_BUCKET)
+     .write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(path))
+
+
+def upsert_table(spark: SparkSession, path: str, batch: DataFrame,
+                 key: list[str] = ("contract_id", "plan_id", "segment_id", "county_fips"),
+                 columns: list[str] = PLAN_COUNTY_COLUMNS, buckets: int = 64) -> DataFrame:
+    """Merges ``batch`` into the keyed table at ``path`` (see :func:`write_keyed_table`).
+
+    Only the hash partitions that hold batch keys are read (partition pruning),
+    merged and rewritten (dynamic partition overwrite); the rest of the table
+    is untouched.  The merged partitions are checkpointed first, so the rewrite
+    does not read the files it replaces.  Running the same merge again gives
+    the same table.  Returns the table without its partition column.
+    """
+    key = list(key)
+    incoming = batch.select(*columns).withColumn(KEY_BUCKET, key_bucket(key, buckets))
+    touched = [r[0] for r in incoming.select(KEY_BUCKET).distinct().collect()]
+    current = spark.read.parquet(path).where(F.col(KEY_BUCKET).isin(touched))
+    merged = upsert_by_key(current, incoming, key, [*columns, KEY_BUCKET]).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(KEY_BUCKET).parquet(path))
+    return spark.read.parquet(path).select(*columns)
 
 
 def row_round_trip_report(source: DataFrame, read_back: DataFrame, feed: str) -> DataFrame:

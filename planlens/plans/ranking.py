@@ -21,6 +21,7 @@ from ..operators.joins import (
     join_keys,
     join_max_cost,
     plans_with_benefit,
+    restrict_to_keys,
 )
 from ..operators.ranking import top_k, top_k_per_group
 from ..schemas import (
@@ -71,10 +72,18 @@ def plan_key_premiums(plans: DataFrame, services: DataFrame,
     return joined.groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem"))
 
 
+def county_slice(plans: DataFrame, services: DataFrame, county: str,
+                 match_segment: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The plans of one county and only the benefit rows that can pair with them."""
+    local = filter_county(plans, county)
+    return local, restrict_to_keys(services, local, join_keys(match_segment))
+
+
 def lowest_premium_plans(plans: DataFrame, services: DataFrame, county: str = DEFAULT_COUNTY,
                          k: int | None = 5, match_segment: bool = False) -> DataFrame:
     """The k plan keys of a county whose largest monthly premium is lowest."""
-    ranked = plan_key_premiums(filter_county(plans, county), services, match_segment)
+    ranked = plan_key_premiums(*county_slice(plans, services, county, match_segment),
+                               match_segment)
     return top_k(ranked, ["prem", *PLAN_KEY], k).select(*PLAN_KEY, "prem")
 
 
@@ -94,7 +103,8 @@ def doctor_copay_plans(plans: DataFrame, services: DataFrame, county: str = DEFA
     Ascending by default (the lowest of the largest copays); ``descending``
     gives the plans with the highest copay.  NULL copays come last either way.
     """
-    ranked = doctor_copay_keys(filter_county(plans, county), services, match_segment)
+    ranked = doctor_copay_keys(*county_slice(plans, services, county, match_segment),
+                               match_segment)
     desc = ["copay"] if descending else []
     return top_k(ranked, ["copay", *PLAN_KEY], k, descending=desc).select(*PLAN_KEY, "copay")
 
@@ -131,8 +141,9 @@ def free_ambulance_plans(plans: DataFrame, services: DataFrame, k: int | None =
 def diabetes_plans(plans: DataFrame, services: DataFrame,
                    county: str = DEFAULT_DIABETES_COUNTY, k: int | None = 5) -> DataFrame:
     """Plan keys of a county with a diabetes benefit: category 8 or the word."""
+    local, services = county_slice(plans, services, county)
     rows = filter_benefits(services, [CATEGORY_DIABETES], ["diabetes"])
-    return distinct_keys(filter_county(plans, county), rows, k=k)
+    return distinct_keys(local, rows, k=k)
 
 
 def diabetes_or_mental_plans(plans: DataFrame, services: DataFrame,
@@ -143,9 +154,10 @@ def diabetes_or_mental_plans(plans: DataFrame, services: DataFrame,
     Category 8 or 16, or the words 'diabetes' or 'mental' (case-sensitive, so
     'supplemental' counts and 'Diabetes' alone does not).
     """
+    local, services = county_slice(plans, services, county)
     rows = filter_benefits(services, [CATEGORY_DIABETES, CATEGORY_MENTAL],
                            ["diabetes", "mental"])
-    return distinct_keys(filter_county(plans, county), rows, k=k)
+    return distinct_keys(local, rows, k=k)
 
 
 def distinct_plan_keys(plans: DataFrame, services: DataFrame) -> DataFrame:
@@ -210,7 +222,8 @@ def zip_plan_lookup(county_names_by_zip: DataFrame, plans: DataFrame, services:
     """
     counties = (county_names_by_zip.where(F.col("zip_code") == F.lit(zip_code))
                 .select(F.col("fips_code").alias("county_fips")).distinct())
-    local = plans.join(counties, "county_fips", "left_semi")
+    local = restrict_to_keys(plans, counties, ["county_fips"])
+    services = restrict_to_keys(services, local, join_keys(False))
     prem = premium_sentences(services).groupBy(*join_keys(False)).agg(F.max("prem").alias("prem"))
     return (local.join(prem, join_keys(False), "left")
             .groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem")))
@@ -236,8 +249,9 @@ def plan_search_by_cost_coverage(plans: DataFrame, services: DataFrame,
     flags = [f"has_{i}" for i in range(len(required))]
     for code, flag in zip(required, flags):
         aggs.append(F.max(F.coalesce(F.col("category_code") == code, F.lit(False))).alias(flag))
+    local, services = county_slice(plans, services, county)
     per_key = services.groupBy(*join_keys(False)).agg(*aggs)
-    joined = filter_county(plans, county).join(per_key, join_keys(False), "inner")
+    joined = local.join(per_key, join_keys(False), "inner")
     grouped = joined.groupBy(*PLAN_KEY).agg(
         F.max("prem").alias("prem"), F.max("doctor_copay").alias("doctor_copay"),
         *[F.max(f).alias(f) for f in flags])
