@@ -525,3 +525,17 @@ def streaming_tweet_ingest(spark: SparkSession, root: str,
     out_root = (out_root or run_folder(spark, "post_ingest")).rstrip("/")
     posts = streams.post_stream(spark, root, "tweets.parquet")
     return streams.ingest_posts(posts, f"{out_root}/posts", f"{out_root}/checkpoint")
+
+
+# --- further reports ------------------------------------------------------
+
+def weekly_mention_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts per insurer and week, with the change from the week before."""
+    return mentions.weekly_mention_trend(feeds.read_tweets(spark, root),
+                                         feeds.read_keywords(spark, root))
+
+
+def plan_value_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Plan keys of county 97701 ranked by premium, doctor copay and stars together."""
+    return ranking.plan_value_ranking(curated_plans(spark, root), curated_services(spark, root),
+                                      curated_star_ratings(spark, root))

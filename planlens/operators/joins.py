@@ -36,13 +36,14 @@ def restrict_to_keys(df: DataFrame, keys_from: DataFrame, keys: Sequence[str],
 
     Used when a small selection (the plans of one county) decides which rows
     of a large table (all benefit sentences) matter, so the large table is
-    cut down before it is shuffled and aggregated.  The distinct keys are
-    counted first: up to ``broadcast_limit`` they are broadcast and the large
-    side is filtered where it is read, with no shuffle; beyond that the
-    semi-join shuffles both sides.
+    cut down before it is shuffled and aggregated.  The selection is counted
+    first, stopping at ``broadcast_limit + 1`` rows (a scan with no shuffle):
+    within the limit its distinct keys are broadcast and the large side is
+    filtered where it is read; beyond it the semi-join shuffles both sides.
     """
-    wanted = keys_from.select(*keys).distinct()
-    if wanted.count() <= broadcast_limit:
+    selected = keys_from.select(*keys)
+    wanted = selected.distinct()
+    if selected.limit(broadcast_limit + 1).count() <= broadcast_limit:
         return df.join(F.broadcast(wanted), list(keys), "left_semi")
     return df.join(wanted, list(keys), "left_semi")
 

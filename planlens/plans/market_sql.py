@@ -1,4 +1,4 @@
-"""Reference SQL for the market, data-quality, design and storage jobs (DuckDB dialect).
+"""SQL statements of the market, data-quality, design and storage results (DuckDB dialect).
 
 Written independently of the DataFrame code so the two check each other in
 the tests.  Each constant is named for what it computes.

@@ -205,3 +205,27 @@ def plans_of_top_insurers(top: DataFrame, plans: DataFrame) -> DataFrame:
                 .agg(F.countDistinct("county_fips").alias("counties")))
     return (keys.join(counties, ["provider", "org_name", "plan_name"], "inner")
             .select("provider", "county_fips", "org_name", "plan_name", "counties"))
+
+
+def weekly_mention_trend(tweets: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Distinct posts per insurer and UTC week, with the change from the week before.
+
+    Weeks start on Monday.  Counts are aggregated first, so the window that
+    looks back one week sees one row per keyword and week, however often a
+    keyword is mentioned.  ``previous_posts`` is 0 for a keyword's first week
+    or when it had no mention the week before.
+    """
+    rows = tweets.withColumn("week", F.date_trunc("week", tweet_time("created_at")).cast("date"))
+    pairs = (post_mentions(rows.where(F.col("week").isNotNull()), keywords, extra=("week",))
+             .select("week", "word", "id").distinct())
+    counts = pairs.groupBy("word", "week").agg(F.count("*").alias("posts"))
+    w = Window.partitionBy("word").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev_posts = F.lag("posts").over(w)
+    consecutive = F.date_add(prev_week, 7) == F.col("week")
+    return (counts
+            .withColumn("previous_posts",
+                        F.when(consecutive, prev_posts).otherwise(F.lit(0)).cast("long"))
+            .withColumn("change", F.col("posts") - F.col("previous_posts"))
+            .select(F.col("week").alias("week_start"), "word", "posts", "previous_posts",
+                    "change"))

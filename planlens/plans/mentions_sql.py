@@ -1,4 +1,4 @@
-"""Reference SQL for the post and mention jobs (DuckDB dialect).
+"""SQL statements of the post and mention results (DuckDB dialect).
 
 Written independently of the DataFrame code so the two check each other in
 the tests.  Each constant is named for what it computes.
@@ -149,3 +149,20 @@ JOIN insurer_keywords k ON strpos(t.text, k.word) > 0
 WHERE t.ts IS NOT NULL
 GROUP BY ALL
 """
+
+WEEKLY_MENTION_TREND_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT CAST(date_trunc('week', {POST_TIME}) AS DATE) AS week, k.word, t.id
+  FROM tweets t JOIN insurer_keywords k ON strpos(t.text, k.word) > 0
+  WHERE t.id IS NOT NULL AND {POST_TIME} IS NOT NULL
+),
+counts AS (SELECT word, week, count(*) AS posts FROM pairs GROUP BY ALL),
+looked_back AS (
+  SELECT word, week, posts,
+         CASE WHEN lag(week) OVER w + INTERVAL 7 DAY = week THEN lag(posts) OVER w ELSE 0 END
+           AS previous_posts
+  FROM counts WINDOW w AS (PARTITION BY word ORDER BY week)
+)
+SELECT week AS week_start, word, posts, previous_posts, posts - previous_posts AS change
+FROM looked_back
+"""

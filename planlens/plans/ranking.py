@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.prices import copay_col, premium_col
@@ -280,3 +280,43 @@ def decimal_value(column: str):
     c = F.col(column)
     return F.when(c.rlike(DECIMAL_PATTERN) & (F.translate(c, "+-0123456789.", "") == ""),
                   c.try_cast("double"))
+
+
+def plan_value_ranking(plans: DataFrame, services: DataFrame, ratings: DataFrame,
+                       county: str = DEFAULT_COUNTY) -> DataFrame:
+    """Plan keys of a county ranked by value: premium, doctor copay and stars together.
+
+    Each plan key gets its largest premium and doctor copay (as in the other
+    reports) and the best current star rating of its contracts.  Within the
+    county each measure is turned into a percentile (0 = best: lowest premium,
+    lowest copay, most stars; a missing value counts as worst), and
+    ``value_score`` is their mean.  ``value_rank`` orders plan keys by that
+    score, ties by name.  Only one county's plan keys meet in the window, so
+    the ranking never gathers more than one county in a task.
+    """
+    local, services = county_slice(plans, services, county)
+    is_prem = (F.col("category_code") == CATEGORY_PREMIUM) & contains_any("benefit", PREMIUM_PHRASES)
+    per_key = services.groupBy(*join_keys(False)).agg(
+        F.max(F.when(is_prem, premium_col("benefit"))).alias("prem"),
+        F.max(F.when(F.col("category_code") == CATEGORY_DOCTOR, copay_col("benefit")))
+        .alias("doctor_copay"))
+    stars = (ratings.select("contract_id", decimal_value("star_rating_current").alias("stars"))
+             .groupBy("contract_id").agg(F.max("stars").alias("stars")))
+    keyed = (local.join(per_key, join_keys(False), "left").join(stars, "contract_id", "left")
+             .groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem"),
+                                     F.max("doctor_copay").alias("doctor_copay"),
+                                     F.max("stars").alias("stars")))
+    by_county = Window.partitionBy("county_fips")
+
+    def percentile(column, best_low: bool):
+        order = F.col(column).asc_nulls_last() if best_low else F.col(column).desc_nulls_last()
+        return F.percent_rank().over(by_county.orderBy(order))
+
+    scored = keyed.withColumn(
+        "value_score",
+        (percentile("prem", True) + percentile("doctor_copay", True)
+         + percentile("stars", False)) / 3)
+    ranked = scored.withColumn("value_rank", F.row_number().over(by_county.orderBy(
+        F.col("value_score").asc(), F.col("org_name").asc_nulls_last(),
+        F.col("plan_name").asc_nulls_last())))
+    return ranked.select(*PLAN_KEY, "prem", "doctor_copay", "stars", "value_score", "value_rank")

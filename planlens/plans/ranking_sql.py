@@ -1,4 +1,4 @@
-"""Reference SQL for the curation, price and plan-ranking jobs.
+"""SQL statements of the curation, price and plan-ranking results.
 
 Plain SQL over the raw tables, written independently of the DataFrame code
 (it runs on DuckDB in the tests), so the two implementations check each other.
@@ -279,3 +279,39 @@ SELECT * FROM services
 WHERE category_code IN ('8', '16') OR strpos(benefit, 'diabetes') > 0
    OR strpos(benefit, 'mental') > 0
 """
+
+PLAN_VALUE_RANKING_SQL = "WITH " + CURATED_TABLES_CTE + """,
+local AS (SELECT * FROM plans WHERE county_fips = '97701'),
+per_key AS (
+  SELECT contract_id, plan_id,
+    max(CASE WHEN category_code = '1' AND (strpos(benefit, 'monthly premium') > 0
+             OR strpos(benefit, 'per month') > 0 OR strpos(benefit, 'per year') > 0)
+             THEN prem END) AS prem,
+    max(CASE WHEN category_code = '10' THEN copay END) AS doctor_copay
+  FROM priced GROUP BY ALL
+),
+stars AS (
+  SELECT contract_id, max(CASE WHEN regexp_full_match(star_rating_current,
+                                 '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+                               THEN CAST(star_rating_current AS DOUBLE) END) AS stars
+  FROM ratings GROUP BY contract_id
+),
+keyed AS (
+  SELECT l.county_fips, l.org_name, l.plan_name, max(k.prem) AS prem,
+         max(k.doctor_copay) AS doctor_copay, max(s.stars) AS stars
+  FROM local l LEFT JOIN per_key k USING (contract_id, plan_id)
+  LEFT JOIN stars s USING (contract_id)
+  GROUP BY ALL
+),
+scored AS (
+  SELECT *, (percent_rank() OVER (PARTITION BY county_fips ORDER BY prem ASC NULLS LAST)
+             + percent_rank() OVER (PARTITION BY county_fips ORDER BY doctor_copay ASC NULLS LAST)
+             + percent_rank() OVER (PARTITION BY county_fips ORDER BY stars DESC NULLS LAST)) / 3
+            AS value_score
+  FROM keyed
+)
+SELECT county_fips, org_name, plan_name, prem, doctor_copay, stars, value_score,
+       CAST(row_number() OVER (PARTITION BY county_fips ORDER BY value_score ASC,
+            org_name ASC NULLS LAST, plan_name ASC NULLS LAST) AS INTEGER) AS value_rank
+FROM scored
+"""

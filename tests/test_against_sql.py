@@ -98,6 +98,8 @@ CASES = {
     "insurer_sentiment_share": (jobs.insurer_sentiment_share, T.INSURER_SENTIMENT_SHARE_SQL),
     "plans_of_top_mentioned_insurers": (jobs.plans_of_top_mentioned_insurers,
                                         T.PLANS_OF_TOP_MENTIONED_INSURERS_SQL),
+    "weekly_mention_trend": (jobs.weekly_mention_trend, T.WEEKLY_MENTION_TREND_SQL),
+    "plan_value_ranking": (jobs.plan_value_ranking, R.PLAN_VALUE_RANKING_SQL),
 }
 
 ORDERED = {
