@@ -37,6 +37,8 @@ code generation: no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,92 +57,112 @@ def _lit(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _token_value_sql(tok: str) -> str:
-    """Value of a token cut out of a bold span (rules 4 and 5)."""
-    return (
-        f"CASE WHEN instr({tok}, ' ') > 0 OR instr({tok}, '-') > 0 THEN CAST(0 AS DOUBLE) "
-        # Java-style '$' also matches before a final line break, so the
-        # character test keeps such tokens out before the cast trims them.
-        f"WHEN {tok} RLIKE {_lit(NUMBER_PATTERN)} AND translate({tok}, '0123456789.', '') = '' "
-        f"THEN try_cast({tok} AS DOUBLE) "
-        f"ELSE CAST(NULL AS DOUBLE) END"
-    )
+# A reader is a list of named steps; each step is SQL text over the input
+# ``{t}`` and the names of earlier steps.  The last step is the value.
+
+def _amount_steps(marker: str, p: str) -> list[tuple[str, str]]:
+    """Steps of ``amount(t, marker)``; step names start with ``p``."""
+    m, n = _lit(marker), len(marker)
+    tok = f"{p}_tok"
+    return [
+        (f"{p}_rest", f"CASE WHEN instr({{t}}, {m}) > 0 THEN substr({{t}}, instr({{t}}, {m}) + {n}) END"),
+        (tok, f"CASE WHEN instr({p}_rest, {_lit(CLOSE)}) > 0 "
+              f"THEN substring_index({p}_rest, {_lit(CLOSE)}, 1) END"),
+        (f"{p}_amount",
+         f"CASE WHEN {{t}} IS NULL OR {{t}} = '' OR instr(lower({{t}}), {_lit(marker.lower())}) = 0 "
+         f"THEN CAST(0 AS DOUBLE) "
+         f"WHEN {tok} IS NULL THEN CAST(NULL AS DOUBLE) "
+         f"WHEN instr({tok}, ' ') > 0 OR instr({tok}, '-') > 0 THEN CAST(0 AS DOUBLE) "
+         # Java-style '$' also matches before a final line break, so the
+         # character test keeps such tokens out before the cast trims them.
+         f"WHEN {tok} RLIKE {_lit(NUMBER_PATTERN)} AND translate({tok}, '0123456789.', '') = '' "
+         f"THEN try_cast({tok} AS DOUBLE) "
+         f"ELSE CAST(NULL AS DOUBLE) END"),
+    ]
+
+
+def premium_steps(part_b: float = PART_B_PREMIUM) -> list[tuple[str, str]]:
+    """Steps of the monthly premium."""
+    close = _lit(CLOSE)
+    return _amount_steps(DOLLAR, "__pd") + [
+        ("__pf_tail", f"CASE WHEN instr({{t}}, {close}) > 0 "
+                      f"THEN substr({{t}}, instr({{t}}, {close}) + {len(CLOSE)}) ELSE '' END"),
+        ("__pf_part_b", "instr(lower(__pf_tail), 'part b') > 0"),
+        ("__pf_rest", "CASE WHEN __pf_part_b THEN "
+                      "(CASE WHEN instr(__pf_tail, 'Part B') > 0 "
+                      "THEN substr(__pf_tail, instr(__pf_tail, 'Part B') + 6) ELSE '' END) "
+                      "ELSE __pf_tail END"),
+        # A second dollar marker in the tail re-reads the first amount; a
+        # ranged token is then parsed as an empty number, which cannot be read.
+        ("__pf_base", f"CASE WHEN instr(lower(__pf_rest), {_lit(DOLLAR)}) > 0 "
+                      "THEN (CASE WHEN instr(__pd_tok, ' ') > 0 OR instr(__pd_tok, '-') > 0 "
+                      "THEN CAST(NULL AS DOUBLE) ELSE __pd_amount + __pd_amount END) "
+                      "ELSE __pd_amount END"),
+        ("__pf_value", f"CASE WHEN {{t}} IS NULL OR {{t}} = '' "
+                       f"OR instr(lower({{t}}), {_lit(DOLLAR)}) = 0 THEN CAST(0 AS DOUBLE) "
+                       f"ELSE (CASE WHEN instr(lower(__pf_rest), 'year') > 0 "
+                       f"THEN __pf_base / 12 ELSE __pf_base END) "
+                       f"+ (CASE WHEN __pf_part_b THEN CAST({float(part_b)!r} AS DOUBLE) "
+                       f"ELSE CAST(0 AS DOUBLE) END) END"),
+    ]
+
+
+def copay_steps() -> list[tuple[str, str]]:
+    return _amount_steps(DOLLAR, "__cd")
+
+
+def coinsurance_steps() -> list[tuple[str, str]]:
+    return _amount_steps(PERCENT, "__cp")
 
 
-def _after_marker_sql(t: str, marker: str) -> str:
-    return f"substr({t}, instr({t}, {_lit(marker)}) + {len(marker)})"
+TRAILING_PERCENT_PATTERN = "<b>([0-9]+[.]?[0-9]*|[.][0-9]+)%</b>"
 
 
-def _token_sql(t: str, marker: str) -> str:
-    return f"substring_index({_after_marker_sql(t, marker)}, {_lit(CLOSE)}, 1)"
+def coinsurance_either_form_steps() -> list[tuple[str, str]]:
+    """Coinsurance that also accepts ``<b>20%</b>`` when no ``<b>%`` occurs."""
+    pattern = _lit(TRAILING_PERCENT_PATTERN)
+    return coinsurance_steps() + [
+        ("__ce_value", f"CASE WHEN {{t}} IS NOT NULL AND instr(lower({{t}}), {_lit(PERCENT)}) > 0 "
+                       f"THEN __cp_amount "
+                       f"WHEN {{t}} RLIKE {pattern} "
+                       f"THEN try_cast(regexp_extract({{t}}, {pattern}, 1) AS DOUBLE) "
+                       f"ELSE CAST(0 AS DOUBLE) END"),
+    ]
+
+
+def inline(steps: list[tuple[str, str]], t: str) -> str:
+    """The steps folded into one SQL expression over the input expression ``t``."""
+    done: dict[str, str] = {}
+    for name, body in steps:
+        text = body.replace("{t}", t)
+        for earlier in sorted(done, key=len, reverse=True):
+            text = re.sub(rf"\b{re.escape(earlier)}\b", lambda _, e=earlier: f"({done[e]})", text)
+        done[name] = text
+    return done[steps[-1][0]]
 
 
 def amount_sql(t: str, marker: str) -> str:
     """SQL text of ``amount(t, marker)``; ``t`` is an SQL expression."""
-    after = _after_marker_sql(t, marker)
-    return (
-        f"CASE WHEN {t} IS NULL OR {t} = '' OR instr(lower({t}), {_lit(marker.lower())}) = 0 "
-        f"THEN CAST(0 AS DOUBLE) "
-        f"WHEN instr({t}, {_lit(marker)}) = 0 THEN CAST(NULL AS DOUBLE) "
-        f"WHEN instr({after}, {_lit(CLOSE)}) = 0 THEN CAST(NULL AS DOUBLE) "
-        f"ELSE {_token_value_sql(_token_sql(t, marker))} END"
-    )
+    return inline(_amount_steps(marker, "__am"), t)
 
 
 def premium_sql(t: str, part_b: float = PART_B_PREMIUM) -> str:
     """SQL text of the monthly premium of sentence ``t``."""
-    base = amount_sql(t, DOLLAR)
-    token = _token_sql(t, DOLLAR)
-    ranged = f"(instr({token}, ' ') > 0 OR instr({token}, '-') > 0)"
-    first_tail = (
-        f"CASE WHEN instr({t}, {_lit(CLOSE)}) > 0 "
-        f"THEN substr({t}, instr({t}, {_lit(CLOSE)}) + {len(CLOSE)}) ELSE '' END"
-    )
-    has_part_b = f"(instr(lower({first_tail}), 'part b') > 0)"
-    tail = (
-        f"CASE WHEN {has_part_b} THEN "
-        f"(CASE WHEN instr({first_tail}, 'Part B') > 0 "
-        f"THEN substr({first_tail}, instr({first_tail}, 'Part B') + 6) ELSE '' END) "
-        f"ELSE {first_tail} END"
-    )
-    surcharge = f"CASE WHEN {has_part_b} THEN CAST({float(part_b)!r} AS DOUBLE) ELSE CAST(0 AS DOUBLE) END"
-    # A second dollar marker in the tail re-reads the first amount; a ranged
-    # token is then parsed as an empty number, which cannot be read.
-    doubled = (
-        f"CASE WHEN instr(lower({tail}), {_lit(DOLLAR)}) > 0 "
-        f"THEN (CASE WHEN {ranged} THEN CAST(NULL AS DOUBLE) ELSE ({base}) + ({base}) END) "
-        f"ELSE {base} END"
-    )
-    return (
-        f"CASE WHEN {t} IS NULL OR {t} = '' OR instr(lower({t}), {_lit(DOLLAR)}) = 0 "
-        f"THEN CAST(0 AS DOUBLE) "
-        f"WHEN instr(lower({tail}), 'year') > 0 THEN ({doubled}) / 12 + ({surcharge}) "
-        f"ELSE ({doubled}) + ({surcharge}) END"
-    )
+    return inline(premium_steps(part_b), t)
 
 
 def copay_sql(t: str) -> str:
     """SQL text of the copay of sentence ``t``: the first bold dollar amount."""
-    return amount_sql(t, DOLLAR)
+    return inline(copay_steps(), t)
 
 
 def coinsurance_sql(t: str) -> str:
     """SQL text of the coinsurance of ``t``: the first bold leading-percent number."""
-    return amount_sql(t, PERCENT)
-
-
-TRAILING_PERCENT_PATTERN = "<b>([0-9]+[.]?[0-9]*|[.][0-9]+)%</b>"
+    return inline(coinsurance_steps(), t)
 
 
 def coinsurance_either_form_sql(t: str) -> str:
-    """Coinsurance that also accepts ``<b>20%</b>`` when no ``<b>%`` occurs."""
-    return (
-        f"CASE WHEN {t} IS NOT NULL AND instr(lower({t}), {_lit(PERCENT.lower())}) > 0 "
-        f"THEN {coinsurance_sql(t)} "
-        f"WHEN {t} RLIKE {_lit(TRAILING_PERCENT_PATTERN)} "
-        f"THEN try_cast(regexp_extract({t}, {_lit(TRAILING_PERCENT_PATTERN)}, 1) AS DOUBLE) "
-        f"ELSE CAST(0 AS DOUBLE) END"
-    )
+    return inline(coinsurance_either_form_steps(), t)
 
 
 def _ref(column: str | Column) -> str:
@@ -150,6 +172,7 @@ def _ref(column: str | Column) -> str:
 
 
 def premium_col(column: str = "benefit", part_b: float = PART_B_PREMIUM) -> Column:
+    """The premium as one Column expression, for use inside other expressions."""
     return F.expr(premium_sql(_ref(column), part_b))
 
 
@@ -163,15 +186,30 @@ def coinsurance_col(column: str = "benefit", trailing_percent: bool = False) ->
     return F.expr(coinsurance_sql(_ref(column)))
 
 
+def _with_steps(df: DataFrame, steps: list[tuple[str, str]], column: str, name: str) -> DataFrame:
+    """Adds the value of ``steps`` over ``column`` as ``name``.
+
+    Every step becomes its own projection, so each substring or test is
+    computed once per row; Catalyst keeps the projections apart rather than
+    copying a costly expression into every place that uses it.
+    """
+    ref = _ref(column)
+    out = df
+    for step, body in steps:
+        out = out.withColumn(step, F.expr(body.replace("{t}", ref)))
+    out = out.withColumn(name, F.col(steps[-1][0]))
+    return out.drop(*[step for step, _ in steps])
+
+
 def with_premium(services: DataFrame, part_b: float = PART_B_PREMIUM,
                  column: str = "benefit", name: str = "prem") -> DataFrame:
     """Adds ``prem``, the monthly premium read from the benefit sentence."""
-    return services.withColumn(name, premium_col(column, part_b))
+    return _with_steps(services, premium_steps(part_b), column, name)
 
 
 def with_copay(services: DataFrame, column: str = "benefit", name: str = "copay") -> DataFrame:
     """Adds ``copay``, the first bold dollar amount of the benefit sentence."""
-    return services.withColumn(name, copay_col(column))
+    return _with_steps(services, copay_steps(), column, name)
 
 
 def with_coinsurance(services: DataFrame, trailing_percent: bool = False,
@@ -181,7 +219,8 @@ def with_coinsurance(services: DataFrame, trailing_percent: bool = False,
     With ``trailing_percent`` a sentence without any ``<b>%`` may also give its
     first ``<b>20%</b>``-style span.
     """
-    return services.withColumn(name, coinsurance_col(column, trailing_percent))
+    steps = coinsurance_either_form_steps() if trailing_percent else coinsurance_steps()
+    return _with_steps(services, steps, column, name)
 
 
 # Session SQL functions: name -> body over the parameter ``b``.

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.prices import (
-    coinsurance_col,
-    copay_col,
-    premium_col,
     register_sql_functions,
+    with_coinsurance,
+    with_copay,
+    with_premium,
 )
 from ..schemas import PLAN_SERVICE_COLUMNS, SEGMENT_KEY
 
@@ -33,18 +33,19 @@ def prices_through_sql(spark: SparkSession, services: DataFrame,
 
 def unparseable_amounts(services: DataFrame) -> DataFrame:
     """Benefit rows where the premium, copay or coinsurance cannot be read."""
-    flagged = services.select(
+    priced = with_coinsurance(with_copay(with_premium(services.select(*PLAN_SERVICE_COLUMNS))))
+    flagged = priced.select(
         *PLAN_SERVICE_COLUMNS,
-        premium_col("benefit").isNull().alias("prem_null"),
-        copay_col("benefit").isNull().alias("copay_null"),
-        coinsurance_col("benefit").isNull().alias("coinsurance_null"),
+        F.col("prem").isNull().alias("prem_null"),
+        F.col("copay").isNull().alias("copay_null"),
+        F.col("coinsurance").isNull().alias("coinsurance_null"),
     )
     return flagged.where(F.col("prem_null") | F.col("copay_null") | F.col("coinsurance_null"))
 
 
 def price_parse_profile(services: DataFrame) -> DataFrame:
     """Per category code: rows, zero, positive and unreadable copays, largest copay."""
-    priced = services.select("category_code", copay_col("benefit").alias("copay"))
+    priced = with_copay(services.select("category_code", "benefit"))
     return priced.groupBy("category_code").agg(
         F.count("*").alias("rows"),
         F.count(F.when(F.col("copay") == 0, 1)).alias("zero_copay"),
@@ -61,7 +62,7 @@ def plan_benefit_matrix(services: DataFrame, categories=MATRIX_CATEGORIES) -> Da
     (a pivot with fixed values), so every segment appears even when it has
     none of the categories.
     """
-    priced = services.select(*SEGMENT_KEY, "category_code", copay_col("benefit").alias("copay"))
+    priced = with_copay(services.select(*SEGMENT_KEY, "category_code", "benefit"))
     return priced.groupBy(*SEGMENT_KEY).agg(*[
         F.max(F.when(F.col("category_code") == c, F.col("copay"))).alias(f"copay_{c}")
         for c in categories

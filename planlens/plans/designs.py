@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.prices import copay_col, premium_col
+from ..functions.prices import with_copay, with_premium
 from ..operators.joins import contains_any
 from ..schemas import CATEGORY_PREMIUM, PREMIUM_PHRASES, SEGMENT_KEY
 
@@ -113,12 +113,13 @@ def cost_profiles(services: DataFrame, categories=COST_CATEGORIES) -> DataFrame:
     sentence in that category at all.
     """
     is_prem = (F.col("category_code") == CATEGORY_PREMIUM) & contains_any("benefit", PREMIUM_PHRASES)
-    aggs = [F.max(F.when(is_prem, premium_col("benefit"))).alias("premium")]
+    aggs = [F.max(F.when(is_prem, F.col("prem"))).alias("premium")]
     for c in categories:
-        aggs.append(F.max(F.when(F.col("category_code") == c, copay_col("benefit")))
+        aggs.append(F.max(F.when(F.col("category_code") == c, F.col("copay")))
                     .alias(f"copay_{c}"))
         aggs.append(F.max((F.col("category_code") == c).cast("int")).alias(f"has_{c}"))
-    return services.groupBy(*SEGMENT_KEY).agg(*aggs)
+    priced = with_copay(with_premium(services.select(*SEGMENT_KEY, "category_code", "benefit")))
+    return priced.groupBy(*SEGMENT_KEY).agg(*aggs)
 
 
 def plan_cost_clusters(services: DataFrame, k: int = 6, seed: int = 7,

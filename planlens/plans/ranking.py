@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.prices import copay_col, premium_col
+from ..functions.prices import with_copay, with_premium
 from ..operators.joins import (
     contains_any,
     join_keys,
@@ -62,7 +62,7 @@ def filter_benefits(services: DataFrame, categories: Sequence[str] = (),
 def premium_sentences(services: DataFrame) -> DataFrame:
     """Category-1 sentences that state a premium, each with its ``prem``."""
     rows = filter_benefits(services, [CATEGORY_PREMIUM], PREMIUM_PHRASES, require_both=True)
-    return rows.withColumn("prem", premium_col("benefit"))
+    return with_premium(rows)
 
 
 def plan_key_premiums(plans: DataFrame, services: DataFrame,
@@ -90,7 +90,7 @@ def lowest_premium_plans(plans: DataFrame, services: DataFrame, county: str = DE
 def doctor_copay_keys(plans: DataFrame, services: DataFrame,
                       match_segment: bool = False) -> DataFrame:
     """Largest doctor-visit copay of every plan key with a doctor sentence."""
-    doctor = filter_benefits(services, [CATEGORY_DOCTOR]).withColumn("copay", copay_col("benefit"))
+    doctor = with_copay(filter_benefits(services, [CATEGORY_DOCTOR]))
     joined = join_max_cost(plans, doctor, "copay", match_segment)
     return joined.groupBy(*PLAN_KEY).agg(F.max("copay").alias("copay"))
 
@@ -129,8 +129,8 @@ def free_ambulance_plans(plans: DataFrame, services: DataFrame, k: int | None =
     ``explicit_only`` also requires ``<b>You pay nothing</b>`` or a bold dollar
     amount that is itself zero, such as ``<b>$0.00</b>``.
     """
-    free = (filter_benefits(services, [CATEGORY_AMBULANCE])
-            .where(copay_col("benefit") == F.lit(0.0)))
+    free = (with_copay(filter_benefits(services, [CATEGORY_AMBULANCE]))
+            .where(F.col("copay") == F.lit(0.0)))
     if explicit_only:
         free = free.where(
             F.col("benefit").contains("<b>You pay nothing</b>")
@@ -242,15 +242,15 @@ def plan_search_by_cost_coverage(plans: DataFrame, services: DataFrame,
     """
     is_prem = (F.col("category_code") == CATEGORY_PREMIUM) & contains_any("benefit", PREMIUM_PHRASES)
     aggs = [
-        F.max(F.when(is_prem, premium_col("benefit"))).alias("prem"),
-        F.max(F.when(F.col("category_code") == CATEGORY_DOCTOR, copay_col("benefit")))
+        F.max(F.when(is_prem, F.col("prem"))).alias("prem"),
+        F.max(F.when(F.col("category_code") == CATEGORY_DOCTOR, F.col("copay")))
         .alias("doctor_copay"),
     ]
     flags = [f"has_{i}" for i in range(len(required))]
     for code, flag in zip(required, flags):
         aggs.append(F.max(F.coalesce(F.col("category_code") == code, F.lit(False))).alias(flag))
     local, services = county_slice(plans, services, county)
-    per_key = services.groupBy(*join_keys(False)).agg(*aggs)
+    per_key = with_copay(with_premium(services)).groupBy(*join_keys(False)).agg(*aggs)
     joined = local.join(per_key, join_keys(False), "inner")
     grouped = joined.groupBy(*PLAN_KEY).agg(
         F.max("prem").alias("prem"), F.max("doctor_copay").alias("doctor_copay"),
@@ -296,9 +296,9 @@ def plan_value_ranking(plans: DataFrame, services: DataFrame, ratings: DataFrame
     """
     local, services = county_slice(plans, services, county)
     is_prem = (F.col("category_code") == CATEGORY_PREMIUM) & contains_any("benefit", PREMIUM_PHRASES)
-    per_key = services.groupBy(*join_keys(False)).agg(
-        F.max(F.when(is_prem, premium_col("benefit"))).alias("prem"),
-        F.max(F.when(F.col("category_code") == CATEGORY_DOCTOR, copay_col("benefit")))
+    per_key = with_copay(with_premium(services)).groupBy(*join_keys(False)).agg(
+        F.max(F.when(is_prem, F.col("prem"))).alias("prem"),
+        F.max(F.when(F.col("category_code") == CATEGORY_DOCTOR, F.col("copay")))
         .alias("doctor_copay"))
     stars = (ratings.select("contract_id", decimal_value("star_rating_current").alias("stars"))
              .groupBy("contract_id").agg(F.max("stars").alias("stars")))
