@@ -57,30 +57,43 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85,
-             tol: float = 1e-9, max_rounds: int | None = None) -> DataFrame:
+             tol: float | None = None, max_rounds: int | None = None) -> DataFrame:
     """PageRank scores summing to 1 over all nodes.
 
     ``edges`` has ``src`` and ``dst`` (deduplicated, self-edges removed by the
     caller); ``nodes`` has ``node`` and defaults to every edge end.  A node
-    without out-edges spreads its score evenly over all nodes.  Iterates until
-    the total absolute change of a round is below ``tol`` (the remaining error
-    is then at most ``tol * damping / (1 - damping)``).
+    without out-edges spreads its score evenly over all nodes.
+
+    Rounds stop when the total absolute change of a round is below ``tol``;
+    the remaining error is then at most ``tol * damping / (1 - damping)``.  By
+    default ``tol`` is chosen from the node count so that every score is
+    within 1e-5 of its exact value, relative to the smallest possible score
+    ``(1 - damping) / n``.
+
+    The weighted edges are partitioned by source and the scores by node once,
+    with the same number of partitions, so a round shuffles only the
+    contributions sent along edges; the edge list itself stays in place.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if nodes is None:
         nodes = (edges.select(F.col("src").alias("node"))
                  .union(edges.select(F.col("dst").alias("node"))))
     nodes = nodes.select("node").distinct()
     out_degree = edges.groupBy("src").agg(F.count("*").alias("deg"))
     weighted = (edges.join(out_degree, "src")
-                .select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint())
+                .select("src", "dst", (1.0 / F.col("deg")).alias("w"))
+                .repartition(parts, "src").checkpoint())
     graph_nodes = (nodes.join(out_degree.withColumnRenamed("src", "node"), "node", "left")
-                   .select("node", F.col("deg").isNull().alias("dangling")).checkpoint())
-    n = graph_nodes.count()
+                   .select("node", F.col("deg").isNull().alias("dangling")))
+    ranks = graph_nodes.repartition(parts, "node").checkpoint()
+    n = ranks.count()
     if n == 0:
-        return graph_nodes.select("node", F.lit(0.0).alias("rank_score"))
-    ranks = graph_nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+        return ranks.select("node", F.lit(0.0).alias("rank_score"))
+    if tol is None:
+        tol = 1e-5 * ((1.0 - damping) ** 2) / (damping * n)
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     round_no = 0
     held = None
