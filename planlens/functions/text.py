@@ -28,8 +28,11 @@ def hashtag_texts(entities: str = "entities") -> Column:
     return F.when(F.col(entities).isNotNull(), F.coalesce(tags, F.array().cast("array<string>")))
 
 
+# A word: a letter or digit followed by letters, digits and apostrophes.
+WORD_PATTERN = r"[\p{L}\p{N}][\p{L}\p{N}']*"
+
+
 def words_of(column: str = "text") -> Column:
     """Lower-cased words of a text: runs of letters, digits and apostrophes."""
-    return F.expr(
-        f"filter(regexp_extract_all(lower(`{column}`), '[\\\\p{{L}}\\\\p{{N}}][\\\\p{{L}}\\\\p{{N}}\\']*', 0), "
-        f"w -> w != '')")
+    words = F.regexp_extract_all(F.lower(F.col(column)), F.lit(WORD_PATTERN), 0)
+    return F.filter(words, lambda w: w != "")

@@ -318,7 +318,7 @@ def top_insurer_mentions(spark: SparkSession, root: str, out_root: str | None =
     presence = mentions.mention_counts(spark.read.parquet(f"{out_root}/texts"),
                                        spark.read.parquet(f"{out_root}/words"))
     sinks.write_table(presence, f"{out_root}/presence")
-    return mentions.top_providers(spark.read.parquet(f"{out_root}/presence"), k)
+    return mentions.top_presence(spark.read.parquet(f"{out_root}/presence"), k)
 
 
 def append_mention_counts(spark: SparkSession, root: str, location: str | None = None,
@@ -389,9 +389,8 @@ def approx_top_mentioned_words(spark: SparkSession, root: str) -> DataFrame:
 
 def plans_of_top_mentioned_insurers(spark: SparkSession, root: str) -> DataFrame:
     """Plan keys of the organisations behind the five most mentioned insurers."""
-    top = mentions.top_providers(
-        mentions.mention_counts(mentions.tweet_texts(feeds.read_tweets(spark, root)),
-                                feeds.read_keywords(spark, root)), 5)
+    top = mentions.top_providers(feeds.read_tweets(spark, root),
+                                 feeds.read_keywords(spark, root), 5)
     return mentions.plans_of_top_insurers(top, curated_plans(spark, root))
 
 

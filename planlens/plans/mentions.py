@@ -55,12 +55,18 @@ def mention_counts(texts: DataFrame, keywords: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count("text").cast("double").alias("presence")))
 
 
-def top_providers(presence: DataFrame, k: int | None = 5) -> DataFrame:
-    """The k keywords with the most mentions as ``(provider, presence)``."""
+def top_presence(presence: DataFrame, k: int | None = 5) -> DataFrame:
+    """The k keywords of a (word, presence) table with the most mentions, as
+    ``(provider, presence)``; ties go to the smaller name."""
     out = presence.select(F.col("word").alias("provider"), "presence")
     return top_k(out, ["presence", "provider"], k, descending=["presence"])
 
 
+def top_providers(tweets: DataFrame, keywords: DataFrame, k: int | None = 5) -> DataFrame:
+    """The k insurers named in the most post texts, as ``(provider, presence)``."""
+    return top_presence(mention_counts(tweet_texts(tweets), keywords), k)
+
+
 def post_mentions(tweets: DataFrame, keywords: DataFrame, text_col: str = "text",
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows of posts with a non-NULL id joined to the keywords their text contains."""

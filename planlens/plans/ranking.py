@@ -65,11 +65,21 @@ def premium_sentences(services: DataFrame) -> DataFrame:
     return with_premium(rows)
 
 
+def max_cost_per_plan(joined: DataFrame, cost: str) -> DataFrame:
+    """Largest ``cost`` of each plan key (NULLs ignored; NULL if all are NULL)."""
+    return joined.groupBy(*PLAN_KEY).agg(F.max(cost).alias(cost))
+
+
+def distinct_plans(joined: DataFrame) -> DataFrame:
+    """The distinct plan keys of plan rows (a GROUP BY with no aggregate)."""
+    return joined.select(*PLAN_KEY).distinct()
+
+
 def plan_key_premiums(plans: DataFrame, services: DataFrame,
                       match_segment: bool = False) -> DataFrame:
     """Largest premium of every plan key with at least one premium sentence."""
     joined = join_max_cost(plans, premium_sentences(services), "prem", match_segment)
-    return joined.groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem"))
+    return max_cost_per_plan(joined, "prem")
 
 
 def county_slice(plans: DataFrame, services: DataFrame, county: str,
@@ -92,7 +102,7 @@ def doctor_copay_keys(plans: DataFrame, services: DataFrame,
     """Largest doctor-visit copay of every plan key with a doctor sentence."""
     doctor = with_copay(filter_benefits(services, [CATEGORY_DOCTOR]))
     joined = join_max_cost(plans, doctor, "copay", match_segment)
-    return joined.groupBy(*PLAN_KEY).agg(F.max("copay").alias("copay"))
+    return max_cost_per_plan(joined, "copay")
 
 
 def doctor_copay_plans(plans: DataFrame, services: DataFrame, county: str = DEFAULT_COUNTY,
@@ -117,7 +127,7 @@ def highest_doctor_copay_plans(plans: DataFrame, services: DataFrame,
 def distinct_keys(plans: DataFrame, matching: DataFrame, match_segment: bool = False,
                   k: int | None = None) -> DataFrame:
     """Distinct plan keys of plan rows with a row in ``matching``, ordered."""
-    keys = plans_with_benefit(plans, matching, match_segment).select(*PLAN_KEY).distinct()
+    keys = distinct_plans(plans_with_benefit(plans, matching, match_segment))
     return top_k(keys, PLAN_KEY, k)
 
 
@@ -162,7 +172,7 @@ def diabetes_or_mental_plans(plans: DataFrame, services: DataFrame,
 
 def distinct_plan_keys(plans: DataFrame, services: DataFrame) -> DataFrame:
     """Every plan key with at least one matching benefit sentence."""
-    return plans_with_benefit(plans, services).select(*PLAN_KEY).distinct()
+    return distinct_plans(plans_with_benefit(plans, services))
 
 
 def plans_in_county(plans: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:

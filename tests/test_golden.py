@@ -99,8 +99,7 @@ def test_top_providers(spark):
         {"id": 6, "retweeted_status": {"text": "Aetna", "retweet_count": 9}},
     ]
     tweets = spark.createDataFrame(posts, TWEET_SCHEMA)
-    counts = mentions.mention_counts(mentions.tweet_texts(tweets), keyword_table(spark))
-    assert rows(mentions.top_providers(counts)) == [
+    assert rows(mentions.top_providers(tweets, keyword_table(spark))) == [
         ("Aetna", 2.0), ("HUMANA", 1.0), ("WellCare", 1.0), ("lliniCare", 1.0)]
 
 
