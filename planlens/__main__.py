@@ -13,12 +13,19 @@ from . import jobs
 from .session import build_session
 
 
+# Functions of the job module that read inputs for jobs rather than answer a question.
+INPUT_READERS = {
+    "curated_plans", "curated_services", "curated_county_names", "curated_star_ratings",
+    "valid_plan_rows", "valid_geography_rows", "raw_feeds",
+}
+
+
 def job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
         if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "root"] \
-                and not name.startswith(("curated_", "valid_", "raw_")):
+                and name not in INPUT_READERS:
             names.append(name)
     return sorted(names)
 

@@ -44,13 +44,20 @@ from pyspark.sql import functions as F
 
 from ..schemas import PART_B_PREMIUM
 
-# A readable amount: digits with an optional decimal point, or a point and digits.
-NUMBER_PATTERN = "^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# A readable amount: digits with an optional decimal point, or a point and
+# digits.  ``\z`` is the very end of the text (``$`` would also accept a final
+# line break, which the cast to a number would then silently trim).
+NUMBER_PATTERN = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 DOLLAR = "<b>$"
 PERCENT = "<b>%"
 CLOSE = "</b>"
 
+# The token of a marker: from the first exact marker to the next ``</b>``.
+# The leftmost match starts at the first marker whenever any marker has a
+# closing tag after it, and the lazy group stops at the next ``</b>``.
+TOKEN_PATTERNS = {DOLLAR: r"(?s)<b>[$](.*?)</b>", PERCENT: r"(?s)<b>%(.*?)</b>"}
+
 
 def _lit(s: str) -> str:
     """A Spark SQL string literal."""
@@ -58,50 +65,47 @@ def _lit(s: str) -> str:
 
 
 # A reader is a list of named steps; each step is SQL text over the input
-# ``{t}`` and the names of earlier steps.  The last step is the value.
+# ``{t}`` and the names of earlier steps.  The last step is the value.  Steps
+# refer to each other as few times as possible, because the SQL functions
+# fold them into one expression.
 
 def _amount_steps(marker: str, p: str) -> list[tuple[str, str]]:
     """Steps of ``amount(t, marker)``; step names start with ``p``."""
-    m, n = _lit(marker), len(marker)
+    pattern = _lit(TOKEN_PATTERNS[marker])
     tok = f"{p}_tok"
     return [
-        (f"{p}_rest", f"CASE WHEN instr({{t}}, {m}) > 0 THEN substr({{t}}, instr({{t}}, {m}) + {n}) END"),
-        (tok, f"CASE WHEN instr({p}_rest, {_lit(CLOSE)}) > 0 "
-              f"THEN substring_index({p}_rest, {_lit(CLOSE)}, 1) END"),
+        (tok, f"CASE WHEN {{t}} RLIKE {pattern} THEN regexp_extract({{t}}, {pattern}, 1) END"),
         (f"{p}_amount",
          f"CASE WHEN {{t}} IS NULL OR {{t}} = '' OR instr(lower({{t}}), {_lit(marker.lower())}) = 0 "
          f"THEN CAST(0 AS DOUBLE) "
          f"WHEN {tok} IS NULL THEN CAST(NULL AS DOUBLE) "
-         f"WHEN instr({tok}, ' ') > 0 OR instr({tok}, '-') > 0 THEN CAST(0 AS DOUBLE) "
-         # Java-style '$' also matches before a final line break, so the
-         # character test keeps such tokens out before the cast trims them.
-         f"WHEN {tok} RLIKE {_lit(NUMBER_PATTERN)} AND translate({tok}, '0123456789.', '') = '' "
-         f"THEN try_cast({tok} AS DOUBLE) "
+         f"WHEN {tok} RLIKE '[ -]' THEN CAST(0 AS DOUBLE) "
+         f"WHEN {tok} RLIKE {_lit(NUMBER_PATTERN)} THEN try_cast({tok} AS DOUBLE) "
          f"ELSE CAST(NULL AS DOUBLE) END"),
     ]
 
 
 def premium_steps(part_b: float = PART_B_PREMIUM) -> list[tuple[str, str]]:
     """Steps of the monthly premium."""
-    close = _lit(CLOSE)
     return _amount_steps(DOLLAR, "__pd") + [
-        ("__pf_tail", f"CASE WHEN instr({{t}}, {close}) > 0 "
-                      f"THEN substr({{t}}, instr({{t}}, {close}) + {len(CLOSE)}) ELSE '' END"),
+        # The text after the first </b>, '' if there is none.
+        ("__pf_tail", f"regexp_extract({{t}}, {_lit('(?s)</b>(.*)')}, 1)"),
         ("__pf_part_b", "instr(lower(__pf_tail), 'part b') > 0"),
-        ("__pf_rest", "CASE WHEN __pf_part_b THEN "
-                      "(CASE WHEN instr(__pf_tail, 'Part B') > 0 "
-                      "THEN substr(__pf_tail, instr(__pf_tail, 'Part B') + 6) ELSE '' END) "
-                      "ELSE __pf_tail END"),
-        # A second dollar marker in the tail re-reads the first amount; a
-        # ranged token is then parsed as an empty number, which cannot be read.
-        ("__pf_base", f"CASE WHEN instr(lower(__pf_rest), {_lit(DOLLAR)}) > 0 "
-                      "THEN (CASE WHEN instr(__pd_tok, ' ') > 0 OR instr(__pd_tok, '-') > 0 "
-                      "THEN CAST(NULL AS DOUBLE) ELSE __pd_amount + __pd_amount END) "
-                      "ELSE __pd_amount END"),
+        # With Part B mentioned, only what follows the first exact 'Part B'.
+        ("__pf_rest", f"CASE WHEN __pf_part_b "
+                      f"THEN regexp_extract(__pf_tail, {_lit('(?s)Part B(.*)')}, 1) "
+                      f"ELSE __pf_tail END"),
+        # A second dollar marker left in the rest counts the first amount
+        # twice; a ranged token is then parsed as an empty number, which
+        # cannot be read.  'year' left in the rest makes it a yearly amount.
         ("__pf_value", f"CASE WHEN {{t}} IS NULL OR {{t}} = '' "
                        f"OR instr(lower({{t}}), {_lit(DOLLAR)}) = 0 THEN CAST(0 AS DOUBLE) "
-                       f"ELSE (CASE WHEN instr(lower(__pf_rest), 'year') > 0 "
-                       f"THEN __pf_base / 12 ELSE __pf_base END) "
+                       f"ELSE __pd_amount "
+                       f"* (CASE WHEN instr(lower(__pf_rest), {_lit(DOLLAR)}) > 0 "
+                       f"THEN (CASE WHEN __pd_tok RLIKE '[ -]' THEN CAST(NULL AS DOUBLE) "
+                       f"ELSE CAST(2 AS DOUBLE) END) ELSE CAST(1 AS DOUBLE) END) "
+                       f"/ (CASE WHEN instr(lower(__pf_rest), 'year') > 0 "
+                       f"THEN CAST(12 AS DOUBLE) ELSE CAST(1 AS DOUBLE) END) "
                        f"+ (CASE WHEN __pf_part_b THEN CAST({float(part_b)!r} AS DOUBLE) "
                        f"ELSE CAST(0 AS DOUBLE) END) END"),
     ]
