@@ -177,13 +177,14 @@ def row_round_trip_report(source: DataFrame, read_back: DataFrame, feed: str) ->
     """Rows read back from a file and how many equal a source row.
 
     Rows are compared as multisets of their values, with '' and NULL taken as
-    equal (delimited text cannot tell them apart).  Each row is keyed by its
-    JSON text, so matching is an exact equi-join of per-row counts.
+    equal (delimited text cannot tell them apart).  Each row is keyed by the
+    SHA-256 digest of its JSON text, so rows of any width shuffle as 32-byte
+    keys with their counts, and matching is an equi-join of per-row counts.
     """
     def keyed(df: DataFrame) -> DataFrame:
         vals = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns]
-        return (df.select(F.to_json(F.struct(*vals)).alias("row"))
-                .groupBy("row").agg(F.count("*").alias("n")))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*vals)), 256))
+        return df.select(digest.alias("row")).groupBy("row").agg(F.count("*").alias("n"))
 
     src = keyed(source).withColumnRenamed("n", "n_src")
     back = keyed(read_back).withColumnRenamed("n", "n_back")

@@ -116,3 +116,14 @@ def test_long_keyword_lists_take_the_shuffled_join(spark):
     assert len(large) == len(small)
     assert {(r["id"], r["word"]) for r in large} == small
     assert (2, "Care") in small and (5, "Care") in small
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_results_do_not_depend_on_partitioning(plans, services, parts):
+    p, s = plans.repartition(parts), services.repartition(parts + 1)
+    assert rows(ranking.lowest_premium_plans(p, s)) == rows(
+        ranking.lowest_premium_plans(plans, services))
+    assert rows(ranking.free_ambulance_plans(p, s, k=None)) == rows(
+        ranking.free_ambulance_plans(plans, services, k=None))
+    assert rows(ranking.cheapest_plans_per_county(p, s)) == rows(
+        ranking.cheapest_plans_per_county(plans, services).repartition(1))

@@ -108,3 +108,22 @@ def test_extraction_never_fails(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "benefit string")
     out = prices.with_coinsurance(prices.with_copay(prices.with_premium(df))).collect()
     assert len(out) == len(texts)
+
+
+def test_sql_statement_reproduces_the_vectors():
+    import duckdb
+
+    from planlens.plans.ranking_sql import BENEFIT_PRICES_SQL
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE raw_benefit (language VARCHAR, contract_year VARCHAR, "
+                "contract_id VARCHAR, plan_id VARCHAR, segment_id VARCHAR, "
+                "category_description VARCHAR, category_code VARCHAR, benefit VARCHAR)")
+    for i, (text, *_rest) in enumerate(VECTORS):
+        con.execute("INSERT INTO raw_benefit VALUES ('English', '2015', 'H1', ?, '0', 'c', '1', ?)",
+                    [f"{i:03d}", text])
+    got = {int(r[1]): r[6:] for r in con.execute(BENEFIT_PRICES_SQL).fetchall()}
+    for i, (text, prem, copay, coins) in enumerate(VECTORS):
+        assert _same(got[i][0], prem), text
+        assert _same(got[i][1], copay), text
+        assert _same(got[i][2], coins), text
