@@ -2,7 +2,9 @@
 
 Each job takes a session and the folder holding the tables
 (``{root}/raw_plan_county.parquet`` ...), reads what it needs with explicit
-schemas, and returns a lazy DataFrame; nothing is collected.  Jobs that store
+schemas, and returns a DataFrame without collecting rows; only small size
+checks and single values (a count against a limit, a chosen ZIP code) reach
+the driver while the plan is built.  Jobs that store
 results write them under the shared work folder of the session (see
 :mod:`planlens.session`).  Run one from the command line with
 ``python -m planlens JOB ROOT``.
