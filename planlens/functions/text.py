@@ -21,6 +21,16 @@ def tweet_time(column: str = "created_at") -> Column:
     return F.when(c.rlike(f"^{WEEKDAYS} "), parsed)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def monday_of(day: Column) -> Column:
+    """The Monday that starts the week of a date."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
 def hashtag_texts(entities: str = "entities") -> Column:
     """Texts of a post's hashtags in order; empty when entities exist but
     hold none, NULL when entities is NULL."""

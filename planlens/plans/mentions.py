@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import hashtag_texts, tweet_time, words_of
+from ..functions.text import hashtag_texts, monday_of, tweet_time, utc_day, words_of
 from ..operators.joins import join_keyword_mentions
 from ..operators.ranking import top_k
 
@@ -99,7 +99,7 @@ def dedupe_tweets(tweets: DataFrame) -> DataFrame:
 
 def daily_mentions(tweets: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct posts per UTC day of posting and keyword."""
-    rows = tweets.withColumn("day", F.to_date(tweet_time("created_at")))
+    rows = tweets.withColumn("day", utc_day(tweet_time("created_at")))
     pairs = (post_mentions(rows.where(F.col("day").isNotNull()), keywords, extra=("day",))
              .select("day", "word", "id").distinct())
     return pairs.groupBy("day", "word").agg(F.count("*").alias("posts"))
@@ -221,7 +221,7 @@ def weekly_mention_trend(tweets: DataFrame, keywords: DataFrame) -> DataFrame:
     keyword is mentioned.  ``previous_posts`` is 0 for a keyword's first week
     or when it had no mention the week before.
     """
-    rows = tweets.withColumn("week", F.date_trunc("week", tweet_time("created_at")).cast("date"))
+    rows = tweets.withColumn("week", monday_of(utc_day(tweet_time("created_at"))))
     pairs = (post_mentions(rows.where(F.col("week").isNotNull()), keywords, extra=("week",))
              .select("week", "word", "id").distinct())
     counts = pairs.groupBy("word", "week").agg(F.count("*").alias("posts"))

@@ -32,3 +32,15 @@ def test_dedupe_keeps_one_real_row_per_id(spark):
     assert len(got) == len(source) == len({r["id"] for r in got})
     for r in got:
         assert r in source[r["id"]]
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    root = data_dir("sf0.01")
+    before = sorted(tuple(r) for r in jobs.daily_insurer_mentions(spark, root).collect())
+    weeks = sorted(tuple(r) for r in jobs.weekly_mention_trend(spark, root).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(tuple(r) for r in jobs.daily_insurer_mentions(spark, root).collect()) == before
+        assert sorted(tuple(r) for r in jobs.weekly_mention_trend(spark, root).collect()) == weeks
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
