@@ -2,9 +2,11 @@
 
 Posts arrive as files in a folder; the jobs read them with ``readStream``,
 keep their progress in a checkpoint folder, and can be stopped and restarted
-at any point without losing or double-counting rows.  Both run with
-``trigger(availableNow=True)``: every file present at start is processed, in
-as many micro-batches as the rate limits ask for, and the query then stops.
+at any point without losing or double-counting rows.  ``start_*`` functions
+return the running query for continuous operation (a processing-time
+trigger); ``run_*``/``ingest_posts`` use ``trigger(availableNow=True)``: every
+file present at start is processed, in as many micro-batches as the rate
+limits ask for, and the query then stops.
 """
 
 from __future__ import annotations
@@ -44,26 +46,34 @@ def hourly_mention_counts(posts: DataFrame, keywords: DataFrame,
             .select(F.col("w.start").alias("window_start"), "word", "mentions"))
 
 
-def run_hourly_mentions(posts: DataFrame, keywords: DataFrame, out: str, checkpoint: str,
-                        lateness: str = "72 hours") -> DataFrame:
-    """Runs the hourly counts to the end of the available input.
+def start_hourly_mentions(posts: DataFrame, keywords: DataFrame, out: str, checkpoint: str,
+                          lateness: str = "72 hours", every: str | None = "1 minute"):
+    """Starts the hourly counts and returns the running ``StreamingQuery``.
 
     Each micro-batch writes the hours it changed (update mode) into its own
     ``batch=<id>`` folder, overwriting it if the batch is replayed after a
-    failure, so the output is exactly-once.  The result keeps, for each hour
-    and keyword, the count of the latest batch that touched it.
+    failure, so the output is exactly-once; :func:`latest_counts` reads the
+    current answer.  ``every=None`` processes what is available and stops.
     """
     counts = hourly_mention_counts(posts, keywords, lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    query = (counts.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch))
+    writer = writer.trigger(availableNow=True) if every is None else \
+        writer.trigger(processingTime=every)
+    return writer.start()
+
+
+def run_hourly_mentions(posts: DataFrame, keywords: DataFrame, out: str, checkpoint: str,
+                        lateness: str = "72 hours") -> DataFrame:
+    """Runs the hourly counts to the end of the available input and returns
+    the count of every hour and keyword."""
+    start_hourly_mentions(posts, keywords, out, checkpoint, lateness, every=None) \
+        .awaitTermination()
     return latest_counts(posts.sparkSession, out)
 
 
@@ -74,22 +84,30 @@ def latest_counts(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.max_by("mentions", "batch").alias("mentions")))
 
 
-def ingest_posts(posts: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Appends each post id once to a curated post table.
+def start_post_ingest(posts: DataFrame, out: str, checkpoint: str,
+                      every: str | None = "1 minute"):
+    """Starts appending each post id once to a curated post table.
 
     Rows with NULL id are dropped; ``dropDuplicates`` keeps the ids already
     seen in the checkpointed state store, so a copy arriving in a later
     micro-batch, or after a restart, is not written again.  The file sink
-    commits each batch atomically through its metadata log.
+    commits each batch atomically through its metadata log.  Returns the
+    running ``StreamingQuery``; ``every=None`` processes what is available
+    and stops.
     """
     curated = (posts.where(F.col("id").isNotNull())
                .select("id", tweet_time("created_at").alias("created_at"),
                        F.col("user.screen_name").alias("screen_name"), "text")
                .dropDuplicates(["id"]))
-    query = (curated.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .option("path", out)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (curated.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .option("path", out))
+    writer = writer.trigger(availableNow=True) if every is None else \
+        writer.trigger(processingTime=every)
+    return writer.start()
+
+
+def ingest_posts(posts: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Ingests all available posts and returns the curated post table."""
+    start_post_ingest(posts, out, checkpoint, every=None).awaitTermination()
     return posts.sparkSession.read.parquet(out)
