@@ -17,6 +17,9 @@ from ..session import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 5
 
+# Edges held by one partition of the PageRank state.
+EDGES_PER_PARTITION = 1_000_000
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected groups of nodes linked through shared attributes.
@@ -71,12 +74,26 @@ def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float =
     ``(1 - damping) / n``.
 
     The weighted edges are partitioned by source and the scores by node once,
-    with the same number of partitions, so a round shuffles only the
+    with the same number of partitions (about a million edges each, at most
+    ``spark.sql.shuffle.partitions``), so a round shuffles only the
     contributions sent along edges; the edge list itself stays in place.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.select("src", "dst").checkpoint()
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = max(1, min(int(configured), -(-edges.count() // EDGES_PER_PARTITION)))
+    # Every round runs while the plan is built, so the rounds' own shuffles
+    # use the partition count sized for the graph; the setting is restored.
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return _pagerank_rounds(spark, edges, nodes, damping, tol, max_rounds, parts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
+def _pagerank_rounds(spark, edges: DataFrame, nodes: DataFrame | None, damping: float,
+                     tol: float | None, max_rounds: int | None, parts: int) -> DataFrame:
     if nodes is None:
         nodes = (edges.select(F.col("src").alias("node"))
                  .union(edges.select(F.col("dst").alias("node"))))
