@@ -3,9 +3,11 @@
 Both algorithms keep the graph as two DataFrames (nodes, edges) and run one
 round per iteration as joins and grouped aggregations, so every round is a
 distributed job.  The driver only loops and reads back one scalar per round
-(how much changed).  Every few rounds the current state is checkpointed to
-the session's checkpoint folder, which cuts the lineage: a lost executor
-recomputes at most a few rounds, not the whole history.
+(how much changed).  The per-node state (one row per node) is checkpointed
+to the session's checkpoint folder after every round.  That cuts the
+lineage, so a lost executor recomputes at most one round, and it keeps each
+round's plan the same size: a round reads the state twice, so without the cut
+the plan would double with every round.
 """
 
 from __future__ import annotations
@@ -15,8 +17,6 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 5
-
 # Edges held by one partition of the PageRank state.
 EDGES_PER_PARTITION = 1_000_000
 
@@ -31,28 +31,31 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Minimum-label propagation over the bipartite node/attribute graph: each
     attribute takes the smallest label of its nodes, each node the smallest
-    label of its attributes, until no label changes.  A hot attribute shared
-    by many nodes is reduced by map-side partial minimums.
+    label of its attributes.  Labels are themselves nodes of the same
+    component, so each round also lets a node take its label's label
+    (pointer jumping), which shortens long chains of linked nodes
+    geometrically instead of one link per round.  Rounds repeat until no
+    label changes.  A hot attribute shared by many nodes is reduced by
+    map-side partial minimums.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = links.select("node", "via").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    round_no = 0
-    held = None
     while True:
-        round_no += 1
         via_label = (edges.join(labels, "node")
                      .groupBy("via").agg(F.min("label").alias("via_label")))
         offered = (edges.join(via_label, "via")
                    .groupBy("node").agg(F.min("via_label").alias("offered")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
+        spread = (labels.join(offered, "node", "left")
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("offered", "label")).alias("label")))
+        lookup = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = (spread.join(lookup, "label", "left")
+                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"),
+                           "old"))
+        updated = (updated.select("node", "label", (F.col("label") < F.col("old")).alias("changed"))
+                   .checkpoint())
         changed = updated.where("changed").count()
-        if held is not None:
-            held.unpersist()
-        held = updated if updated.is_cached else None
         labels = updated.select("node", "label")
         if changed == 0:
             break
@@ -113,7 +116,6 @@ def _pagerank_rounds(spark, edges: DataFrame, nodes: DataFrame | None, damping:
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     round_no = 0
-    held = None
     while max_rounds is None or round_no < max_rounds:
         round_no += 1
         incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -123,12 +125,9 @@ def _pagerank_rounds(spark, edges: DataFrame, nodes: DataFrame | None, damping:
                .select("node", "dangling", "rank",
                        (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0)))
                        .alias("new_rank")))
-        new = new.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else new.cache()
+        new = new.checkpoint()
         stats = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank"))).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("new_rank"))).alias("dm")).first()
-        if held is not None:
-            held.unpersist()
-        held = new if new.is_cached else None
         ranks = new.select("node", "dangling", F.col("new_rank").alias("rank"))
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:

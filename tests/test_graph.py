@@ -101,3 +101,14 @@ def test_mention_rank_on_posts(spark):
     assert set(got) == set(nodes)
     for node, value in want.items():
         assert abs(got[node] - value) <= 1e-4 * value
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain n0 - n1 - ... - n99 through pairwise shared names, in shuffled order.
+    nodes = [f"n{i:03d}" for i in range(100)]
+    links = [(nodes[i], f"v{i}") for i in range(99)] + [(nodes[i + 1], f"v{i}") for i in range(99)]
+    links = links[::7] + [x for i, x in enumerate(links) if i % 7]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes[::-1]], "node string"),
+                               spark.createDataFrame(links, "node string, via string"))
+    assert {r["component"] for r in got.collect()} == {"n000"}
+    assert got.count() == 100
