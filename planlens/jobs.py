@@ -494,7 +494,7 @@ def identical_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of benefit designs with Jaccard similarity of at least 0.8."""
+    """Near-duplicate families of benefit designs, each design with its representative."""
     return designs.similar_designs(curated_services(spark, root))
 
 

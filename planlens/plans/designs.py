@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.prices import with_copay, with_premium
+from ..operators.graph import connected_components
 from ..operators.joins import contains_any
 from ..schemas import CATEGORY_PREMIUM, PREMIUM_PHRASES, SEGMENT_KEY
 
@@ -52,19 +53,26 @@ def identical_designs(services: DataFrame) -> DataFrame:
     return prints.join(groups, sig).select(*SEGMENT_KEY, "design_id", "group_size")
 
 
-def similar_designs(services: DataFrame, threshold: float = 0.8, bands: int = 16,
-                    rows_per_band: int = 6) -> DataFrame:
-    """Pairs of distinct designs whose Jaccard similarity is at least ``threshold``.
-
-    Identical designs are collapsed first (each distinct design is represented
-    by its smallest segment, see :func:`identical_designs`).  Candidates come
-    from MinHash banding: ``bands * rows_per_band`` hash functions, where two
-    designs are candidates when all hashes of one band agree; with the
-    defaults a pair at similarity 0.8 is found with probability above 0.99.
-    Every candidate is then checked with its exact Jaccard similarity, computed
-    by joining the two element sets, so no reported pair is a false positive.
-    Returns design_a, design_b (segment ids 'contract|plan|segment', a < b),
-    shared, union_size and jaccard.
+def similar_designs(services: DataFrame, bands: int = 16, rows_per_band: int = 6) -> DataFrame:
+    """Near-duplicate families of benefit designs, each design paired with its
+    family's representative.
+
+    Identical designs are collapsed first (each distinct design is named by
+    its smallest segment, see :func:`identical_designs`).  Every design gets a
+    MinHash signature of ``bands * rows_per_band`` hashes, built with a
+    map-side minimum per hash, and one key per band.  Designs that share a band
+    key are linked, and families are the connected groups of these links
+    (:func:`planlens.operators.graph.connected_components`), so no bucket ever
+    has its members paired up: a bucket holding a third of all designs costs
+    a partial minimum per task, not a quadratic number of pairs.  With the
+    defaults two designs at Jaccard similarity 0.8 share a band key with
+    probability above 0.99.
+
+    Each member of a family with at least two designs is then compared exactly
+    with the family's representative (its smallest design) by joining the two
+    element sets, which is linear in the number of elements.  Returns design,
+    representative, family_size, shared, union_size and jaccard (of the
+    design and its representative; 1.0 for the representative itself).
     """
     elements = design_elements(services).withColumn("seg", F.concat_ws("|", *SEGMENT_KEY))
     prints = design_fingerprints(elements).withColumn("seg", F.concat_ws("|", *SEGMENT_KEY))
@@ -78,29 +86,29 @@ def similar_designs(services: DataFrame, threshold: float = 0.8, bands: int = 16
     mins = design_elems.groupBy("design").agg(*[
         F.min(F.xxhash64(F.lit(i), "element")).alias(f"m{i}") for i in range(n_hashes)])
     band_keys = mins.select("design", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"m{b * rows_per_band + r}") for r in range(rows_per_band)])
-                 .alias("key"))
-        for b in range(bands)])).alias("bk")).select("design", "bk.band", "bk.key")
-    left = band_keys.select(F.col("design").alias("design_a"), "band", "key")
-    right = band_keys.select(F.col("design").alias("design_b"), "band", "key")
-    candidates = (left.join(right, ["band", "key"])
-                  .where(F.col("design_a") < F.col("design_b"))
-                  .select("design_a", "design_b").distinct())
-
-    ea = design_elems.select(F.col("design").alias("design_a"), "element")
-    eb = design_elems.select(F.col("design").alias("design_b"), "element")
-    shared = (candidates.join(ea, "design_a").join(eb, ["design_b", "element"])
-              .groupBy("design_a", "design_b").agg(F.count("*").alias("shared")))
-    scored = (shared
-              .join(sizes.select(F.col("design").alias("design_a"), F.col("size").alias("na")),
-                    "design_a")
-              .join(sizes.select(F.col("design").alias("design_b"), F.col("size").alias("nb")),
-                    "design_b")
-              .withColumn("union_size", F.col("na") + F.col("nb") - F.col("shared"))
-              .withColumn("jaccard", F.col("shared") / F.col("union_size")))
-    return (scored.where(F.col("jaccard") >= threshold)
-            .select("design_a", "design_b", "shared", "union_size", "jaccard"))
+        F.concat_ws(":", F.lit(b), F.xxhash64(*[F.col(f"m{b * rows_per_band + r}")
+                                                for r in range(rows_per_band)]).cast("string"))
+        for b in range(bands)])).alias("via"))
+    families = connected_components(reps.select(F.col("design").alias("node")),
+                                    band_keys.select(F.col("design").alias("node"), "via"))
+    family_sizes = families.groupBy("component").agg(F.count("*").alias("family_size"))
+    members = (families.join(family_sizes.where("family_size > 1"), "component")
+               .select(F.col("node").alias("design"), F.col("component").alias("representative"),
+                       "family_size"))
+
+    rep_elems = design_elems.select(F.col("design").alias("representative"), "element")
+    shared = (members.join(design_elems, "design")
+              .join(rep_elems, ["representative", "element"])
+              .groupBy("design").agg(F.count("*").alias("shared")))
+    return (members.join(shared, "design", "left")
+            .join(sizes, "design")
+            .join(sizes.select(F.col("design").alias("representative"),
+                               F.col("size").alias("rep_size")), "representative")
+            .select("design", "representative", "family_size",
+                    F.coalesce("shared", F.lit(0)).alias("shared"),
+                    (F.col("size") + F.col("rep_size") - F.coalesce("shared", F.lit(0)))
+                    .alias("union_size"))
+            .withColumn("jaccard", F.col("shared") / F.col("union_size")))
 
 
 COST_CATEGORIES = ["5", "7", "10", "16"]

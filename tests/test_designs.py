@@ -32,26 +32,36 @@ def test_identical_designs(spark):
     assert got == [("H1", "001", "0", "H1|001|0", 2), ("H1", "001", "1", "H1|001|0", 2)]
 
 
-def test_similar_designs_match_brute_force(spark):
+def test_similar_designs_against_brute_force(spark):
     services, segments = made_up_services(spark)
     sets = {"|".join(k): set(v) for k, v in segments.items()}
     distinct = {}
     for key in sorted(sets):
         distinct.setdefault(frozenset(sets[key]), key)
     reps = sorted(distinct.values())
-    want = set()
+
+    def jaccard(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+    got = {r["design"]: r for r in designs.similar_designs(services).collect()}
+    # Designs at similarity 0.8 or more end up in one family.
     for a, b in itertools.combinations(reps, 2):
-        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        if j >= 0.8:
-            want.add((a, b))
-    got = {(r["design_a"], r["design_b"]) for r in designs.similar_designs(services).collect()}
-    assert got == want
-    assert ("H1|001|0", "H2|001|0") in got
+        if jaccard(a, b) >= 0.8:
+            assert got[a]["representative"] == got[b]["representative"]
+    # Each reported similarity is exact, and the representative is the smallest member.
+    families = {}
+    for d, r in got.items():
+        families.setdefault(r["representative"], []).append(d)
+        assert abs(r["jaccard"] - jaccard(d, r["representative"])) < 1e-12
+    for rep, members in families.items():
+        assert rep == min(members) and len(members) == got[rep]["family_size"]
+    assert got["H1|001|0"]["representative"] == "H1|001|0"
+    assert "H1|001|1" not in got            # identical designs are collapsed first
 
 
 def test_similar_designs_on_tables(spark):
     rows = jobs.similar_benefit_designs(spark, data_dir("sf0.01")).collect()
-    assert all(0.8 <= r["jaccard"] <= 1.0 and r["design_a"] < r["design_b"] for r in rows)
+    assert all(0.0 <= r["jaccard"] <= 1.0 and r["representative"] <= r["design"] for r in rows)
 
 
 def test_cost_clusters_cover_every_segment(spark):
