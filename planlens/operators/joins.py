@@ -10,6 +10,9 @@ aggregation happens map-side, so a hot key costs one row per task), and a
 semi-join answers "has at least one matching sentence" without multiplying
 rows.  Spark turns a side into a broadcast only when its measured size is
 under ``spark.sql.autoBroadcastJoinThreshold``.
+
+Posts and keywords are not joined at all while the keyword list is short:
+the list, read with a size limit, is matched inside each row.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from pyspark.sql import functions as F
 
 from ..schemas import JOIN_KEY, SEGMENT_KEY
 
-# Keyword lists up to this many rows are broadcast to every task; longer
+# Keyword lists up to this many words are matched inside each row; longer
 # lists take the shuffled substring join instead.
-KEYWORD_BROADCAST_LIMIT = 20_000
+KEYWORD_LIST_LIMIT = 1_000
 
 # Key sets up to this many rows are broadcast when they restrict a large
 # table; a larger key set is joined with a shuffle instead.
@@ -101,23 +104,28 @@ def join_max_cost(plans: DataFrame, services: DataFrame, value: str,
 
 def join_keyword_mentions(texts: DataFrame, keywords: DataFrame, text_col: str = "text",
                           word_col: str = "word",
-                          broadcast_limit: int = KEYWORD_BROADCAST_LIMIT) -> DataFrame:
+                          list_limit: int = KEYWORD_LIST_LIMIT) -> DataFrame:
     """One row for each (text row, keyword) where the text contains the keyword.
 
     Matching is a case-sensitive substring test; several occurrences count
-    once and NULL text matches nothing.  The keyword list is counted first:
-    up to ``broadcast_limit`` words it is broadcast and tested with
-    ``contains`` inside generated code.  A longer list is matched by an
+    once and NULL text matches nothing.  The keyword table is read first, at
+    most ``list_limit + 1`` words, so its size is known before anything is
+    planned.  A list within the limit becomes a constant array in the plan and
+    each row keeps the words it contains (``filter`` then ``explode``): no
+    join, no shuffle, one pass over the texts.  A longer list is matched by an
     equi-join of each text's substrings, one length per distinct keyword
-    length, which shuffles instead of broadcasting.
+    length, which shuffles instead.
     """
     words = keywords.select(F.col(word_col).alias("__word")).where(
         F.col("__word").isNotNull() & (F.col("__word") != ""))
-    n_words = words.count()
+    listed = [r[0] for r in words.limit(list_limit + 1).collect()]
     candidates = texts.where(F.col(text_col).isNotNull())
-    if n_words <= broadcast_limit:
-        joined = candidates.join(F.broadcast(words), F.col(text_col).contains(F.col("__word")))
-        return joined.withColumnRenamed("__word", word_col)
+    if len(listed) <= list_limit:
+        if not listed:
+            return candidates.withColumn(word_col, F.lit(None).cast("string")).limit(0)
+        wanted = F.array(*[F.lit(w) for w in listed])
+        found = F.filter(wanted, lambda w: F.col(text_col).contains(w))
+        return candidates.select("*", F.explode(found).alias(word_col))
     return _substring_join(candidates, words, text_col, word_col)
 
 

@@ -2,9 +2,9 @@
 
 A text *mentions* a keyword when it contains it as a case-sensitive
 substring; several occurrences count once and NULL text mentions nothing.
-The keyword list is short and its size is checked before it is broadcast
-(:func:`planlens.operators.joins.join_keyword_mentions`), so matching is one
-pass over the posts with no shuffle of the post side.  Counting then shuffles
+The keyword list is short; it is read with a size limit and matched inside
+each row (:func:`planlens.operators.joins.join_keyword_mentions`), so matching
+is one pass over the posts with no join and no shuffle.  Counting then shuffles
 only (keyword, id) pairs, after map-side partial aggregation, so a keyword
 mentioned by a third of all posts costs one partial row per task.
 
@@ -200,12 +200,13 @@ def top_words(tweets: DataFrame, k: int | None = 50, min_length: int = 3) -> Dat
 def plans_of_top_insurers(top: DataFrame, plans: DataFrame) -> DataFrame:
     """Plan keys whose organisation name contains one of the top providers.
 
-    ``top`` is small by construction (a top-k result), so it is broadcast for
-    the substring test.  ``counties`` counts the distinct counties of each
+    ``top`` is small by construction (a top-k result); it is matched against
+    the organisation names like a keyword list.  ``counties`` counts the distinct counties of each
     (provider, organisation, plan name) across all plan rows.
     """
-    providers = top.select("provider")
-    matched = plans.join(F.broadcast(providers), F.col("org_name").contains(F.col("provider")))
+    matched = join_keyword_mentions(plans.where(F.col("org_name").isNotNull()),
+                                    top.select("provider"), text_col="org_name",
+                                    word_col="provider")
     keys = matched.select("provider", "county_fips", "org_name", "plan_name").distinct()
     counties = (keys.groupBy("provider", "org_name", "plan_name")
                 .agg(F.countDistinct("county_fips").alias("counties")))

@@ -32,7 +32,8 @@ def hourly_mention_counts(posts: DataFrame, keywords: DataFrame,
                           lateness: str = "72 hours") -> DataFrame:
     """Streaming counts of text rows per UTC hour and keyword.
 
-    The keyword table is static and broadcast (its size is checked); the
+    The keyword table is static and read once with a size limit, so each
+    micro-batch matches words inside the rows without a join; the
     watermark lets rows arrive up to ``lateness`` behind the newest event time
     and still count in their own hour, and lets Spark drop the state of hours
     that can no longer change.

@@ -112,7 +112,7 @@ def test_long_keyword_lists_take_the_shuffled_join(spark):
          (5, "lliniCare IlliniCare")], "id int, text string")
     words = keyword_table(spark, ["Aetna", "Care", "CareMore", "Care1st", "lliniCare", "zz"])
     small = {(r["id"], r["word"]) for r in join_keyword_mentions(texts, words).collect()}
-    large = join_keyword_mentions(texts, words, broadcast_limit=0).collect()
+    large = join_keyword_mentions(texts, words, list_limit=0).collect()
     assert len(large) == len(small)
     assert {(r["id"], r["word"]) for r in large} == small
     assert (2, "Care") in small and (5, "Care") in small

@@ -35,6 +35,12 @@ def test_county_filter_and_pruning_reach_the_scan(spark):
     assert schema.count(":string") == 6
 
 
+def test_keyword_matching_needs_no_join(spark):
+    plan = executed_plan(jobs.insurer_mention_counts(spark, data_dir("sf0.01")))
+    assert "Join" not in plan
+    assert "Generate" in plan
+
+
 def test_benefit_side_is_reduced_before_the_join(spark):
     df = jobs.lowest_premium_plans(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
