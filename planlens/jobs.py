@@ -540,3 +540,8 @@ def plan_value_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Plan keys of county 97701 ranked by premium, doctor copay and stars together."""
     return ranking.plan_value_ranking(curated_plans(spark, root), curated_services(spark, root),
                                       curated_star_ratings(spark, root))
+
+
+def join_key_skew(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty (contract, plan) keys producing the most plan/benefit pairs."""
+    return market.join_key_skew(curated_plans(spark, root), curated_services(spark, root))

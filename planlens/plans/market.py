@@ -165,3 +165,26 @@ def star_rating_changes(ratings: DataFrame) -> DataFrame:
         F.max(decimal_value("star_rating_previous")).alias("previous"))
     return (per_contract.where(F.col("current") != F.col("previous"))
             .withColumn("change", F.col("current") - F.col("previous")))
+
+
+def join_key_skew(plans: DataFrame, services: DataFrame, k: int | None = 20) -> DataFrame:
+    """The (contract, plan) keys that produce the most plan/benefit pairs.
+
+    Counts rows per key on each side (map-side combined), joins the two small
+    count tables and ranks keys by ``pairs = plan_rows * benefit_rows``, the
+    number of rows the key contributes to the full pairing.  ``share`` is the
+    key's part of all pairs, so a hot national contract shows up before the
+    pairing is run.
+    """
+    keys = ["contract_id", "plan_id"]
+    left = plans.groupBy(*keys).agg(F.count("*").alias("plan_rows"))
+    right = services.groupBy(*keys).agg(F.count("*").alias("benefit_rows"))
+    pairs = (left.join(right, keys)
+             .withColumn("pairs", F.col("plan_rows") * F.col("benefit_rows")))
+    total = pairs.agg(F.sum("pairs")).first()[0] or 0
+    ranked = pairs.orderBy(F.col("pairs").desc(), F.col("contract_id").asc(),
+                           F.col("plan_id").asc())
+    if k is not None:
+        ranked = ranked.limit(k)
+    share = F.col("pairs") / F.lit(total) if total else F.lit(None).cast("double")
+    return ranked.select(*keys, "plan_rows", "benefit_rows", "pairs", share.alias("share"))

@@ -245,3 +245,18 @@ groups AS (
 )
 SELECT contract_id, plan_id, segment_id, design_id, group_size FROM designs JOIN groups USING (d)
 """
+
+JOIN_KEY_SKEW_SQL = _WITH + """,
+pairs AS (
+  SELECT p.contract_id, p.plan_id, p.plan_rows, s.benefit_rows,
+         p.plan_rows * s.benefit_rows AS pairs
+  FROM (SELECT contract_id, plan_id, count(*) AS plan_rows FROM plans GROUP BY ALL) p
+  JOIN (SELECT contract_id, plan_id, count(*) AS benefit_rows FROM services GROUP BY ALL) s
+    USING (contract_id, plan_id)
+)
+SELECT contract_id, plan_id, plan_rows, benefit_rows, pairs,
+       pairs / (SELECT sum(pairs) FROM pairs) AS share
+FROM pairs
+ORDER BY pairs DESC, contract_id ASC, plan_id ASC
+LIMIT 20
+"""

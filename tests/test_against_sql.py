@@ -100,13 +100,14 @@ CASES = {
                                         T.PLANS_OF_TOP_MENTIONED_INSURERS_SQL),
     "weekly_mention_trend": (jobs.weekly_mention_trend, T.WEEKLY_MENTION_TREND_SQL),
     "plan_value_ranking": (jobs.plan_value_ranking, R.PLAN_VALUE_RANKING_SQL),
+    "join_key_skew": (jobs.join_key_skew, M.JOIN_KEY_SKEW_SQL),
 }
 
 ORDERED = {
     "lowest_premium_plans", "lowest_premium_plans_by_segment", "doctor_copay_plans",
     "highest_doctor_copay_plans", "free_ambulance_plans", "explicitly_free_ambulance_plans",
     "diabetes_plans", "diabetes_or_mental_plans", "top_insurer_mentions", "top_hashtags",
-    "star_rated_plans",
+    "star_rated_plans", "join_key_skew",
 }
 
 SCALES = ["sf0.01", "odd"]
