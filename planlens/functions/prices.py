@@ -181,10 +181,12 @@ def premium_col(column: str = "benefit", part_b: float = PART_B_PREMIUM) -> Colu
 
 
 def copay_col(column: str = "benefit") -> Column:
+    """The copay as one Column expression."""
     return F.expr(copay_sql(_ref(column)))
 
 
 def coinsurance_col(column: str = "benefit", trailing_percent: bool = False) -> Column:
+    """The coinsurance as one Column expression."""
     if trailing_percent:
         return F.expr(coinsurance_either_form_sql(_ref(column)))
     return F.expr(coinsurance_sql(_ref(column)))

@@ -24,18 +24,22 @@ from .streaming import mentions as streams
 
 
 def curated_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Curated plan-by-county rows, cleaned from the raw feed on the fly."""
     return cleaning.clean_plans(feeds.read_raw_feed(spark, root, "raw_plan_county"))
 
 
 def curated_services(spark: SparkSession, root: str) -> DataFrame:
+    """Curated benefit sentences, cleaned from the raw feed on the fly."""
     return cleaning.clean_services(feeds.read_raw_feed(spark, root, "raw_benefit"))
 
 
 def curated_county_names(spark: SparkSession, root: str) -> DataFrame:
+    """County code and name pairs, cleaned from the raw feed on the fly."""
     return cleaning.clean_county_names(feeds.read_raw_feed(spark, root, "raw_geography"))
 
 
 def curated_star_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """English star-rating rows, cleaned from the raw feed on the fly."""
     return cleaning.clean_star_ratings(feeds.read_raw_feed(spark, root, "raw_star_summary"))
 
 
@@ -399,10 +403,12 @@ def plans_of_top_mentioned_insurers(spark: SparkSession, root: str) -> DataFrame
 # --- market and data quality ----------------------------------------------
 
 def valid_plan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw plan rows that pass the plan rules, with all 75 columns."""
     return cleaning.valid_plan_rows(feeds.read_raw_feed(spark, root, "raw_plan_county"))
 
 
 def valid_geography_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw geography rows that pass the county-name rules, with all columns."""
     return cleaning.valid_geography_rows(feeds.read_raw_feed(spark, root, "raw_geography"))
 
 

@@ -52,6 +52,7 @@ def restrict_to_keys(df: DataFrame, keys_from: DataFrame, keys: Sequence[str],
 
 
 def join_keys(match_segment: bool) -> list[str]:
+    """Columns pairing plans with benefit sentences."""
     return SEGMENT_KEY if match_segment else JOIN_KEY
 
 

@@ -121,6 +121,7 @@ def doctor_copay_plans(plans: DataFrame, services: DataFrame, county: str = DEFA
 
 def highest_doctor_copay_plans(plans: DataFrame, services: DataFrame,
                                county: str = DEFAULT_COUNTY, k: int | None = 5) -> DataFrame:
+    """The k plan keys of a county with the highest doctor-visit copay, NULLs last."""
     return doctor_copay_plans(plans, services, county, k, descending=True)
 
 
@@ -176,6 +177,7 @@ def distinct_plan_keys(plans: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def plans_in_county(plans: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:
+    """Every curated plan row of one county, repeats kept."""
     return filter_county(plans, county)
 
 

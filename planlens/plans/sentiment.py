@@ -32,6 +32,7 @@ def labelled_posts(tweets: DataFrame, labels: DataFrame) -> tuple[DataFrame, Dat
 
 
 def sentiment_pipeline(num_features: int = 1 << 18):
+    """Words and word pairs, hashed and IDF-weighted, into a multinomial logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
@@ -57,6 +58,7 @@ def with_label_index(posts: DataFrame) -> DataFrame:
 
 
 def fit_sentiment(train: DataFrame):
+    """The fitted pipeline for posts with ``text`` and ``sentiment``."""
     return sentiment_pipeline().fit(with_label_index(train))
 
 

@@ -27,6 +27,7 @@ from ..schemas import (
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -107,6 +108,7 @@ def read_tweets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Hand sentiment labels of posts (tweet_id, sentiment, labeled_at)."""
     return read_table(spark, root, "tweet_sentiment_labels", SENTIMENT_LABEL_SCHEMA)
 
 
