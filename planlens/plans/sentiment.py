@@ -31,7 +31,7 @@ def labelled_posts(tweets: DataFrame, labels: DataFrame) -> tuple[DataFrame, Dat
     return labelled, unlabelled
 
 
-def sentiment_pipeline(num_features: int = 1 << 18):
+def sentiment_pipeline(num_features: int = 1 << 16, max_iter: int = 50):
     """Words and word pairs, hashed and IDF-weighted, into a multinomial logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -45,7 +45,7 @@ def sentiment_pipeline(num_features: int = 1 << 18):
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(family="multinomial", regParam=0.02, elasticNetParam=0.0,
-                           maxIter=100),
+                           maxIter=max_iter),
     ])
 
 
