@@ -56,21 +56,70 @@ def join_keys(match_segment: bool) -> list[str]:
     return SEGMENT_KEY if match_segment else JOIN_KEY
 
 
-def join_plan_benefits(plans: DataFrame, services: DataFrame,
-                       match_segment: bool = False) -> DataFrame:
+# A join key whose plan and benefit rows would pair up into more than this
+# many output rows is spread over several tasks.
+PAIRS_PER_TASK = 5_000_000
+
+# Heavy keys up to this many are fetched and broadcast as a small table.
+HEAVY_KEY_LIMIT = 100_000
+
+
+def heavy_join_keys(plans: DataFrame, services: DataFrame, keys: Sequence[str],
+                    pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Join keys whose pairing exceeds ``pairs_per_task`` rows, with a split count.
+
+    Rows are counted per key on each side (map-side combined aggregations, so
+    a hot key costs one partial row per task); ``splits`` is the number of
+    tasks the key's pairs should be spread over.
+    """
+    keys = list(keys)
+    left = plans.groupBy(*keys).agg(F.count("*").alias("__left"))
+    right = services.groupBy(*keys).agg(F.count("*").alias("__right"))
+    pairs = F.col("__left") * F.col("__right")
+    return (left.join(right, keys)
+            .where(pairs > pairs_per_task)
+            .select(*keys, F.ceil(pairs / pairs_per_task).cast("int").alias("__splits")))
+
+
+def join_plan_benefits(plans: DataFrame, services: DataFrame, match_segment: bool = False,
+                       pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Inner many-to-many join of plan rows with benefit sentences.
 
     Every matching pair is a row, so repeated rows multiply.  Without
     ``match_segment`` the benefit's own segment is kept as
     ``service_segment_id``.
+
+    A key with many rows on both sides (the national contract) produces the
+    product of its row counts, which no input-size based skew handling sees.
+    Keys whose product exceeds ``pairs_per_task`` are therefore salted: their
+    plan rows are repeated for each of ``splits`` salt values and their
+    benefit rows are spread over those values by a hash of the row, so each
+    pair is still produced exactly once but by ``splits`` tasks.  Other keys
+    join with salt 0.  The heavy keys are fetched in one job, at most
+    ``HEAVY_KEY_LIMIT + 1`` of them: none means a plain join; within the limit
+    they become a small broadcast table; beyond it they stay a DataFrame and
+    join with a shuffle.
     """
     keys = join_keys(match_segment)
     right = services
     if not match_segment:
         right = right.withColumnRenamed("segment_id", "service_segment_id")
-    out = plans.join(right, keys, "inner")
     cols = list(plans.columns) + [c for c in right.columns if c not in keys]
-    return out.select(*cols)
+    heavy = heavy_join_keys(plans, right, keys, pairs_per_task)
+    found = heavy.limit(HEAVY_KEY_LIMIT + 1).collect()
+    if not found:
+        return plans.join(right, keys, "inner").select(*cols)
+    if len(found) <= HEAVY_KEY_LIMIT:
+        heavy = F.broadcast(plans.sparkSession.createDataFrame(found, heavy.schema))
+    splits = F.coalesce(F.col("__splits"), F.lit(1))
+    left = (plans.join(heavy, keys, "left")
+            .withColumn("__salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+            .drop("__splits"))
+    spread = (right.join(heavy, keys, "left")
+              .withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]),
+                                           splits.cast("long")).cast("int"))
+              .drop("__splits"))
+    return left.join(spread, [*keys, "__salt"], "inner").select(*cols)
 
 
 def plans_with_benefit(plans: DataFrame, matching: DataFrame,

@@ -127,3 +127,23 @@ def test_results_do_not_depend_on_partitioning(plans, services, parts):
         ranking.free_ambulance_plans(plans, services, k=None))
     assert rows(ranking.cheapest_plans_per_county(p, s)) == rows(
         ranking.cheapest_plans_per_county(plans, services).repartition(1))
+
+
+def test_heavy_keys_are_salted_without_changing_the_pairs(spark):
+    from collections import Counter
+
+    from compare import data_dir
+
+    from planlens import jobs
+    from planlens.operators.joins import join_plan_benefits
+
+    root = data_dir("sf0.01")
+    plans, services = jobs.curated_plans(spark, root), jobs.curated_services(spark, root)
+    plain = Counter(tuple(r) for r in join_plan_benefits(plans, services).collect())
+    salted_df = join_plan_benefits(plans, services, pairs_per_task=500)
+    salted = Counter(tuple(r) for r in salted_df.collect())
+    assert salted == plain
+    assert "__salt" in salted_df._jdf.queryExecution().optimizedPlan().toString()
+    by_segment = join_plan_benefits(plans, services, match_segment=True, pairs_per_task=200)
+    assert Counter(tuple(r) for r in by_segment.collect()) == Counter(
+        tuple(r) for r in join_plan_benefits(plans, services, match_segment=True).collect())
