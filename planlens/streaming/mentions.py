@@ -86,20 +86,28 @@ def latest_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_post_ingest(posts: DataFrame, out: str, checkpoint: str,
-                      every: str | None = "1 minute"):
+                      every: str | None = "1 minute", resend_window: str | None = None):
     """Starts appending each post id once to a curated post table.
 
     Rows with NULL id are dropped; ``dropDuplicates`` keeps the ids already
     seen in the checkpointed state store, so a copy arriving in a later
-    micro-batch, or after a restart, is not written again.  The file sink
-    commits each batch atomically through its metadata log.  Returns the
-    running ``StreamingQuery``; ``every=None`` processes what is available
-    and stops.
+    micro-batch, or after a restart, is not written again.  That state holds
+    every id ever seen.  When resends are known to come within a bounded
+    delay of the post's time, ``resend_window`` (for example ``"72 hours"``)
+    keeps an id only until the event-time watermark passes it
+    (``dropDuplicatesWithinWatermark``), so the state stays bounded.  The
+    file sink commits each batch atomically through its metadata log.
+    Returns the running ``StreamingQuery``; ``every=None`` processes what is
+    available and stops.
     """
-    curated = (posts.where(F.col("id").isNotNull())
-               .select("id", tweet_time("created_at").alias("created_at"),
-                       F.col("user.screen_name").alias("screen_name"), "text")
-               .dropDuplicates(["id"]))
+    rows = (posts.where(F.col("id").isNotNull())
+            .select("id", tweet_time("created_at").alias("created_at"),
+                    F.col("user.screen_name").alias("screen_name"), "text"))
+    if resend_window is None:
+        curated = rows.dropDuplicates(["id"])
+    else:
+        curated = (rows.withWatermark("created_at", resend_window)
+                   .dropDuplicatesWithinWatermark(["id"]))
     writer = (curated.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .option("path", out))
@@ -108,7 +116,9 @@ def start_post_ingest(posts: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
-def ingest_posts(posts: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def ingest_posts(posts: DataFrame, out: str, checkpoint: str,
+                 resend_window: str | None = None) -> DataFrame:
     """Ingests all available posts and returns the curated post table."""
-    start_post_ingest(posts, out, checkpoint, every=None).awaitTermination()
+    start_post_ingest(posts, out, checkpoint, every=None,
+                      resend_window=resend_window).awaitTermination()
     return posts.sparkSession.read.parquet(out)

@@ -63,3 +63,15 @@ def test_ingest_keeps_one_row_per_id_across_batches(spark, scratch):
     spark.read.parquet(os.path.join(src, "part0")).write.parquet(os.path.join(src, "part9"))
     table = run()
     assert table.count() == distinct_ids.count()
+
+
+def test_ingest_with_a_resend_window_keeps_state_bounded(spark, scratch):
+    root = data_dir("sf0.01")
+    src = os.path.join(scratch, "src")
+    split_posts(spark, root, src, 3)
+    posts = (spark.readStream.schema(feeds.read_tweets(spark, root).schema)
+             .option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "part*")))
+    table = streams.ingest_posts(posts, os.path.join(scratch, "posts"),
+                                 os.path.join(scratch, "cp"), resend_window="72 hours")
+    ids = feeds.read_tweets(spark, root).where("id IS NOT NULL").select("id").distinct().count()
+    assert table.count() == table.select("id").distinct().count() == ids
