@@ -21,7 +21,7 @@ Rules of ``amount(text, marker)`` (copay uses marker ``<b>$``, coinsurance
    else (``1,200``, an empty token, ``1e2``) is NULL, so a sentence that cannot
    be read never passes for a free benefit.
 
-The premium follows the original rules, quirks included: the text after the
+The premium rules keep some long-standing quirks on purpose: the text after the
 *first* ``</b>`` decides everything (even when that span comes before the
 amount); "Part B" there adds the surcharge and cuts that tail to what follows
 the exact-case "Part B"; a second ``<b>$`` left in the tail counts the first

@@ -138,7 +138,7 @@ SENTIMENT_LABEL_SCHEMA = T.StructType([
 TWEET_TIME_FORMAT = "EEE MMM dd HH:mm:ss Z yyyy"
 
 # Insurer brand names searched for in posts when no keyword table is given.
-# The spelling and case are those of the original brand list, kept as written
+# The spelling and case are kept exactly as the brands are listed
 # (including 'lliniCare' and the all-capital 'HUMANA' and 'GLOBALHEALTH').
 DEFAULT_KEYWORDS = [
     "Westmoreland", "WellCare", "VillageCareMAX", "SummaCare", "StayWell", "SelectCare",
