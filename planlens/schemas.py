@@ -134,9 +134,6 @@ SENTIMENT_LABEL_SCHEMA = T.StructType([
     T.StructField("labeled_at", T.TimestampType()),
 ])
 
-# Timestamp layout of a post's created_at, e.g. 'Wed Jan 07 13:08:45 +0000 2015'.
-TWEET_TIME_FORMAT = "EEE MMM dd HH:mm:ss Z yyyy"
-
 # Insurer brand names searched for in posts when no keyword table is given.
 # The spelling and case are kept exactly as the brands are listed
 # (including 'lliniCare' and the all-capital 'HUMANA' and 'GLOBALHEALTH').
