@@ -6,6 +6,7 @@ from planlens.operators import cleaning
 from planlens.schemas import RAW_BENEFIT_COLUMNS, RAW_GEOGRAPHY_COLUMNS, RAW_PLAN_COLUMNS
 
 
+# All rows below are made up for the test, including the deliberately broken ones.
 def plan_row(**values):
     base = {c: None for c in RAW_PLAN_COLUMNS}
     base.update(contract_id="H1", plan_id="001", segment_id="0", org_name="Org",

@@ -6,6 +6,7 @@ from planlens.plans import mentions, ranking
 from planlens.schemas import PLAN_COUNTY_COLUMNS, PLAN_SERVICE_COLUMNS, TWEET_SCHEMA
 from planlens.sources.feeds import keyword_table
 
+# Made-up plans and benefit sentences for the test.
 PLANS = [
     ("H1", "001", "0", "Acme, Inc.", "Gold", "HMO", "97701"),
     ("H1", "002", "0", "Acme, Inc.", "Silver", "HMO", "97701"),

@@ -12,6 +12,7 @@ from planlens.sources import feeds, sinks
 
 def test_delimited_read_by_position(spark, scratch):
     path = os.path.join(scratch, "star.csv")
+    # Made-up rows, some deliberately malformed.
     with open(path, "w", encoding="utf-8") as f:
         f.write('"H1","x, ""y"" z","4","3.5","English"\n')   # quoted comma and quotes
         f.write("H2,short\n")                               # too few fields

@@ -10,6 +10,7 @@ SCHEMA = ", ".join(f"{c} string" for c in PLAN_COUNTY_COLUMNS)
 
 def test_merge_replaces_batch_keys_and_keeps_the_rest(spark, scratch):
     path = os.path.join(scratch, "plans")
+    # Made-up plan rows for the test.
     old = [("H1", "001", "0", "Old", "Gold", "HMO", "01001"),
            ("H1", "001", "0", "Old", "Gold", "HMO", "01001"),   # repeated row
            ("H2", "001", "0", "Keep", "Silver", "PPO", "01001")]
