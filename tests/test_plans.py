@@ -46,3 +46,9 @@ def test_benefit_side_is_reduced_before_the_join(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [contract_id" in plan[join_at:]
+
+
+def test_county_reports_filter_benefits_by_the_county_keys(spark):
+    plan = executed_plan(jobs.lowest_premium_plans(spark, data_dir("sf0.01")))
+    semi = [line for line in plan.split("\n") if "LeftSemi" in line]
+    assert semi and all("Broadcast" in line for line in semi)
