@@ -136,12 +136,15 @@ def plans_missing_category(plans: DataFrame, services: DataFrame, category: str
 def duplicate_row_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows, repeated rows and most copies of one row, per feed.
 
-    Rows are grouped on all their columns (NULLs equal, nested values by
-    content); the hottest repeated row collapses map-side before the shuffle.
+    Rows are compared on all their columns (NULLs equal, nested values by
+    content).  Each row is reduced to the SHA-256 digest of its JSON text, so
+    the shuffle carries 32-byte keys with counts rather than whole wide rows,
+    and the hottest repeated row collapses map-side before the shuffle.
     """
     frames = []
     for name, df in feeds.items():
-        copies = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+        copies = df.select(digest.alias("row")).groupBy("row").agg(F.count("*").alias("n"))
         frames.append(copies.agg(
             F.sum("n").cast("long").alias("rows"),
             F.count("*").alias("distinct_rows"),
