@@ -19,9 +19,13 @@ from ..schemas import CATEGORY_PREMIUM, PREMIUM_PHRASES, SEGMENT_KEY
 
 
 def design_elements(services: DataFrame) -> DataFrame:
-    """Distinct (segment, element) rows; an element encodes code and sentence,
-    NULL being distinct from ''."""
-    element = F.to_json(F.struct("category_code", "benefit"))
+    """Distinct (segment, element) rows.
+
+    An element is the SHA-256 digest of the (category_code, benefit) pair's
+    JSON text, NULL being distinct from '': 32 bytes however long the
+    sentence, so deduplicating and joining elements shuffles small keys.
+    """
+    element = F.unhex(F.sha2(F.to_json(F.struct("category_code", "benefit")), 256))
     return services.select(*SEGMENT_KEY, element.alias("element")).distinct()
 
 
@@ -35,7 +39,7 @@ def design_fingerprints(elements: DataFrame) -> DataFrame:
     return elements.groupBy(*SEGMENT_KEY).agg(
         F.count("*").alias("n_elements"),
         F.bit_xor(F.xxhash64("element")).alias("h1"),
-        F.bit_xor(F.xxhash64(F.concat(F.col("element"), F.lit("\u0001")))).alias("h2"))
+        F.bit_xor(F.xxhash64(F.lit("second"), "element")).alias("h2"))
 
 
 def identical_designs(services: DataFrame) -> DataFrame:
