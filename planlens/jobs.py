@@ -551,3 +551,10 @@ def plan_value_ranking(spark: SparkSession, root: str) -> DataFrame:
 def join_key_skew(spark: SparkSession, root: str) -> DataFrame:
     """The twenty (contract, plan) keys producing the most plan/benefit pairs."""
     return market.join_key_skew(curated_plans(spark, root), curated_services(spark, root))
+
+
+def county_benefit_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per county, the share of plan keys covering ambulance, diabetes, mental health
+    and doctor visits."""
+    return ranking.county_benefit_coverage(curated_plans(spark, root),
+                                           curated_services(spark, root))

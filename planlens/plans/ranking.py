@@ -332,3 +332,27 @@ def plan_value_ranking(plans: DataFrame, services: DataFrame, ratings: DataFrame
         F.col("value_score").asc(), F.col("org_name").asc_nulls_last(),
         F.col("plan_name").asc_nulls_last())))
     return ranked.select(*PLAN_KEY, "prem", "doctor_copay", "stars", "value_score", "value_rank")
+
+
+COVERAGE_CATEGORIES = {"ambulance": CATEGORY_AMBULANCE, "diabetes": CATEGORY_DIABETES,
+                       "mental": CATEGORY_MENTAL, "doctor": CATEGORY_DOCTOR}
+
+
+def county_benefit_coverage(plans: DataFrame, services: DataFrame,
+                            categories: dict[str, str] = COVERAGE_CATEGORIES) -> DataFrame:
+    """Per county, the share of plan keys that cover each key benefit category.
+
+    A plan key covers a category when one of its plan rows pairs (on contract
+    and plan) with a benefit sentence of that category code.  Coverage flags
+    are computed once per join key with a map-side combined aggregation, then
+    carried to plan keys; every plan key of the county counts, covered or not.
+    """
+    flags = services.groupBy(*join_keys(False)).agg(*[
+        F.max(F.coalesce(F.col("category_code") == code, F.lit(False))).alias(name)
+        for name, code in categories.items()])
+    keyed = (plans.join(flags, join_keys(False), "left")
+             .groupBy(*PLAN_KEY).agg(*[
+                 F.max(F.coalesce(F.col(name), F.lit(False))).alias(name) for name in categories]))
+    return keyed.groupBy("county_fips").agg(
+        F.count("*").alias("plan_keys"),
+        *[F.avg(F.col(name).cast("double")).alias(f"share_{name}") for name in categories])

@@ -315,3 +315,21 @@ SELECT county_fips, org_name, plan_name, prem, doctor_copay, stars, value_score,
             org_name ASC NULLS LAST, plan_name ASC NULLS LAST) AS INTEGER) AS value_rank
 FROM scored
 """
+
+COUNTY_BENEFIT_COVERAGE_SQL = "WITH " + CURATED_TABLES_CTE + """,
+keyed AS (
+  SELECT p.county_fips, p.org_name, p.plan_name,
+         coalesce(bool_or(s.category_code = '5'), false) AS ambulance,
+         coalesce(bool_or(s.category_code = '8'), false) AS diabetes,
+         coalesce(bool_or(s.category_code = '16'), false) AS mental,
+         coalesce(bool_or(s.category_code = '10'), false) AS doctor
+  FROM plans p LEFT JOIN services s ON p.contract_id = s.contract_id AND p.plan_id = s.plan_id
+  GROUP BY ALL
+)
+SELECT county_fips, count(*) AS plan_keys,
+       avg(CAST(ambulance AS DOUBLE)) AS share_ambulance,
+       avg(CAST(diabetes AS DOUBLE)) AS share_diabetes,
+       avg(CAST(mental AS DOUBLE)) AS share_mental,
+       avg(CAST(doctor AS DOUBLE)) AS share_doctor
+FROM keyed GROUP BY county_fips
+"""

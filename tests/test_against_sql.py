@@ -101,6 +101,7 @@ CASES = {
     "weekly_mention_trend": (jobs.weekly_mention_trend, T.WEEKLY_MENTION_TREND_SQL),
     "plan_value_ranking": (jobs.plan_value_ranking, R.PLAN_VALUE_RANKING_SQL),
     "join_key_skew": (jobs.join_key_skew, M.JOIN_KEY_SKEW_SQL),
+    "county_benefit_coverage": (jobs.county_benefit_coverage, R.COUNTY_BENEFIT_COVERAGE_SQL),
 }
 
 ORDERED = {
