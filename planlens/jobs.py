@@ -558,3 +558,9 @@ def county_benefit_coverage(spark: SparkSession, root: str) -> DataFrame:
     and doctor visits."""
     return ranking.county_benefit_coverage(curated_plans(spark, root),
                                            curated_services(spark, root))
+
+
+def premium_outliers_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Plan keys whose premium is far above their county's median (robust z-score > 3.5)."""
+    return ranking.premium_outliers_by_county(curated_plans(spark, root),
+                                              curated_services(spark, root))

@@ -356,3 +356,27 @@ def county_benefit_coverage(plans: DataFrame, services: DataFrame,
     return keyed.groupBy("county_fips").agg(
         F.count("*").alias("plan_keys"),
         *[F.avg(F.col(name).cast("double")).alias(f"share_{name}") for name in categories])
+
+
+def premium_outliers_by_county(plans: DataFrame, services: DataFrame,
+                               threshold: float = 3.5) -> DataFrame:
+    """Plan keys whose premium lies far above their county's typical premium.
+
+    Robust z-score of each plan key's premium against its county: the
+    distance from the county median in units of the median absolute
+    deviation (MAD), scaled by 1.4826 so it matches a standard deviation for
+    normal data.  Keys with a score above ``threshold`` (3.5 by default) are
+    returned; a county whose MAD is 0 flags nothing.  Both medians are exact
+    per-county aggregates over plan keys, which are few per county.
+    """
+    prem = plan_key_premiums(plans, services).where(F.col("prem").isNotNull())
+    centre = prem.groupBy("county_fips").agg(F.median("prem").alias("county_median"))
+    spread = (prem.join(centre, "county_fips")
+              .withColumn("dev", F.abs(F.col("prem") - F.col("county_median"))))
+    mad = spread.groupBy("county_fips").agg(F.median("dev").alias("mad"))
+    scored = (spread.join(mad, "county_fips")
+              .where(F.col("mad") > 0)
+              .withColumn("robust_z", (F.col("prem") - F.col("county_median"))
+                          / (F.lit(1.4826) * F.col("mad"))))
+    return (scored.where(F.col("robust_z") > threshold)
+            .select(*PLAN_KEY, "prem", "county_median", "mad", "robust_z"))

@@ -333,3 +333,20 @@ SELECT county_fips, count(*) AS plan_keys,
        avg(CAST(doctor AS DOUBLE)) AS share_doctor
 FROM keyed GROUP BY county_fips
 """
+
+PREMIUM_OUTLIERS_BY_COUNTY_SQL = "WITH " + CURATED_TABLES_CTE + PLAN_KEY_PREMIUMS_CTE + """,
+priced_keys AS (SELECT * FROM key_premiums WHERE prem IS NOT NULL),
+centre AS (SELECT county_fips, median(prem) AS county_median FROM priced_keys GROUP BY county_fips),
+spread AS (
+  SELECT k.*, c.county_median, abs(k.prem - c.county_median) AS dev
+  FROM priced_keys k JOIN centre c USING (county_fips)
+),
+mad AS (SELECT county_fips, median(dev) AS mad FROM spread GROUP BY county_fips),
+scored AS (
+  SELECT s.county_fips, s.org_name, s.plan_name, s.prem, s.county_median, m.mad,
+         (s.prem - s.county_median) / (1.4826 * m.mad) AS robust_z
+  FROM spread s JOIN mad m USING (county_fips)
+  WHERE m.mad > 0
+)
+SELECT * FROM scored WHERE robust_z > 3.5
+"""

@@ -102,6 +102,8 @@ CASES = {
     "plan_value_ranking": (jobs.plan_value_ranking, R.PLAN_VALUE_RANKING_SQL),
     "join_key_skew": (jobs.join_key_skew, M.JOIN_KEY_SKEW_SQL),
     "county_benefit_coverage": (jobs.county_benefit_coverage, R.COUNTY_BENEFIT_COVERAGE_SQL),
+    "premium_outliers_by_county": (jobs.premium_outliers_by_county,
+                                   R.PREMIUM_OUTLIERS_BY_COUNTY_SQL),
 }
 
 ORDERED = {
