@@ -74,3 +74,19 @@ def test_deduplicated_posts_have_distinct_ids(spark):
     out = jobs.dedupe_tweets(spark, root)
     ids = feeds.read_tweets(spark, root).where("id IS NOT NULL").select("id").distinct().count()
     assert out.count() == out.select("id").distinct().count() == ids
+
+
+def test_coverage_shares_are_fractions_of_all_plan_keys(spark):
+    root = data_dir("odd")
+    keys = (jobs.curated_plans(spark, root).select("county_fips", "org_name", "plan_name")
+            .distinct().groupBy("county_fips").count().collect())
+    per_county = {r["county_fips"]: r["count"] for r in keys}
+    for r in jobs.county_benefit_coverage(spark, root).collect():
+        assert r["plan_keys"] == per_county[r["county_fips"]]
+        for name in ("ambulance", "diabetes", "mental", "doctor"):
+            assert 0.0 <= r[f"share_{name}"] <= 1.0
+
+
+def test_premium_outliers_lie_above_their_county_median(spark):
+    for r in jobs.premium_outliers_by_county(spark, data_dir("odd")).collect():
+        assert r["mad"] > 0 and r["robust_z"] > 3.5 and r["prem"] > r["county_median"]
