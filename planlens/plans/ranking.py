@@ -367,15 +367,15 @@ def premium_outliers_by_county(plans: DataFrame, services: DataFrame,
     deviation (MAD), scaled by 1.4826 so it matches a standard deviation for
     normal data.  Keys with a score above ``threshold`` (3.5 by default) are
     returned; a county whose MAD is 0 flags nothing.  Both medians are exact
-    per-county aggregates over plan keys, which are few per county.
+    window aggregates over the county's plan keys (few per county), so the
+    per-key premiums are shuffled once, by county.
     """
     prem = plan_key_premiums(plans, services).where(F.col("prem").isNotNull())
-    centre = prem.groupBy("county_fips").agg(F.median("prem").alias("county_median"))
-    spread = (prem.join(centre, "county_fips")
-              .withColumn("dev", F.abs(F.col("prem") - F.col("county_median"))))
-    mad = spread.groupBy("county_fips").agg(F.median("dev").alias("mad"))
-    scored = (spread.join(mad, "county_fips")
-              .where(F.col("mad") > 0)
+    county = Window.partitionBy("county_fips")
+    centred = prem.withColumn("county_median", F.median("prem").over(county))
+    spread = (centred.withColumn("dev", F.abs(F.col("prem") - F.col("county_median")))
+              .withColumn("mad", F.median("dev").over(county)))
+    scored = (spread.where(F.col("mad") > 0)
               .withColumn("robust_z", (F.col("prem") - F.col("county_median"))
                           / (F.lit(1.4826) * F.col("mad"))))
     return (scored.where(F.col("robust_z") > threshold)
