@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from planlens.session import run_folder
 
+from .decontaminate import benchmark_overlap
 from .packing import pack_documents
 from .passages import remove_repeated_passages
+from .quality import judge_quality
 from .rows import tokenizer_file
 from .similar import similar_documents
 from .token_files import read_token_files, write_token_files
@@ -45,3 +47,15 @@ def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Counts the tokens of all documents and marks those beyond 2,048."""
     return token_counts(_documents(spark, root), tokenizer_file("word_bpe_49k.json"), limit=2048)
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Finds benchmark passages of 13 words in all documents."""
+    found = benchmark_overlap(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), window=13, percent=5)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Judges all documents by their own quality and that of their source."""
+    return judge_quality(_documents(spark, root))
