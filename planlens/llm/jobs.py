@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from planlens.session import run_folder
 
 from .decontaminate import benchmark_overlap
+from .language import identify_language, train_language_model
 from .packing import pack_documents
 from .passages import remove_repeated_passages
 from .quality import judge_quality
@@ -59,3 +60,11 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Judges all documents by their own quality and that of their source."""
     return judge_quality(_documents(spark, root))
+
+
+def predict_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicts the language of all documents; a quarter of them is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = _documents(spark, root).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")

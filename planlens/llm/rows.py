@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,3 +70,33 @@ def unpacked(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
             if offsets[-1] > offsets[0]:
                 parts.append(np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]])
     return np.concatenate(parts).view(dtype) if parts else np.zeros(0, dtype)
+
+
+_PARTIAL_SUMS = 16
+
+
+def counter_row(total: np.ndarray) -> pa.RecordBatch:
+    """One row that holds a whole array of counts, for :func:`summed`."""
+    return pa.RecordBatch.from_arrays([packed(total.astype(np.int32), np.array([0, len(total)]))], names=["counts"])
+
+
+def summed(tallies: DataFrame) -> np.ndarray:
+    """Adds up equally long arrays of counts, one from each task, and brings the sum to the driver.
+
+    Tasks read the arrays one after another, so memory and result have the size of one array.
+    """
+    def add(kind, into):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                for row in batch.column("counts"):
+                    counts = np.frombuffer(row.as_buffer(), kind)
+                    total = counts.astype(into) if total is None else total + counts
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([packed(total, np.array([0, len(total)]))], names=["counts"])
+
+        return run
+
+    partial = tallies.repartition(_PARTIAL_SUMS).mapInArrow(add(np.int32, np.int64), "counts binary")
+    rows = partial.repartition(1).mapInArrow(add(np.int64, np.int64), "counts binary").collect()
+    return np.frombuffer(rows[0][0], np.int64) if rows else np.zeros(0, np.int64)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from planlens.operators.graph import connected_components
 
-from .rows import ROW, packed, stored, text_groups, unpacked, with_row_key
+from .rows import ROW, counter_row, packed, stored, summed, text_groups, unpacked, with_row_key
 from .words import blocks, mix, split_words, window_hashes
 
 #: The table of shingle counts has two to this power entries, whatever the size of the collection.
@@ -39,7 +39,6 @@ COUNTER_BITS = 21
 PAIRED_UP_TO = 1024
 #: Bytes of shingles compared in one task at most; the sets of a larger pivot meet in several tasks, part by part.
 COMPARED_BYTES = 32 << 20
-_TALLIES_ADDED = 16
 _LEVELS = 256
 _FREQUENT = 4 * _LEVELS
 
@@ -70,46 +69,22 @@ def _tally(shingle: int):
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for block in blocks(batches):
             total += np.bincount(_slots(shingle_sets(block.column("text"), shingle)[0]), minlength=len(total))
-        # A count that is cut off here still ranks its shingle among the frequent ones.
-        yield _counter_row(np.minimum(total, 65535).astype(np.uint16))
+        yield counter_row(np.minimum(total, 2**31 - 1))
 
     return run
 
 
-def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << COUNTER_BITS, np.int64)
-    for batch in batches:
-        for row in batch.column("counts"):
-            data = row.as_buffer()
-            total += np.frombuffer(data, np.uint16 if data.size == 2 * len(total) else np.int64)
-    yield _counter_row(total)
-
-
-def _counter_row(total: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([packed(total, np.array([0, len(total)]))], names=["counts"])
-
-
-def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _add_tallies(batches):
-        total = unpacked(batch.column("counts"), np.int64)
-        scaled = total * _LEVELS // max(int(total.sum()) // len(total), 1)
-        yield _counter_row(np.minimum(scaled, 65535).astype(np.uint16))
-
-
 def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
     """How often the shingles of each table entry occur in the collection, in 256ths of the mean entry."""
-    counts = "counts binary"
-    partial = docs.select("text").mapInArrow(_tally(shingle), counts)
-    added = partial.repartition(_TALLIES_ADDED).mapInArrow(_add_tallies, counts)
-    rows = added.repartition(1).mapInArrow(_levels, counts).collect()
-    return np.frombuffer(rows[0][0], np.uint16)
+    total = summed(docs.select("text").mapInArrow(_tally(shingle), "counts binary"))
+    return np.minimum(total * _LEVELS // max(int(total.sum()) // (1 << COUNTER_BITS), 1), 65535).astype(np.uint16)
 
 
 def _index_keys(shingle: int, percent: int, levels):
     """Each text's size, set hash and index keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = levels.value
+        level = levels.value if len(levels.value) else np.zeros(1 << COUNTER_BITS, np.uint16)
         for block in blocks(batches):
             tokens, sizes = shingle_sets(block.column("text"), shingle)
             ranks = level[_slots(tokens)]
