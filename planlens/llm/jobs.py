@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens.session import run_folder
 
+from .class_model import score_texts, train_class_model
 from .decontaminate import benchmark_overlap
 from .language import identify_language, train_language_model
 from .packing import pack_documents
@@ -22,6 +23,11 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def _held_out(parts: int) -> Column:
+    """Marks one part in ``parts`` of the documents, picked by their id, on which a model is tested."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == 2
+
+
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Places all documents in training sequences of 1,024 tokens."""
     return pack_documents(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"), end_id=2)
@@ -64,7 +70,13 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicts the language of all documents; a quarter of them is held out from learning."""
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
-    docs = _documents(spark, root).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = _documents(spark, root).select("doc_id", "text", "lang", _held_out(4).alias("held_out"))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Scores all documents with a word model; a seventh of them is held out from learning."""
+    docs = _documents(spark, root).select("doc_id", "text", _held_out(7).alias("held_out"))
+    model, counts = train_class_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model, counts, ["doc_id", "held_out"])

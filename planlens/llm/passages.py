@@ -180,8 +180,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
     """Takes every word out of ``text`` that a repeated window of ``width`` words covers.
 
     Every occurrence goes, the first included.  Windows are judged on the texts as
-    given.  Returns the id, ``text``, ``n_words`` (before) and ``n_removed``; other
-    columns are left to the caller.  With ``joined`` the kept words are joined by
+    given.  Returns all columns, and ``n_words`` (before) and ``n_removed``, which replace
+    columns of those names.  With ``joined`` the kept words are joined by
     single spaces; without it, texts keep their white space between kept words, and
     texts that lose nothing stay exactly as they are.
 
@@ -189,10 +189,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
     ``width`` keep all their words.  Rows repeated in the table count as repeats of
     each other.  Ids may be null or repeated.
     """
-    keyed = with_row_key(docs.select(F.col(id_column), F.col("text").cast("string").alias("text")), id_column, "text")
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", ROW)]
+    keyed = with_row_key(docs.select(*[F.col(f"`{c}`") for c in columns]).withColumn("text", F.col("text").cast("string")), id_column, "text")
     spans = (repeated_spans(keyed, width).groupBy(ROW)
              .agg(F.collect_list(F.struct("start", "length")).alias("_spans")))
-    names = [id_column, ROW, "text", "n_words", "n_removed"]
-    kinds = dict(keyed.dtypes)
-    schema = ", ".join(f"`{c}` {kinds.get(c, 'long')}" for c in names)
-    return keyed.join(spans, ROW, "left").mapInArrow(_cut(joined, names), schema)
+    added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}
+    schema = keyed.drop(ROW).withColumns(added).schema
+    return keyed.join(spans, ROW, "left").drop(ROW).mapInArrow(_cut(joined, schema.names), schema)

@@ -240,8 +240,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     """Groups documents that are linked, directly or through others, by near-equal shingle sets.
 
     Sets A and B link when ``100 * |A and B| >= percent * |A or B|``; shingles are runs of ``shingle``
-    words, with A-Z lower-cased.  Returns the row key, the id, ``n_shingles`` and ``component_id``, the
-    smallest id of the group, for every row.
+    words, with A-Z lower-cased.  Returns the row key, the id, ``n_shingles``, ``component_id``, the
+    smallest id of the group, and ``first_row``, the row key of that document, for every row.
 
     A text with fewer words has one shingle, its whole sequence.  A text without words, or null, has
     none, links with nothing and is its own group.  Rows repeated in the table are members of the same
@@ -280,5 +280,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     rows = ids.join(sets.select(ROW, "n_shingles", "node").distinct(), ROW)
     grouped = rows.join(stored(component, "set-components"), "node", "left").withColumn(
         "group", F.coalesce("component", "node", F.xxhash64(ROW)))
-    smallest = stored(grouped.groupBy("group").agg(F.min(id_column).alias("component_id")), "smallest-ids")
-    return grouped.join(smallest, "group").select(ROW, id_column, "n_shingles", "component_id")
+    first = F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("id"), F.col(ROW).alias("row"))).alias("first")
+    smallest = stored(grouped.groupBy("group").agg(first).select("group", "first.id", "first.row"), "smallest-ids")
+    return grouped.join(smallest, "group").select(
+        ROW, id_column, "n_shingles", F.col("id").alias("component_id"), F.col("row").alias("first_row"))
+
+
+def drop_near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_column: str = "doc_id") -> DataFrame:
+    """Keeps one row of each group of :func:`similar_documents`, the one with the smallest id, and all columns."""
+    groups = similar_documents(docs, percent, shingle, id_column)
+    others = stored(groups.where(F.col(ROW) != F.col("first_row")).select(ROW).distinct(), "near-copies")
+    return with_row_key(docs, id_column, "text").join(others, ROW, "left_anti").dropDuplicates([ROW]).drop(ROW)
