@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import counter_row, packed, summed
+from .rows import counter_row, packed, summed, unpacked
 from .words import blocks, text_bytes
 
 #: Places for hashed n-grams.
@@ -92,9 +92,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [(k, np.minimum(c, 2**31 - 1)) for k, c in enumerate(gram_counts(block.column("text"))) if c is not None]
         for k, counts in found:
             places = np.flatnonzero(counts)
-            pairs = np.stack([places, counts[places]], 1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([block.column("lang").slice(k, 1), packed(pairs, np.array([0, len(pairs)]))],
-                                             names=["lang", "grams"])
+            edge = np.array([0, len(places)])
+            yield pa.RecordBatch.from_arrays(
+                [block.column("lang").slice(k, 1), packed(places.astype(np.uint16), edge), packed(counts[places].astype(np.float32), edge)],
+                names=["lang", "places", "counts"])
 
 
 def fit_leader(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, rounds: int = 3, rate: float = 1.0,
@@ -137,11 +138,14 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1500) ->
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))]), F.col("lang"))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = []
-    for lang, grams in picked.mapInArrow(_counted, "lang string, grams binary").collect():
-        pairs = np.frombuffer(grams, np.int32).reshape(-1, 2)
-        values = np.sqrt(pairs[:, 1]) * rarity[pairs[:, 0]]
-        rows.append((languages.index(lang), pairs[:, 0], values / np.sqrt(values @ values)))
+    sample = picked.mapInArrow(_counted, "lang string, places binary, counts binary").toArrow()
+    places, values = unpacked(sample["places"], np.uint16), unpacked(sample["counts"], np.float32)
+    values = np.sqrt(values) * rarity[places].astype(np.float32)
+    ends = np.cumsum(pa.compute.binary_length(sample["places"]).to_numpy() // 2)
+    rows = []  # views of the two arrays
+    for lang, a, b in zip(sample["lang"].to_pylist(), np.append(0, ends[:-1]) if len(ends) else ends, ends, strict=True):
+        values[a:b] /= np.sqrt(values[a:b] @ values[a:b])
+        rows.append((languages.index(lang), places[a:b], values[a:b]))
     rows.sort(key=lambda r: (len(r[1]), float(r[2].sum()), r[0]))  # the same model whatever order the rows arrive in
     order = np.random.default_rng(0).permutation(len(rows))
     kept = [rows[k] for k in order[::5]]
