@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from .words import WHITE_SPACE, Words, blocks, text_bytes
 
-#: Distinct words whose pieces a task keeps; when there are more, it starts afresh.
-REMEMBERED = 600_000
+#: Distinct words whose pieces a task keeps, some 30 bytes each; when there are more, it starts afresh.
+REMEMBERED = 2_000_000
 
 #: Marks that always begin a new pre-token behind a letter.
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
@@ -93,7 +93,7 @@ class WordEncoder:
         return None
 
     def _forget(self) -> None:
-        self.places: dict[int, int] = {}
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.edges = np.zeros(1, np.int64)
 
@@ -107,10 +107,11 @@ class WordEncoder:
     def _entries(self, words: Words) -> np.ndarray:
         """The place of each word in ``edges``; unknown words are encoded first."""
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.places) + len(first) > REMEMBERED:
+        if len(self.hashes) + len(first) > REMEMBERED:
             self._forget()
-        hashes = distinct.tolist()
-        known = np.fromiter((self.places.get(h, -1) for h in hashes), np.int64, len(hashes))
+        at = np.searchsorted(self.hashes, distinct)
+        at[at == len(self.hashes)] = 0
+        known = np.where(self.hashes[at] == distinct, self.places[at], -1) if len(self.hashes) else np.full(len(distinct), -1)
         new = np.flatnonzero(known < 0)
         if len(new):
             at = first[new]
@@ -118,7 +119,9 @@ class WordEncoder:
             found = [self._encode_word(data[a:b].tobytes().decode())
                      for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
             known[new] = np.arange(len(self.edges) - 1, len(self.edges) - 1 + len(new))
-            self.places.update(zip((hashes[i] for i in new.tolist()), known[new].tolist(), strict=True))
+            hashes, places = np.append(self.hashes, distinct[new]), np.append(self.places, known[new])
+            order = np.argsort(hashes, kind="stable")
+            self.hashes, self.places = hashes[order], places[order]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
             self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(lengths)])
