@@ -1,7 +1,8 @@
-"""Command line: ``python -m planlens JOB ROOT [--out PATH] [--show N]``.
+"""Command line: ``python -m planlens JOB ROOT [--out PATH] [--store PATH]``.
 
 Runs one job of :mod:`planlens.jobs` over the tables in ROOT.  With ``--out``
-the result is written as Parquet; otherwise the first rows are printed.
+the result is written as Parquet; otherwise the first rows are printed.  Jobs that
+store datasets of their own put them in the ``--store`` folder and replace what is there.
 """
 
 from __future__ import annotations
@@ -37,9 +38,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the cluster")
+    parser.add_argument("--store", help="where the job keeps the datasets it stores")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    places = [p for p in inspect.signature(job).parameters if p in ("out_root", "path", "location")]
+    if args.store and not places:
+        parser.error(f"{args.job} stores no datasets")
+    stored = {places[0]: args.store} if args.store else {}
     spark = build_session(f"planlens-{args.job}", master=args.master)
-    df = getattr(jobs, args.job)(spark, args.root)
+    df = job(spark, args.root, **stored)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -12,6 +12,7 @@ results write them under the shared work folder of the session (see
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,13 +328,10 @@ def top_insurer_mentions(spark: SparkSession, root: str, out_root: str | None =
     return mentions.top_presence(spark.read.parquet(f"{out_root}/presence"), k)
 
 
-def append_mention_counts(spark: SparkSession, root: str, location: str | None = None,
-                          table: str | None = None) -> DataFrame:
-    """Appends mention counts twice to a (provider, presence) table by position."""
-    location = location or run_folder(spark, "tweet_presence")
-    table = table or f"{catalog_database(spark)}.tweet_presence_{location.rsplit('/', 1)[-1]}"
-    sinks.create_table_if_absent(spark, table, [("provider", "STRING"), ("presence", "DOUBLE")],
-                                 location)
+def append_mention_counts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Appends mention counts twice to a managed (provider, presence) table by position."""
+    table = table or f"{catalog_database(spark)}.tweet_presence_{uuid.uuid4().hex}"
+    sinks.create_table_if_absent(spark, table, [("provider", "STRING"), ("presence", "DOUBLE")])
     counts = (mentions.mention_counts(mentions.tweet_texts(feeds.read_tweets(spark, root)),
                                       feeds.read_keywords(spark, root))
               .select("word", F.col("presence").cast("long").alias("count")))
@@ -506,7 +504,7 @@ def similar_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_cost_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Plan segments clustered by their cost profile."""
-    return designs.plan_cost_clusters(curated_services(spark, root))
+    return designs.plan_cost_clusters(curated_services(spark, root), curated_plans(spark, root))
 
 
 def tweet_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
@@ -521,7 +519,7 @@ def streaming_insurer_mentions(spark: SparkSession, root: str,
                                out_root: str | None = None) -> DataFrame:
     """Hourly mentions per insurer, computed with the posts read as a stream."""
     out_root = (out_root or run_folder(spark, "hourly_mentions")).rstrip("/")
-    posts = streams.post_stream(spark, root, "tweets.parquet")
+    posts = streams.post_stream(spark, f"{root}/tweets.parque[t]")
     return streams.run_hourly_mentions(posts, feeds.read_keywords(spark, root),
                                        f"{out_root}/counts", f"{out_root}/checkpoint")
 
@@ -530,7 +528,7 @@ def streaming_tweet_ingest(spark: SparkSession, root: str,
                            out_root: str | None = None) -> DataFrame:
     """Posts ingested as a stream into a table with one row per id."""
     out_root = (out_root or run_folder(spark, "post_ingest")).rstrip("/")
-    posts = streams.post_stream(spark, root, "tweets.parquet")
+    posts = streams.post_stream(spark, f"{root}/tweets.parque[t]")
     return streams.ingest_posts(posts, f"{out_root}/posts", f"{out_root}/checkpoint")
 
 

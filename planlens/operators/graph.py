@@ -12,6 +12,8 @@ the plan would double with every round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,32 +72,24 @@ def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float =
     caller); ``nodes`` has ``node`` and defaults to every edge end.  A node
     without out-edges spreads its score evenly over all nodes.
 
-    Rounds stop when the total absolute change of a round is below ``tol``;
+    The error shrinks by ``damping`` in each round, so the number of rounds has a limit
+    whatever ``tol`` is.  Rounds stop earlier when the total absolute change of a round is below ``tol``;
     the remaining error is then at most ``tol * damping / (1 - damping)``.  By
     default ``tol`` is chosen from the node count so that every score is
     within 1e-5 of its exact value, relative to the smallest possible score
     ``(1 - damping) / n``.
 
     The weighted edges are partitioned by source and the scores by node once,
-    with the same number of partitions (about a million edges each, at most
-    ``spark.sql.shuffle.partitions``), so a round shuffles only the
-    contributions sent along edges; the edge list itself stays in place.
+    into parts of about a million edges each.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst").checkpoint()
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    parts = max(1, min(int(configured), -(-edges.count() // EDGES_PER_PARTITION)))
-    # Every round runs while the plan is built, so the rounds' own shuffles
-    # use the partition count sized for the graph; the setting is restored.
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        return _pagerank_rounds(spark, edges, nodes, damping, tol, max_rounds, parts)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)
-
-
-def _pagerank_rounds(spark, edges: DataFrame, nodes: DataFrame | None, damping: float,
+    parts = edges.count() // EDGES_PER_PARTITION + 1
+    return _pagerank_rounds(edges, nodes, damping, tol, max_rounds, parts)
+
+
+def _pagerank_rounds(edges: DataFrame, nodes: DataFrame | None, damping: float,
                      tol: float | None, max_rounds: int | None, parts: int) -> DataFrame:
     if nodes is None:
         nodes = (edges.select(F.col("src").alias("node"))
@@ -111,12 +105,14 @@ def _pagerank_rounds(spark, edges: DataFrame, nodes: DataFrame | None, damping:
     n = ranks.count()
     if n == 0:
         return ranks.select("node", F.lit(0.0).alias("rank_score"))
-    if tol is None:
-        tol = 1e-5 * ((1.0 - damping) ** 2) / (damping * n)
+    finest = 1e-5 * ((1.0 - damping) ** 2) / (damping * n)
+    tol = finest if tol is None else tol
+    enough = math.ceil(math.log(max(tol, finest) / 2) / math.log(damping))
+    max_rounds = enough if max_rounds is None else min(max_rounds, enough)
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     round_no = 0
-    while max_rounds is None or round_no < max_rounds:
+    while round_no < max_rounds:
         round_no += 1
         incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy("dst").agg(F.sum(F.col("w") * F.col("rank")).alias("incoming")))

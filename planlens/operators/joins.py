@@ -11,8 +11,8 @@ semi-join answers "has at least one matching sentence" without multiplying
 rows.  Spark turns a side into a broadcast only when its measured size is
 under ``spark.sql.autoBroadcastJoinThreshold``.
 
-Posts and keywords are not joined at all while the keyword list is short:
-the list, read with a size limit, is matched inside each row.
+Posts and keywords are not joined: the keyword list is short by its nature and is
+matched inside each row.
 """
 
 from __future__ import annotations
@@ -24,32 +24,6 @@ from pyspark.sql import functions as F
 
 from ..schemas import JOIN_KEY, SEGMENT_KEY
 
-# Keyword lists up to this many words are matched inside each row; longer
-# lists take the shuffled substring join instead.
-KEYWORD_LIST_LIMIT = 1_000
-
-# Key sets up to this many rows are broadcast when they restrict a large
-# table; a larger key set is joined with a shuffle instead.
-KEY_BROADCAST_LIMIT = 2_000_000
-
-
-def restrict_to_keys(df: DataFrame, keys_from: DataFrame, keys: Sequence[str],
-                     broadcast_limit: int = KEY_BROADCAST_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` occur in ``keys_from`` (a semi-join).
-
-    Used when a small selection (the plans of one county) decides which rows
-    of a large table (all benefit sentences) matter, so the large table is
-    cut down before it is shuffled and aggregated.  The selection is counted
-    first, stopping at ``broadcast_limit + 1`` rows (a scan with no shuffle):
-    within the limit its distinct keys are broadcast and the large side is
-    filtered where it is read; beyond it the semi-join shuffles both sides.
-    """
-    selected = keys_from.select(*keys)
-    wanted = selected.distinct()
-    if selected.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        return df.join(F.broadcast(wanted), list(keys), "left_semi")
-    return df.join(wanted, list(keys), "left_semi")
-
 
 def join_keys(match_segment: bool) -> list[str]:
     """Columns pairing plans with benefit sentences."""
@@ -60,25 +34,23 @@ def join_keys(match_segment: bool) -> list[str]:
 # many output rows is spread over several tasks.
 PAIRS_PER_TASK = 5_000_000
 
-# Heavy keys up to this many are fetched and broadcast as a small table.
-HEAVY_KEY_LIMIT = 100_000
-
 
-def heavy_join_keys(plans: DataFrame, services: DataFrame, keys: Sequence[str],
-                    pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """Join keys whose pairing exceeds ``pairs_per_task`` rows, with a split count.
+def pair_splits(plans: DataFrame, services: DataFrame, keys: Sequence[str],
+                pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Keys whose pairing takes several tasks, with the number of ``splits``.
 
-    Rows are counted per key on each side (map-side combined aggregations, so
-    a hot key costs one partial row per task); ``splits`` is the number of
-    tasks the key's pairs should be spread over.
+    The side with fewer rows is repeated for each split (``repeat_plans`` tells
+    which) and the other is spread over them, so there are never more splits than
+    rows to spread.  Rows are counted with map-side combined aggregations.
     """
     keys = list(keys)
     left = plans.groupBy(*keys).agg(F.count("*").alias("__left"))
     right = services.groupBy(*keys).agg(F.count("*").alias("__right"))
-    pairs = F.col("__left") * F.col("__right")
-    return (left.join(right, keys)
-            .where(pairs > pairs_per_task)
-            .select(*keys, F.ceil(pairs / pairs_per_task).cast("int").alias("__splits")))
+    splits = F.least(F.ceil(F.col("__left") * F.col("__right") / pairs_per_task),
+                     F.greatest("__left", "__right")).cast("int")
+    return (left.join(right, keys).select(*keys, splits.alias("splits"),
+                                          (F.col("__left") <= F.col("__right")).alias("repeat_plans"))
+            .where("splits > 1"))
 
 
 def join_plan_benefits(plans: DataFrame, services: DataFrame, match_segment: bool = False,
@@ -91,35 +63,26 @@ def join_plan_benefits(plans: DataFrame, services: DataFrame, match_segment: boo
 
     A key with many rows on both sides (the national contract) produces the
     product of its row counts, which no input-size based skew handling sees.
-    Keys whose product exceeds ``pairs_per_task`` are therefore salted: their
-    plan rows are repeated for each of ``splits`` salt values and their
-    benefit rows are spread over those values by a hash of the row, so each
-    pair is still produced exactly once but by ``splits`` tasks.  Other keys
-    join with salt 0.  The heavy keys are fetched in one job, at most
-    ``HEAVY_KEY_LIMIT + 1`` of them: none means a plain join; within the limit
-    they become a small broadcast table; beyond it they stay a DataFrame and
-    join with a shuffle.
+    Each key therefore has a number of splits (:func:`pair_splits`), 1 for most:
+    one side's rows are repeated for every split, the other's are dealt over them by
+    a hash of the row, so each pair is produced exactly once.
     """
     keys = join_keys(match_segment)
     right = services
     if not match_segment:
         right = right.withColumnRenamed("segment_id", "service_segment_id")
     cols = list(plans.columns) + [c for c in right.columns if c not in keys]
-    heavy = heavy_join_keys(plans, right, keys, pairs_per_task)
-    found = heavy.limit(HEAVY_KEY_LIMIT + 1).collect()
-    if not found:
-        return plans.join(right, keys, "inner").select(*cols)
-    if len(found) <= HEAVY_KEY_LIMIT:
-        heavy = F.broadcast(plans.sparkSession.createDataFrame(found, heavy.schema))
-    splits = F.coalesce(F.col("__splits"), F.lit(1))
-    left = (plans.join(heavy, keys, "left")
-            .withColumn("__salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-            .drop("__splits"))
-    spread = (right.join(heavy, keys, "left")
-              .withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]),
-                                           splits.cast("long")).cast("int"))
-              .drop("__splits"))
-    return left.join(spread, [*keys, "__salt"], "inner").select(*cols)
+    heavy = pair_splits(plans, right, keys, pairs_per_task).hint("rebalance")
+
+    def salted(df: DataFrame, repeated) -> DataFrame:
+        splits = F.coalesce("splits", F.lit(1))
+        own = F.pmod(F.xxhash64(*df.columns), splits.cast("long")).cast("int")
+        salts = F.when(repeated, F.sequence(F.lit(0), splits - 1)).otherwise(F.array(own))
+        return (df.join(heavy, keys, "left").withColumn("__salt", F.explode(salts))
+                .drop("splits", "repeat_plans"))
+
+    return (salted(plans, F.col("repeat_plans")).join(salted(right, ~F.col("repeat_plans")),
+                                                      [*keys, "__salt"], "inner").select(*cols))
 
 
 def plans_with_benefit(plans: DataFrame, matching: DataFrame,
@@ -127,10 +90,11 @@ def plans_with_benefit(plans: DataFrame, matching: DataFrame,
     """Plan rows that have at least one row in ``matching`` (a semi-join).
 
     ``matching`` is reduced to its distinct join keys first, which is a
-    map-side partial aggregation, so the semi-join never multiplies rows.
+    map-side partial aggregation, so the semi-join never multiplies rows.  The
+    rebalance lets adaptive execution split a hot key's plan rows.
     """
     keys = join_keys(match_segment)
-    return plans.join(matching.select(*keys).distinct(), keys, "left_semi")
+    return plans.join(matching.select(*keys).distinct().hint("rebalance"), keys, "left_semi")
 
 
 def max_per_join_key(services: DataFrame, value: str,
@@ -146,60 +110,32 @@ def join_max_cost(plans: DataFrame, services: DataFrame, value: str,
 
     Equal to joining every pair and taking the maximum afterwards, since the
     maximum over a plan key's pairs is the maximum over its join keys' maxima,
-    but the benefit side shrinks to one row per key before the shuffle.
+    but the benefit side shrinks to one row per key before the shuffle.  The
+    rebalance lets adaptive execution split a hot key's plan rows.
     """
     keys = join_keys(match_segment)
-    return plans.join(max_per_join_key(services, value, match_segment), keys, "inner")
+    reduced = max_per_join_key(services, value, match_segment).hint("rebalance")
+    return plans.join(reduced, keys, "inner")
 
 
 def join_keyword_mentions(texts: DataFrame, keywords: DataFrame, text_col: str = "text",
-                          word_col: str = "word",
-                          list_limit: int = KEYWORD_LIST_LIMIT) -> DataFrame:
+                          word_col: str = "word") -> DataFrame:
     """One row for each (text row, keyword) where the text contains the keyword.
 
     Matching is a case-sensitive substring test; several occurrences count
-    once and NULL text matches nothing.  The keyword table is read first, at
-    most ``list_limit + 1`` words, so its size is known before anything is
-    planned.  A list within the limit becomes a constant array in the plan and
-    each row keeps the words it contains (``filter`` then ``explode``): no
-    join, no shuffle, one pass over the texts.  A longer list is matched by an
-    equi-join of each text's substrings, one length per distinct keyword
-    length, which shuffles instead.
+    once and NULL text matches nothing.  The keywords are a list of brand names, so
+    they are read first and become a constant array in the plan.  Each row keeps the
+    words it contains (``filter`` then ``explode``): no join, no shuffle, one pass
+    over the texts.
     """
-    words = keywords.select(F.col(word_col).alias("__word")).where(
-        F.col("__word").isNotNull() & (F.col("__word") != ""))
-    listed = [r[0] for r in words.limit(list_limit + 1).collect()]
+    words = keywords.select(word_col).where(F.col(word_col) != "")
+    listed = [r[0] for r in words.collect()]
     candidates = texts.where(F.col(text_col).isNotNull())
-    if len(listed) <= list_limit:
-        if not listed:
-            return candidates.withColumn(word_col, F.lit(None).cast("string")).limit(0)
-        wanted = F.array(*[F.lit(w) for w in listed])
-        found = F.filter(wanted, lambda w: F.col(text_col).contains(w))
-        return candidates.select("*", F.explode(found).alias(word_col))
-    return _substring_join(candidates, words, text_col, word_col)
-
-
-def _substring_join(texts: DataFrame, words: DataFrame, text_col: str,
-                    word_col: str) -> DataFrame:
-    """Exact substring matching without a broadcast, for long keyword lists.
-
-    For each distinct keyword length n, every text row is expanded into its
-    distinct substrings of length n and equi-joined with the keywords of that
-    length.  Because a row's substrings are deduplicated, each (row, keyword)
-    pair comes out once, so no row identity is needed.
-    """
-    lengths = sorted(r[0] for r in words.select(F.length("__word").alias("n")).distinct().collect())
-    parts = []
-    for n in lengths:
-        subs = texts.select("*", F.explode(F.array_distinct(F.expr(
-            f"transform(sequence(1, greatest(length(`{text_col}`) - {n} + 1, 1)), "
-            f"i -> substr(`{text_col}`, i, {n}))"))).alias("__sub"))
-        parts.append(subs.join(words.where(F.length("__word") == n),
-                               F.col("__sub") == F.col("__word")).drop("__sub"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("__word", word_col)
+    if not listed:
+        return candidates.withColumn(word_col, F.lit(None).cast("string")).limit(0)
+    wanted = F.array(*[F.lit(w) for w in listed])
+    found = F.filter(wanted, lambda w: F.col(text_col).contains(w))
+    return candidates.select("*", F.explode(found).alias(word_col))
 
 
 def contains_any(column: str, words: Sequence[str]):

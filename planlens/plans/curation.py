@@ -133,8 +133,9 @@ KEY_BUCKET = "key_bucket"
 
 
 def key_bucket(key: list[str], buckets: int):
-    """Partition number of a row: a hash of its key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    """Partition name of a row: a hash of its key columns modulo ``buckets``, and ``buckets``."""
+    number = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
+    return F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))
 
 
 def write_keyed_table(df: DataFrame, path: str,
@@ -154,7 +155,7 @@ def write_keyed_table(df: DataFrame, path: str,
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame,
                  key: list[str] = ("contract_id", "plan_id", "segment_id", "county_fips"),
-                 columns: list[str] = PLAN_COUNTY_COLUMNS, buckets: int = 64) -> DataFrame:
+                 columns: list[str] = PLAN_COUNTY_COLUMNS) -> DataFrame:
     """Merges ``batch`` into the keyed table at ``path`` (see :func:`write_keyed_table`).
 
     Only the hash partitions that hold batch keys are read (partition pruning),
@@ -164,6 +165,8 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame,
     the same table.  Returns the table without its partition column.
     """
     key = list(key)
+    stored = spark.read.parquet(path).select(KEY_BUCKET).first()
+    buckets = int(stored[0].rpartition("-")[2]) if stored else 64  # as the table was written
     incoming = batch.select(*columns).withColumn(KEY_BUCKET, key_bucket(key, buckets))
     touched = [r[0] for r in incoming.select(KEY_BUCKET).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(KEY_BUCKET).isin(touched))

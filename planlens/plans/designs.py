@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.prices import with_copay, with_premium
-from ..operators.graph import connected_components
 from ..operators.joins import contains_any
 from ..schemas import CATEGORY_PREMIUM, PREMIUM_PHRASES, SEGMENT_KEY
 
@@ -53,66 +52,44 @@ def identical_designs(services: DataFrame) -> DataFrame:
     sig = ["n_elements", "h1", "h2"]
     groups = (prints.groupBy(*sig)
               .agg(F.min("seg").alias("design_id"), F.count("*").alias("group_size"))
-              .where(F.col("group_size") > 1))
+              .where(F.col("group_size") > 1).hint("rebalance"))
     return prints.join(groups, sig).select(*SEGMENT_KEY, "design_id", "group_size")
 
 
-def similar_designs(services: DataFrame, bands: int = 16, rows_per_band: int = 6) -> DataFrame:
-    """Near-duplicate families of benefit designs, each design paired with its
-    family's representative.
-
-    Identical designs are collapsed first (each distinct design is named by
-    its smallest segment, see :func:`identical_designs`).  Every design gets a
-    MinHash signature of ``bands * rows_per_band`` hashes, built with a
-    map-side minimum per hash, and one key per band.  Designs that share a band
-    key are linked, and families are the connected groups of these links
-    (:func:`planlens.operators.graph.connected_components`), so no bucket ever
-    has its members paired up: a bucket holding a third of all designs costs
-    a partial minimum per task, not a quadratic number of pairs.  With the
-    defaults two designs at Jaccard similarity 0.8 share a band key with
-    probability above 0.99.
-
-    Each member of a family with at least two designs is then compared exactly
-    with the family's representative (its smallest design) by joining the two
-    element sets, which is linear in the number of elements.  Returns design,
-    representative, family_size, shared, union_size and jaccard (of the
-    design and its representative; 1.0 for the representative itself).
+def wording_elements(services: DataFrame) -> DataFrame:
+    """Distinct (segment, element) rows where sentences that differ in numbers alone are the same."""
+    wording = F.regexp_replace(F.coalesce("benefit", F.lit("")), "[0-9]+([.,][0-9]+)*", "0")
+    return services.select(*SEGMENT_KEY, F.xxhash64("category_code", wording).alias("element")).distinct()
+
+
+def similar_designs(services: DataFrame, least: float = 0.8, bands: int = 16,
+                    rows_per_band: int = 6) -> DataFrame:
+    """Pairs of plan segments whose benefit wording is nearly the same.
+
+    Sentences count as equal if only their numbers differ.  Every segment gets a MinHash
+    signature of ``bands * rows_per_band`` hashes, built with a map-side minimum per hash, and
+    a key per band; at similarity 0.8 two segments share a key with probability above 0.99.
+    Each segment of a bucket is paired with the bucket's smallest one, so the output grows with
+    the number of segments, also where a third of them are alike.  ``similarity`` is the share
+    of equal hashes (standard error at most 0.05); pairs below ``least`` are left out.
+
+    Returns segment, similar_to (both as 'contract|plan|segment') and similarity.
     """
-    elements = design_elements(services).withColumn("seg", F.concat_ws("|", *SEGMENT_KEY))
-    prints = design_fingerprints(elements).withColumn("seg", F.concat_ws("|", *SEGMENT_KEY))
-    sig = ["n_elements", "h1", "h2"]
-    reps = prints.groupBy(*sig).agg(F.min("seg").alias("design"))
-    design_elems = (elements.join(prints.select("seg", *sig), "seg")
-                    .join(reps, sig).select("design", "element").distinct())
-    sizes = reps.select("design", F.col("n_elements").alias("size"))
-
-    n_hashes = bands * rows_per_band
-    mins = design_elems.groupBy("design").agg(*[
-        F.min(F.xxhash64(F.lit(i), "element")).alias(f"m{i}") for i in range(n_hashes)])
-    band_keys = mins.select("design", F.explode(F.array(*[
-        F.concat_ws(":", F.lit(b), F.xxhash64(*[F.col(f"m{b * rows_per_band + r}")
-                                                for r in range(rows_per_band)]).cast("string"))
-        for b in range(bands)])).alias("via"))
-    families = connected_components(reps.select(F.col("design").alias("node")),
-                                    band_keys.select(F.col("design").alias("node"), "via"))
-    family_sizes = families.groupBy("component").agg(F.count("*").alias("family_size"))
-    members = (families.join(family_sizes.where("family_size > 1"), "component")
-               .select(F.col("node").alias("design"), F.col("component").alias("representative"),
-                       "family_size"))
-
-    rep_elems = design_elems.select(F.col("design").alias("representative"), "element")
-    shared = (members.join(design_elems, "design")
-              .join(rep_elems, ["representative", "element"])
-              .groupBy("design").agg(F.count("*").alias("shared")))
-    return (members.join(shared, "design", "left")
-            .join(sizes, "design")
-            .join(sizes.select(F.col("design").alias("representative"),
-                               F.col("size").alias("rep_size")), "representative")
-            .select("design", "representative", "family_size",
-                    F.coalesce("shared", F.lit(0)).alias("shared"),
-                    (F.col("size") + F.col("rep_size") - F.coalesce("shared", F.lit(0)))
-                    .alias("union_size"))
-            .withColumn("jaccard", F.col("shared") / F.col("union_size")))
+    elements = wording_elements(services).withColumn("segment", F.concat_ws("|", *SEGMENT_KEY))
+    mins = elements.groupBy("segment").agg(*[
+        F.min(F.xxhash64(F.lit(i), "element")).alias(f"m{i}") for i in range(bands * rows_per_band)])
+    signed = mins.select("segment", F.array(*mins.columns[1:]).alias("hashes"))
+    keys = signed.select("segment", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("hashes", b * rows_per_band + 1, rows_per_band))
+        for b in range(bands)])).alias("bucket"))
+    smallest = keys.groupBy("bucket").agg(F.min("segment").alias("similar_to")).hint("rebalance")
+    pairs = (keys.join(smallest, "bucket").where(F.col("segment") != F.col("similar_to"))
+             .select("segment", "similar_to").distinct())
+    other = signed.select(F.col("segment").alias("similar_to"), F.col("hashes").alias("other"))
+    equal = F.size(F.filter(F.zip_with("hashes", "other", lambda a, b: a == b), lambda same: same))
+    return (pairs.join(signed, "segment").join(other, "similar_to")
+            .select("segment", "similar_to", (equal / (bands * rows_per_band)).alias("similarity"))
+            .where(F.col("similarity") >= least))
 
 
 COST_CATEGORIES = ["5", "7", "10", "16"]
@@ -129,14 +106,14 @@ def cost_profiles(services: DataFrame, categories=COST_CATEGORIES) -> DataFrame:
     for c in categories:
         aggs.append(F.max(F.when(F.col("category_code") == c, F.col("copay")))
                     .alias(f"copay_{c}"))
-        aggs.append(F.max((F.col("category_code") == c).cast("int")).alias(f"has_{c}"))
+        aggs.append(F.max(F.coalesce((F.col("category_code") == c).cast("int"), F.lit(0))).alias(f"has_{c}"))
     priced = with_copay(with_premium(services.select(*SEGMENT_KEY, "category_code", "benefit")))
     return priced.groupBy(*SEGMENT_KEY).agg(*aggs)
 
 
-def plan_cost_clusters(services: DataFrame, k: int = 6, seed: int = 7,
+def plan_cost_clusters(services: DataFrame, plans: DataFrame, k: int = 6, seed: int = 7,
                        categories=COST_CATEGORIES) -> DataFrame:
-    """Clusters plan segments by cost profile with k-means (Spark ML).
+    """Clusters the plan segments on offer by cost profile with k-means (Spark ML).
 
     Features are log(1 + amount) of the premium and of each category's
     largest copay, plus coverage flags, standardised.  Returns the segment
@@ -146,7 +123,8 @@ def plan_cost_clusters(services: DataFrame, k: int = 6, seed: int = 7,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profiles = cost_profiles(services, categories)
+    offered = plans.select(*SEGMENT_KEY).distinct().hint("rebalance")
+    profiles = cost_profiles(services.join(offered, SEGMENT_KEY, "left_semi"), categories)
     amount_cols = ["premium"] + [f"copay_{c}" for c in categories]
     flag_cols = [f"has_{c}" for c in categories]
     features = profiles.select(

@@ -117,18 +117,18 @@ def county_name_lookup(county_names: DataFrame) -> DataFrame:
 def counties_without_plans(county_names: DataFrame, plans: DataFrame) -> DataFrame:
     """Counties of the geography feed where no curated plan is offered."""
     counties = county_names.groupBy("county_fips").agg(F.min("county_name").alias("county_name"))
-    return counties.join(plans.select("county_fips"), "county_fips", "left_anti")
+    return counties.join(plans.select("county_fips").distinct(), "county_fips", "left_anti")
 
 
 def orphan_benefit_rows(services: DataFrame, plans: DataFrame) -> DataFrame:
     """Benefit rows whose contract and plan match no plan row (NULL never matches)."""
-    return services.join(plans.select("contract_id", "plan_id"), ["contract_id", "plan_id"],
-                         "left_anti")
+    offered = plans.select("contract_id", "plan_id").distinct().hint("rebalance")
+    return services.join(offered, ["contract_id", "plan_id"], "left_anti")
 
 
 def plans_missing_category(plans: DataFrame, services: DataFrame, category: str = "5") -> DataFrame:
     """Plan segments with no benefit sentence of ``category``, with their county count."""
-    covered = services.where(F.col("category_code") == category).select(*SEGMENT_KEY)
+    covered = services.where(F.col("category_code") == category).select(*SEGMENT_KEY).distinct()
     segments = plans.groupBy(*SEGMENT_KEY).agg(F.countDistinct("county_fips").alias("counties"))
     return segments.join(covered, SEGMENT_KEY, "left_anti")
 

@@ -182,7 +182,7 @@ def top_hashtags(tweets: DataFrame, k: int | None = 20) -> DataFrame:
     return top_k(counts, ["posts", "tag"], k, descending=["posts"])
 
 
-def top_words(tweets: DataFrame, k: int | None = 50, min_length: int = 3) -> DataFrame:
+def top_words(tweets: DataFrame, k: int | None = 50) -> DataFrame:
     """The most frequent words over all post texts, with their counts.
 
     Words are counted exactly with a map-side combined aggregation, so the
@@ -190,8 +190,7 @@ def top_words(tweets: DataFrame, k: int | None = 50, min_length: int = 3) -> Dat
     partial count per distinct word and task, not the words themselves, and
     the top-k merge keeps only k rows per task.
     """
-    words = (tweets.select(F.explode(words_of("text")).alias("word"))
-             .where(F.length("word") >= min_length))
+    words = tweets.select(F.explode(words_of("text")).alias("word")).where(F.col("word") != "")
     counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
     ranked = top_k(counts, ["occurrences", "word"], k, descending=["occurrences"])
     return ranked.select("word", "occurrences", F.lit(0).cast("long").alias("max_error"))

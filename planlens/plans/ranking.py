@@ -21,7 +21,6 @@ from ..operators.joins import (
     join_keys,
     join_max_cost,
     plans_with_benefit,
-    restrict_to_keys,
 )
 from ..operators.ranking import top_k, top_k_per_group
 from ..schemas import (
@@ -82,18 +81,10 @@ def plan_key_premiums(plans: DataFrame, services: DataFrame,
     return max_cost_per_plan(joined, "prem")
 
 
-def county_slice(plans: DataFrame, services: DataFrame, county: str,
-                 match_segment: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The plans of one county and only the benefit rows that can pair with them."""
-    local = filter_county(plans, county)
-    return local, restrict_to_keys(services, local, join_keys(match_segment))
-
-
 def lowest_premium_plans(plans: DataFrame, services: DataFrame, county: str = DEFAULT_COUNTY,
                          k: int | None = 5, match_segment: bool = False) -> DataFrame:
     """The k plan keys of a county whose largest monthly premium is lowest."""
-    ranked = plan_key_premiums(*county_slice(plans, services, county, match_segment),
-                               match_segment)
+    ranked = plan_key_premiums(filter_county(plans, county), services, match_segment)
     return top_k(ranked, ["prem", *PLAN_KEY], k).select(*PLAN_KEY, "prem")
 
 
@@ -113,8 +104,7 @@ def doctor_copay_plans(plans: DataFrame, services: DataFrame, county: str = DEFA
     Ascending by default (the lowest of the largest copays); ``descending``
     gives the plans with the highest copay.  NULL copays come last either way.
     """
-    ranked = doctor_copay_keys(*county_slice(plans, services, county, match_segment),
-                               match_segment)
+    ranked = doctor_copay_keys(filter_county(plans, county), services, match_segment)
     desc = ["copay"] if descending else []
     return top_k(ranked, ["copay", *PLAN_KEY], k, descending=desc).select(*PLAN_KEY, "copay")
 
@@ -152,9 +142,8 @@ def free_ambulance_plans(plans: DataFrame, services: DataFrame, k: int | None =
 def diabetes_plans(plans: DataFrame, services: DataFrame,
                    county: str = DEFAULT_DIABETES_COUNTY, k: int | None = 5) -> DataFrame:
     """Plan keys of a county with a diabetes benefit: category 8 or the word."""
-    local, services = county_slice(plans, services, county)
     rows = filter_benefits(services, [CATEGORY_DIABETES], ["diabetes"])
-    return distinct_keys(local, rows, k=k)
+    return distinct_keys(filter_county(plans, county), rows, k=k)
 
 
 def diabetes_or_mental_plans(plans: DataFrame, services: DataFrame,
@@ -165,10 +154,9 @@ def diabetes_or_mental_plans(plans: DataFrame, services: DataFrame,
     Category 8 or 16, or the words 'diabetes' or 'mental' (case-sensitive, so
     'supplemental' counts and 'Diabetes' alone does not).
     """
-    local, services = county_slice(plans, services, county)
     rows = filter_benefits(services, [CATEGORY_DIABETES, CATEGORY_MENTAL],
                            ["diabetes", "mental"])
-    return distinct_keys(local, rows, k=k)
+    return distinct_keys(filter_county(plans, county), rows, k=k)
 
 
 def distinct_plan_keys(plans: DataFrame, services: DataFrame) -> DataFrame:
@@ -234,8 +222,7 @@ def zip_plan_lookup(county_names_by_zip: DataFrame, plans: DataFrame, services:
     """
     counties = (county_names_by_zip.where(F.col("zip_code") == F.lit(zip_code))
                 .select(F.col("fips_code").alias("county_fips")).distinct())
-    local = restrict_to_keys(plans, counties, ["county_fips"])
-    services = restrict_to_keys(services, local, join_keys(False))
+    local = plans.join(counties, "county_fips", "left_semi")
     prem = premium_sentences(services).groupBy(*join_keys(False)).agg(F.max("prem").alias("prem"))
     return (local.join(prem, join_keys(False), "left")
             .groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem")))
@@ -261,9 +248,9 @@ def plan_search_by_cost_coverage(plans: DataFrame, services: DataFrame,
     flags = [f"has_{i}" for i in range(len(required))]
     for code, flag in zip(required, flags):
         aggs.append(F.max(F.coalesce(F.col("category_code") == code, F.lit(False))).alias(flag))
-    local, services = county_slice(plans, services, county)
+    services = services.where(F.col("category_code").isin(CATEGORY_PREMIUM, CATEGORY_DOCTOR, *required))
     per_key = with_copay(with_premium(services)).groupBy(*join_keys(False)).agg(*aggs)
-    joined = local.join(per_key, join_keys(False), "inner")
+    joined = filter_county(plans, county).join(per_key, join_keys(False), "inner")
     grouped = joined.groupBy(*PLAN_KEY).agg(
         F.max("prem").alias("prem"), F.max("doctor_copay").alias("doctor_copay"),
         *[F.max(f).alias(f) for f in flags])
@@ -306,7 +293,7 @@ def plan_value_ranking(plans: DataFrame, services: DataFrame, ratings: DataFrame
     score, ties by name.  Only one county's plan keys meet in the window, so
     the ranking never gathers more than one county in a task.
     """
-    local, services = county_slice(plans, services, county)
+    services = services.where(F.col("category_code").isin(CATEGORY_PREMIUM, CATEGORY_DOCTOR))
     is_prem = (F.col("category_code") == CATEGORY_PREMIUM) & contains_any("benefit", PREMIUM_PHRASES)
     per_key = with_copay(with_premium(services)).groupBy(*join_keys(False)).agg(
         F.max(F.when(is_prem, F.col("prem"))).alias("prem"),
@@ -314,7 +301,7 @@ def plan_value_ranking(plans: DataFrame, services: DataFrame, ratings: DataFrame
         .alias("doctor_copay"))
     stars = (ratings.select("contract_id", decimal_value("star_rating_current").alias("stars"))
              .groupBy("contract_id").agg(F.max("stars").alias("stars")))
-    keyed = (local.join(per_key, join_keys(False), "left").join(stars, "contract_id", "left")
+    keyed = (filter_county(plans, county).join(per_key, join_keys(False), "left").join(stars, "contract_id", "left")
              .groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem"),
                                      F.max("doctor_copay").alias("doctor_copay"),
                                      F.max("stars").alias("stars")))
@@ -349,7 +336,7 @@ def county_benefit_coverage(plans: DataFrame, services: DataFrame,
     """
     flags = services.groupBy(*join_keys(False)).agg(*[
         F.max(F.coalesce(F.col("category_code") == code, F.lit(False))).alias(name)
-        for name, code in categories.items()])
+        for name, code in categories.items()]).hint("rebalance")
     keyed = (plans.join(flags, join_keys(False), "left")
              .groupBy(*PLAN_KEY).agg(*[
                  F.max(F.coalesce(F.col(name), F.lit(False))).alias(name) for name in categories]))
@@ -366,15 +353,16 @@ def premium_outliers_by_county(plans: DataFrame, services: DataFrame,
     distance from the county median in units of the median absolute
     deviation (MAD), scaled by 1.4826 so it matches a standard deviation for
     normal data.  Keys with a score above ``threshold`` (3.5 by default) are
-    returned; a county whose MAD is 0 flags nothing.  Both medians are exact
-    window aggregates over the county's plan keys (few per county), so the
-    per-key premiums are shuffled once, by county.
+    returned; a county whose MAD is 0 flags nothing.  Both medians are exact and
+    computed by grouping, which keeps one count for each distinct premium, and
+    are joined back, so no task holds all plan keys of a county.
     """
     prem = plan_key_premiums(plans, services).where(F.col("prem").isNotNull())
-    county = Window.partitionBy("county_fips")
-    centred = prem.withColumn("county_median", F.median("prem").over(county))
-    spread = (centred.withColumn("dev", F.abs(F.col("prem") - F.col("county_median")))
-              .withColumn("mad", F.median("dev").over(county)))
+    medians = prem.groupBy("county_fips").agg(F.median("prem").alias("county_median"))
+    centred = (prem.join(medians.hint("rebalance"), "county_fips")
+               .withColumn("dev", F.abs(F.col("prem") - F.col("county_median"))))
+    mads = centred.groupBy("county_fips").agg(F.median("dev").alias("mad"))
+    spread = centred.join(mads.hint("rebalance"), "county_fips")
     scored = (spread.where(F.col("mad") > 0)
               .withColumn("robust_z", (F.col("prem") - F.col("county_median"))
                           / (F.lit(1.4826) * F.col("mad"))))

@@ -2,12 +2,13 @@
 
 Jobs never pick a machine-local folder on their own: intermediate tables,
 stream checkpoints and lineage cuts go under the shared folder the cluster
-names in ``spark.checkpoint.dir``.  Only when that setting is absent (a laptop
-or a test run) does :func:`work_root` create a private folder and register it.
+names in ``spark.checkpoint.dir``.  Only in a session without executors of its own (a
+laptop or a test run) does :func:`work_root` create a private folder where none is set.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,14 +44,17 @@ def build_session(app_name: str = "planlens", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a fresh
-    private folder is created and also registered as the checkpoint folder, so
-    ``DataFrame.checkpoint()`` works; this only happens outside a cluster.
+    Reads ``spark.checkpoint.dir`` from the session, or takes the checkpoint folder that
+    the context already has.  If there is neither, a local session gets a fresh private
+    folder, and any other stops: its executors could not see such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="planlens-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

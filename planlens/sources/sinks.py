@@ -87,10 +87,10 @@ def write_bucketed(df: DataFrame, table: str, location: str, by: str = "county_f
 
 
 def create_table_if_absent(spark: SparkSession, table: str, columns: list[tuple[str, str]],
-                           location: str, fmt: str = "parquet") -> None:
-    """Declares a table over ``location`` unless it already exists."""
+                           fmt: str = "parquet") -> None:
+    """Declares a managed table unless it already exists."""
     cols = ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt}")
 
 
 def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:

@@ -19,20 +19,24 @@ from ..operators.joins import join_keyword_mentions
 from ..schemas import TWEET_SCHEMA
 
 
-def post_stream(spark: SparkSession, folder: str, file_glob: str = "*",
+def post_stream(spark: SparkSession, path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts read as a stream from the files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(TWEET_SCHEMA).option("pathGlobFilter", file_glob)
+    """Posts read as a stream from ``path``, a folder or a pattern that matches files or folders.
+
+    Spark streams from folders alone; as a pattern (``posts.parque[t]``) the path of a table
+    works whether it is one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(TWEET_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def hourly_mention_counts(posts: DataFrame, keywords: DataFrame,
                           lateness: str = "72 hours") -> DataFrame:
     """Streaming counts of text rows per UTC hour and keyword.
 
-    The keyword table is static and read once with a size limit, so each
+    The keyword table is static and read once, so each
     micro-batch matches words inside the rows without a join; the
     watermark lets rows arrive up to ``lateness`` behind the newest event time
     and still count in their own hour, and lets Spark drop the state of hours

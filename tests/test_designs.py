@@ -1,7 +1,6 @@
 """Benefit designs: identical sets, similar sets and cost clusters."""
 
-import itertools
-
+import numpy as np
 from compare import data_dir
 
 from planlens import jobs
@@ -32,42 +31,34 @@ def test_identical_designs(spark):
     assert got == [("H1", "001", "0", "H1|001|0", 2), ("H1", "001", "1", "H1|001|0", 2)]
 
 
-def test_similar_designs_against_brute_force(spark):
-    services, segments = made_up_services(spark)
-    sets = {"|".join(k): set(v) for k, v in segments.items()}
-    distinct = {}
-    for key in sorted(sets):
-        distinct.setdefault(frozenset(sets[key]), key)
-    reps = sorted(distinct.values())
-
-    def jaccard(a, b):
-        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-
-    got = {r["design"]: r for r in designs.similar_designs(services).collect()}
-    # Designs at similarity 0.8 or more end up in one family.
-    for a, b in itertools.combinations(reps, 2):
-        if jaccard(a, b) >= 0.8:
-            assert got[a]["representative"] == got[b]["representative"]
-    # Each reported similarity is exact, and the representative is the smallest member.
-    families = {}
-    for d, r in got.items():
-        families.setdefault(r["representative"], []).append(d)
-        assert abs(r["jaccard"] - jaccard(d, r["representative"])) < 1e-12
-    for rep, members in families.items():
-        assert rep == min(members) and len(members) == got[rep]["family_size"]
-    assert got["H1|001|0"]["representative"] == "H1|001|0"
-    assert "H1|001|1" not in got            # identical designs are collapsed first
-
-
-def test_similar_designs_on_tables(spark):
-    rows = jobs.similar_benefit_designs(spark, data_dir("sf0.01")).collect()
-    assert all(0.0 <= r["jaccard"] <= 1.0 and r["representative"] <= r["design"] for r in rows)
+def test_similar_designs_come_back_as_pairs(spark):
+    # Made-up sentences: H2 repeats H1 with other amounts, H3 changes one sentence in twelve, H4 is unlike.
+    words = [f"Visit type {chr(97 + i)} costs <b>$%d</b> each" for i in range(12)]
+    texts = {"H1": [w % 10 for w in words], "H2": [w % 25 for w in words],
+             "H3": [w % 10 for w in words[:-1]] + ["Another benefit"], "H4": [f"Other {w}" % 10 for w in words]}
+    rows = [(c, "001", "0", "10", t) for c, own in texts.items() for t in own]
+    services = spark.createDataFrame(rows, "contract_id string, plan_id string, segment_id string, "
+                                           "category_code string, benefit string")
+    pairs = {(r["segment"][:2], r["similar_to"][:2]): r["similarity"]
+             for r in designs.similar_designs(services, least=0.7).collect()}
+    assert pairs[("H2", "H1")] == 1.0
+    assert ("H3", "H1") in pairs
+    assert not any("H4" in pair for pair in pairs)
 
 
-def test_cost_clusters_cover_every_segment(spark):
+def test_cost_clusters_are_tighter_than_chance(spark):
     root = data_dir("sf0.01")
-    services = jobs.curated_services(spark, root)
-    segments = services.select("contract_id", "plan_id", "segment_id").distinct().count()
-    clusters = designs.plan_cost_clusters(services, k=4)
-    assert clusters.count() == segments
-    assert {r[0] for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
+    services, plans = jobs.curated_services(spark, root), jobs.curated_plans(spark, root)
+    # A made-up segment whose only sentence has no category code.
+    odd = spark.createDataFrame([("H0", "001", "0", None, "text")], "contract_id string, plan_id string, "
+                                "segment_id string, category_code string, benefit string")
+    offered = plans.select("contract_id", "plan_id", "segment_id").union(odd.select("contract_id", "plan_id", "segment_id"))
+    clusters = designs.plan_cost_clusters(services.unionByName(odd, allowMissingColumns=True), offered, k=4).toPandas()
+    assert (clusters.contract_id == "H0").sum() == 1
+    costs = np.log1p(clusters[[c for c in clusters if c == "premium" or c.startswith("copay_")]].astype(float).fillna(0))
+
+    def spread(labels):  # squared distance from the middle of each cluster
+        return float(((costs - costs.groupby(labels).transform("mean")) ** 2).to_numpy().sum())
+
+    shuffled = clusters.cluster.sample(frac=1, random_state=1).to_numpy()
+    assert spread(clusters.cluster.to_numpy()) < 0.8 * spread(shuffled)

@@ -104,21 +104,6 @@ def test_top_providers(spark):
         ("Aetna", 2.0), ("HUMANA", 1.0), ("WellCare", 1.0), ("lliniCare", 1.0)]
 
 
-def test_long_keyword_lists_take_the_shuffled_join(spark):
-    from planlens.operators.joins import join_keyword_mentions
-
-    # Made-up texts, including a repeated keyword, overlapping keywords and a short text.
-    texts = spark.createDataFrame(
-        [(1, "Aetna and Aetna again"), (2, "CareMore or Care1st"), (3, "x"), (4, None),
-         (5, "lliniCare IlliniCare")], "id int, text string")
-    words = keyword_table(spark, ["Aetna", "Care", "CareMore", "Care1st", "lliniCare", "zz"])
-    small = {(r["id"], r["word"]) for r in join_keyword_mentions(texts, words).collect()}
-    large = join_keyword_mentions(texts, words, list_limit=0).collect()
-    assert len(large) == len(small)
-    assert {(r["id"], r["word"]) for r in large} == small
-    assert (2, "Care") in small and (5, "Care") in small
-
-
 @pytest.mark.parametrize("parts", [1, 3, 7])
 def test_results_do_not_depend_on_partitioning(plans, services, parts):
     p, s = plans.repartition(parts), services.repartition(parts + 1)

@@ -85,8 +85,7 @@ def test_register_twice(spark, scratch):
 def test_insert_into_appends_and_casts(spark, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS io_test")
     table = "io_test.presence_" + os.path.basename(scratch).replace("-", "_")
-    sinks.create_table_if_absent(spark, table, [("provider", "STRING"), ("presence", "DOUBLE")],
-                                 os.path.join(scratch, "t"))
+    sinks.create_table_if_absent(spark, table, [("provider", "STRING"), ("presence", "DOUBLE")])
     rows = spark.createDataFrame([("Aetna", 2), ("HUMANA", 1)], "word string, n bigint")
     sinks.insert_into(rows, table)
     assert spark.table(table).count() == 2

@@ -4,6 +4,7 @@ import pytest
 from compare import data_dir
 
 from planlens import jobs
+from planlens.plans.ranking import plan_key_premiums
 
 JOBS = ["lowest_premium_plans", "doctor_copay_plans", "free_ambulance_plans", "diabetes_plans",
         "diabetes_or_mental_plans", "max_premium_per_plan", "insurer_mention_counts",
@@ -48,7 +49,22 @@ def test_benefit_side_is_reduced_before_the_join(spark):
     assert "Aggregate [contract_id" in plan[join_at:]
 
 
-def test_county_reports_filter_benefits_by_the_county_keys(spark):
-    plan = executed_plan(jobs.lowest_premium_plans(spark, data_dir("sf0.01")))
-    semi = [line for line in plan.split("\n") if "LeftSemi" in line]
-    assert semi and all("Broadcast" in line for line in semi)
+def test_hot_keys_can_be_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        root = data_dir("sf0.1")
+        # Spark splits a partition between the tasks that wrote it, so there must be several.
+        df = plan_key_premiums(jobs.curated_plans(spark, root).repartition(16), jobs.curated_services(spark, root))
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -14,7 +14,7 @@ WORD = regex.compile(r"[\p{L}\p{N}][\p{L}\p{N}']*")
 def test_top_words_match_a_plain_count(spark):
     root = data_dir("sf0.001")
     texts = [r[0] for r in feeds.read_tweets(spark, root).select("text").collect()]
-    counts = Counter(w for t in texts if t for w in WORD.findall(t.lower()) if len(w) >= 3)
+    counts = Counter(w for t in texts if t for w in WORD.findall(t.lower()))
     got = jobs.approx_top_mentioned_words(spark, root).collect()
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:len(got)]
     assert [(r["word"], r["occurrences"]) for r in got] == want
