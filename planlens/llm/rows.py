@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,23 +80,26 @@ def counter_row(total: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([packed(total.astype(np.int32), np.array([0, len(total)]))], names=["counts"])
 
 
-def summed(tallies: DataFrame) -> np.ndarray:
+def summed(tallies: DataFrame, finish: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """Adds up equally long arrays of counts, one from each task, and brings the sum to the driver.
 
-    Tasks read the arrays one after another, so memory and result have the size of one array.
+    Tasks read the arrays one after another, so memory and result have the size of one array.  ``finish`` turns
+    the sum, while still in its task, into a smaller array.
     """
-    def add(kind, into):
+    def add(kind, last):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
                 for row in batch.column("counts"):
                     counts = np.frombuffer(row.as_buffer(), kind)
-                    total = counts.astype(into) if total is None else total + counts
+                    total = counts.astype(np.int64) if total is None else total + counts
             if total is not None:
+                total = finish(total) if last and finish else total
                 yield pa.RecordBatch.from_arrays([packed(total, np.array([0, len(total)]))], names=["counts"])
 
         return run
 
-    partial = tallies.repartition(_PARTIAL_SUMS).mapInArrow(add(np.int32, np.int64), "counts binary")
-    rows = partial.repartition(1).mapInArrow(add(np.int64, np.int64), "counts binary").collect()
-    return np.frombuffer(rows[0][0], np.int64) if rows else np.zeros(0, np.int64)
+    partial = tallies.repartition(_PARTIAL_SUMS).mapInArrow(add(np.int32, False), "counts binary")
+    rows = partial.repartition(1).mapInArrow(add(np.int64, True), "counts binary").collect()
+    kind = finish(np.zeros(1, np.int64)).dtype if finish else np.int64
+    return np.frombuffer(rows[0][0], kind) if rows else np.zeros(0, kind)

@@ -39,6 +39,8 @@ COUNTER_BITS = 21
 PAIRED_UP_TO = 1024
 #: Bytes of shingles compared in one task at most; the sets of a larger pivot meet in several tasks, part by part.
 COMPARED_BYTES = 32 << 20
+#: Links that a task shortens at a time, before components are joined across tasks.
+LINKS_PER_TASK = 1_000_000
 _LEVELS = 256
 _FREQUENT = 4 * _LEVELS
 
@@ -76,8 +78,10 @@ def _tally(shingle: int):
 
 def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
     """How often the shingles of each table entry occur in the collection, in 256ths of the mean entry."""
-    total = summed(docs.select("text").mapInArrow(_tally(shingle), "counts binary"))
-    return np.minimum(total * _LEVELS // max(int(total.sum()) // (1 << COUNTER_BITS), 1), 65535).astype(np.uint16)
+    def levels(total: np.ndarray) -> np.ndarray:
+        return np.minimum(total * _LEVELS // max(int(total.sum()) // len(total), 1), 65535).astype(np.uint16)
+
+    return summed(docs.select("text").mapInArrow(_tally(shingle), "counts binary"), levels)
 
 
 def _index_keys(shingle: int, percent: int, levels):
@@ -236,6 +240,20 @@ def _links(percent: int):
     return run
 
 
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the links of a task by direct ones from each node to the smallest that it reaches through them."""
+    table = pa.Table.from_batches(list(batches), pa.schema([("node", pa.int64()), ("via", pa.int64())]))
+    nodes, ends = np.unique(np.concatenate([table["node"].to_numpy(), table["via"].to_numpy()]), return_inverse=True)
+    a, b = ends[:table.num_rows], ends[table.num_rows:]
+    label = np.arange(len(nodes))
+    while len(a) and (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        for side in (label[a], label[b], a, b):
+            np.minimum.at(label, side, low)
+        label = label[label]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label] if len(nodes) else nodes)], names=["node", "via"])
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_column: str = "doc_id") -> DataFrame:
     """Groups documents that are linked, directly or through others, by near-equal shingle sets.
 
@@ -274,8 +292,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     links = stored(keyed.select(ROW, "text").join(places, ROW)
                    .mapInArrow(_pivot_sets(shingle), "part long, family long, node long, tokens binary")
                    .groupBy("part").applyInArrow(_links(percent), "node long, via long"), "set-links")
-    ends = links.union(links.select("via", "via")).toDF("node", "via")
-    component = connected_components(ends.select("node"), ends)
+    short = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_shorten, "node long, via long").distinct()
+    component = connected_components(short.select("node"), short)
     ids = keyed.select(ROW, id_column)
     rows = ids.join(sets.select(ROW, "n_shingles", "node").distinct(), ROW)
     grouped = rows.join(stored(component, "set-components"), "node", "left").withColumn(
