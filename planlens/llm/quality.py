@@ -17,16 +17,19 @@ _SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 
-def _repeated_words(words: Column, triples: Column) -> tuple[Column, Column]:
-    """First: places of three-word windows that occur again, from sorted (hash, place) pairs.  Second: words they cover."""
+def _repeated_places(triples: Column) -> Column:
+    """Places of the three-word windows that occur more than once, from sorted (hash, place) pairs."""
     again = F.filter(triples, lambda x, i: (x["hash"] == F.get(triples, i - 1)["hash"]) | (x["hash"] == F.get(triples, i + 1)["hash"]))
-    places = F.sort_array(F.transform(again, lambda x: x["place"]))
+    return F.sort_array(F.transform(again, lambda x: x["place"]))
+
+
+def _covered_words(places: Column) -> Column:
+    """The number of words in the three-word windows at the given places."""
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach"))
-    covered = F.aggregate(
-        F.col("places"), zero,
+    return F.aggregate(
+        places, zero,
         lambda sofar, at: F.struct((sofar["n"] + at + 3 - F.greatest(sofar["reach"], at)).alias("n"), (at + 3).alias("reach")),
         lambda sofar: sofar["n"])
-    return places, covered
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -50,9 +53,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
         *kept, "word_chars", "n_symbols", F.size("_words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.sort_array(F.slice(triples, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))).alias("_triples"))
-    places, covered = _repeated_words(F.col("_words"), F.col("_triples"))
-    return (measured.select(*kept, *counts, places.alias("places"))
-            .select(*kept, *counts, covered.cast("long").alias("n_repeat_words")))
+    return (measured.select(*kept, *counts, _repeated_places(F.col("_triples")).alias("_places"))
+            .select(*kept, *counts, _covered_words(F.col("_places")).cast("long").alias("n_repeat_words")))
 
 
 def host_rates(judged: DataFrame, host_column: str = "source") -> DataFrame:
