@@ -25,29 +25,39 @@ from planlens.session import build_session
 LEAST_SCORE = 0.5
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """Id and text beside one column that holds all others, so their names can't clash with an operator's."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def _unbundled(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c if c in ("doc_id", "text") else f"others.`{c}`").alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents without a letter and those in no language that the labelled ones have."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    found = identify_language(_bundled(docs), train_language_model(docs))
+    return _unbundled(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)), docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return drop_near_copies(docs).select(*docs.columns)
+    return _unbundled(drop_near_copies(_bundled(docs)), docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Removes long passages that occur more than once; documents that lose nothing stay as they are."""
-    cut = remove_repeated_passages(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast("long")).select(*docs.columns)
+    cut = remove_repeated_passages(_bundled(docs))
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+    return _unbundled(cut.withColumn("others", F.col("others").withField("n_chars", length.cast("long"))), docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that consist of benchmark passages to a twentieth or more."""
     overlap = benchmark_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
     spoilt = stored(overlap.where("contaminated").select(ROW).distinct(), "contaminated")
-    return with_row_key(docs, "doc_id", "text").join(spoilt, ROW, "left_anti").select(*docs.columns)
+    return _unbundled(with_row_key(_bundled(docs), "doc_id", "text").join(spoilt, ROW, "left_anti"), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
