@@ -147,7 +147,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             names=["part", "file", "documents", "tokens"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id")
+    # The hash spreads rows that share an id, or have none, over several files.
+    ordered = texts.repartitionByRange(parts, "id", F.xxhash64("text")).sortWithinPartitions("id")
     files = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(run, _MANIFEST)
     files.where("documents > 0").write.parquet(f"{path}/files")
 
