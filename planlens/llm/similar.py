@@ -11,9 +11,10 @@ exact.  It finds candidates by token-combination prefixes:
 3. Sets under one key split where sizes differ too much to link.  What remains is
    tied to the smallest set of the bucket, its pivot.  Sets that share a key
    share a pivot, so comparing the sets of each pivot misses no link.
-4. Sets of a pivot are compared through posting lists.  A set that already belongs
-   to a component is not compared with that component again, so a family of
-   near copies yields one link for each member, not one for each pair.
+4. Sets of a pivot are compared if they share one of the rarest shingles that the
+   pivot's sets have in common.  A set that already belongs to a component is not
+   compared with that component again, so a family of near copies yields one link
+   for each member, not one for each pair.
 
 Equal sets are one node throughout, whatever number of documents has them.  Sets
 and shingles are told apart by 64-bit hashes.
@@ -183,6 +184,12 @@ def _pivot_sets(shingle: int):
     return run
 
 
+def _positions(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one range after another."""
+    length = end - begin
+    return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
 def _links(percent: int):
     """Links that hold together each group of similar sets of a family."""
 
@@ -206,6 +213,7 @@ def _links(percent: int):
             order = np.argsort(tokens[kept], kind="stable")
             return owner[kept][order], np.concatenate([[0], np.cumsum(np.bincount(tokens[kept], minlength=len(times)))])
 
+        mine = np.zeros(len(times), bool)
         unseen = np.ones(len(sizes), bool)
         lists, edge = postings(unseen)
         left = listed = len(sizes)
@@ -222,13 +230,20 @@ def _links(percent: int):
                     lists, edge = postings(unseen)
                     listed = left
                 own = tokens[starts[x]:starts[x + 1]]
-                length = edge[own + 1] - edge[own]
-                if not length.any():
+                # A linked set lacks at most this many of them, so it has one of the rarest.
+                spare = len(own) + -percent * sizes[x] // 100
+                if spare < 0:
+                    continue
+                rarest = own[np.argsort(edge[own + 1] - edge[own], kind="stable")[:spare + 1]]
+                others = lists[_positions(edge[rarest], edge[rarest + 1])]
+                others = np.unique(others[unseen[others]])
+                if not len(others):
                     continue
-                where = np.repeat(edge[own] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                others, common = np.unique(lists[where], return_counts=True)
-                union = sizes[x] + sizes[others] - common
-                near = others[unseen[others] & (100 * common >= percent * union)]
+                mine[own] = True
+                begin, end = starts[others], starts[others + 1]
+                common = np.add.reduceat(mine[tokens[_positions(begin, end)]], np.cumsum(end - begin) - end + begin, dtype=np.int64)
+                mine[own] = False
+                near = others[100 * common >= percent * (sizes[x] + sizes[others] - common)]
                 if len(near):
                     unseen[near] = False
                     left -= len(near)

@@ -88,6 +88,33 @@ def test_similar_documents(spark, percent, shingle):
     assert kept.count() == len(set(group))
 
 
+@pytest.mark.parametrize("percent", [51, 80, 90, 100])
+def test_links_within_families_hold_all_similar_sets_together(percent):
+    import pyarrow as pa
+
+    for seed in range(30):
+        pick = np.random.default_rng(seed)
+        bases, sets = [pick.integers(0, 2**63, pick.integers(1, 40)) for _ in range(3)], []
+        for k in range(30):
+            own = bases[k % 3].copy()
+            changed = pick.random(len(own)) < pick.choice([0, 0.03, 0.1, 0.3])
+            own[changed] = pick.integers(0, 2**63, changed.sum())
+            sets.append(np.unique(own).astype(np.uint64))
+        family = pick.integers(0, 2, 30)
+        table = pa.table({"family": family, "node": np.arange(30), "tokens": [s.tobytes() for s in sets]})
+        links = similar._links(percent)(table)
+        similar_pairs = [(a, b) for a, b in itertools.combinations(range(30), 2) if family[a] == family[b]
+                         and 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+        groups = []
+        for pairs in (zip(links["node"].to_pylist(), links["via"].to_pylist(), strict=True), similar_pairs):
+            group = list(range(30))
+            for a, b in pairs:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+            groups.append(group)
+        assert groups[0] == groups[1]
+
+
 def test_frequent_shingles_are_found_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar, "_FREQUENT", -1)  # every shingle counts as frequent
     _, docs = documents(spark)
