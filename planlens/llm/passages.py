@@ -7,7 +7,9 @@ a depth of ``width`` words.  The tree is built in parts:
 1. Every window has an anchor, the lowest-ranked short word run inside it.  Equal
    windows have equal anchors, so neighbouring suffixes travel in bundles, one for
    each anchor, and only suffixes below the same anchor prefix can share a node.
-2. Bundles are dealt by their anchor prefix into groups of bounded size.
+2. Bundles are dealt by their anchor prefix into groups of bounded size.  The suffixes
+   below each prefix are counted first.  Where they are more than a group should hold, the
+   prefix is lengthened to the whole window, and each window is dealt on its own.
 3. A group first drops prefixes with a single bundle.  The suffixes below the
    others are extended to their full depth; nodes with two or more suffixes are
    the repeats, and neighbouring ones join into maximal repeats.
@@ -20,6 +22,7 @@ bundle for each block of texts, not one for each document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .rows import ROW, packed, text_groups, unpacked, with_row_key
-from .words import blocks, mix, split_words, window_hashes, windows_inside
+from .words import Words, blocks, mix, split_words, window_hashes, windows_inside
 
 #: Words in the prefix by which suffixes are grouped.
 PREFIX_WORDS = 5
+#: Prefixes with more windows than this are lengthened; a group has about four times as many.
+PREFIX_WINDOWS = 1 << 20
 _BUNDLES = "part long, known boolean, prefix binary, row binary, start binary, size binary, windows binary"
 _SPANS = f"{ROW} long, start int, length int"
 _KEPT = 6  # bytes of each window hash that travel; two more come from the prefix
@@ -46,40 +51,92 @@ def lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return values
 
 
-def _bundles(width: int, groups: int):
+@dataclass
+class _Bundles:
+    """The bundles of a block of texts: ``size`` neighbouring windows from word ``at`` on, below ``prefix``."""
+
+    words: Words
+    windows: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    prefix: np.ndarray
+
+    def members(self, chosen: np.ndarray) -> np.ndarray:
+        """The windows of the chosen bundles, one bundle after another."""
+        at, size = self.at[chosen], self.size[chosen]
+        return np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+    def content(self) -> np.ndarray:
+        """A hash of all windows of each bundle."""
+        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.windows), dtype=np.uint64)])
+        return totals[self.at + self.size] - totals[self.at]
+
+    def lengthened(self, frequent: np.ndarray) -> _Bundles:
+        """Makes each window below a frequent prefix a bundle of its own, with itself as the prefix."""
+        long = np.isin(self.prefix, frequent)
+        if not long.any():
+            return self
+        alone = self.members(long)
+        return _Bundles(self.words, self.windows, np.concatenate([self.at[~long], alone]),
+                        np.concatenate([self.size[~long], np.ones(len(alone), np.int64)]),
+                        np.concatenate([self.prefix[~long], self.windows[alone]]))
+
+
+def _bundled(texts: pa.Array, width: int) -> _Bundles | None:
+    words = split_words(texts)
+    inside = windows_inside(words.counts, width)
+    if not inside.any():
+        return None
     prefix_words = min(PREFIX_WORDS, width)
+    hashes = words.hashes()
+    windows = window_hashes(hashes, width)
+    runs = window_hashes(hashes, prefix_words)
+    prefix = lowest_in_reach(runs, width - prefix_words + 1)
+    text_of = words.text_of_word()[:len(windows)]
+    begins = inside.copy()
+    passed = runs[:len(windows) - 1] == prefix[:-1]  # the anchor stood first in the window before
+    begins[1:] &= passed | (prefix[1:] != prefix[:-1]) | (text_of[1:] != text_of[:-1]) | ~inside[:-1]
+    at = np.flatnonzero(begins)
+    sums = np.concatenate([np.zeros(1, np.int64), np.cumsum(inside)])
+    return _Bundles(words, windows, at, np.diff(np.append(sums[at], sums[-1])), prefix[at])
 
+
+def frequent_prefixes(docs: DataFrame, width: int, most: int = PREFIX_WINDOWS) -> np.ndarray:
+    """The prefixes below which more than ``most`` windows would travel."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            words = split_words(block.column("text"))
-            inside = windows_inside(words.counts, width)
-            if not inside.any():
+            found = _bundled(block.column("text"), width)
+            if found is not None:
+                _, first = np.unique(found.content(), return_index=True)
+                prefix, which = np.unique(found.prefix[first], return_inverse=True)
+                n = np.bincount(which, found.size[first]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(n)], names=["prefix", "n"])
+
+    rows = (docs.select("text").mapInArrow(run, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
+            .where(F.col("n") > most).select("prefix").collect())
+    return np.array([r["prefix"] for r in rows], np.int64).view(np.uint64)
+
+
+def _dealt(width: int, groups: int, frequent: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            found = _bundled(block.column("text"), width)
+            if found is None:
                 continue
-            hashes = words.hashes()
-            windows = window_hashes(hashes, width)
-            runs = window_hashes(hashes, prefix_words)
-            prefix = lowest_in_reach(runs, width - prefix_words + 1)
-            text_of = words.text_of_word()[:len(windows)]
-            begins = inside.copy()
-            passed = runs[:len(windows) - 1] == prefix[:-1]  # the anchor stood first in the window before
-            begins[1:] &= passed | (prefix[1:] != prefix[:-1]) | (text_of[1:] != text_of[:-1]) | ~inside[:-1]
-            at = np.flatnonzero(begins)
-            sums = np.concatenate([np.zeros(1, np.int64), np.cumsum(inside)])
-            size = np.diff(np.append(sums[at], sums[-1]))
-            totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(windows), dtype=np.uint64)])
-            content = totals[at + size] - totals[at]
-            rows = block.column(ROW).to_numpy(zero_copy_only=False)[text_of[at]]
-            start = at - words.first[text_of[at]]
-            _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+            found = found.lengthened(frequent)
+            at, size, prefix = found.at, found.size, found.prefix
+            text_of = found.words.text_of_word()[at]
+            rows = block.column(ROW).to_numpy(zero_copy_only=False)[text_of]
+            start = at - found.words.first[text_of]
+            _, first, which, times = np.unique(found.content(), return_index=True, return_inverse=True, return_counts=True)
             again = times[which] > 1
             if again.any():
-                yield _batch(np.full(int(again.sum()), rows[0] % groups), True, prefix[at][again], rows[again],
+                yield _batch(np.full(int(again.sum()), rows[0] % groups), True, prefix[again], rows[again],
                              start[again], size[again], np.zeros((0, _KEPT), np.uint8), np.zeros(int(again.sum()), int))
-            part = (mix(prefix[at[first]]) % np.uint64(groups)).astype(np.int64)
+            part = (mix(prefix[first]) % np.uint64(groups)).astype(np.int64)
             order = first[np.argsort(part, kind="stable")]
-            taken = np.repeat(at[order] - np.cumsum(size[order]) + size[order], size[order]) + np.arange(size[order].sum())
-            kept = windows[taken].view(np.uint8).reshape(-1, 8)[:, :_KEPT]
-            yield _batch(np.sort(part), False, prefix[at][order], rows[order], start[order], size[order], kept, size[order])
+            kept = found.windows[found.members(order)].view(np.uint8).reshape(-1, 8)[:, :_KEPT]
+            yield _batch(np.sort(part), False, prefix[order], rows[order], start[order], size[order], kept, size[order])
 
     return run
 
@@ -129,15 +186,18 @@ def _repeats(width: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, width: int = 35) -> DataFrame:
+def dealt_bundles(docs: DataFrame, width: int, groups: int, most: int = PREFIX_WINDOWS) -> DataFrame:
+    """All windows, dealt so that equal ones meet in a group and no prefix brings a group more than ``most`` of them."""
+    return docs.select(ROW, "text").mapInArrow(_dealt(width, groups, frequent_prefixes(docs, width, most)), _BUNDLES)
+
+
+def repeated_spans(docs: DataFrame, width: int = 35, most: int = PREFIX_WINDOWS) -> DataFrame:
     """Word spans covered by windows of ``width`` words that start more than once in the collection.
 
     ``docs`` needs ``text`` and the row key.  Returns the row key, the first word
     and the number of words; spans of one text may overlap.
     """
-    groups = text_groups(docs)
-    bundles = docs.select(ROW, "text").mapInArrow(_bundles(width, groups), _BUNDLES)
-    return bundles.groupBy("part").applyInArrow(_repeats(width), _SPANS)
+    return dealt_bundles(docs, width, text_groups(docs), most).groupBy("part").applyInArrow(_repeats(width), _SPANS)
 
 
 def _cut(joined: bool, names: list[str]):

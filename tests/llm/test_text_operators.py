@@ -9,10 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from planlens.llm import chat, class_model, decontaminate, language, packing, passages, quality, similar, token_files, tokens
+from planlens.llm import chat, class_model, decontaminate, language, packing, passages, quality, similar, token_files, tokens, words
 from planlens.llm.rows import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,6 +68,25 @@ def test_repeated_passages(spark):
     assert all(rows[k][1] == text for k, text in untouched.items() if k is not None)
 
 
+def test_windows_around_a_frequent_line_are_spread_over_groups(spark):
+    # Made-up texts with one short line in common, and a long passage around it in two of them.
+    pick = random.Random(8)
+    lines = [f"all rights reserved since {year}" for year in range(1000, 2000)]
+    ranks = [words.window_hashes(words.split_words(pa.array([line])).hashes(), 5)[0] for line in lines]
+    line = lines[int(np.argmin(ranks))].split()  # lowest-ranked, so that most windows around it have it as their anchor
+    texts = [[f"w{pick.random()}" for _ in range(30)] + line + [f"w{pick.random()}" for _ in range(30)] for _ in range(300)]
+    texts[7][10:50] = texts[250][10:50]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], f"{passages.ROW} long, text string").repartition(4)
+    assert passages.frequent_prefixes(docs, 35, 200).tolist() == [min(ranks)]
+    sizes = [r["n"] for r in passages.dealt_bundles(docs, 35, 16, 200).groupBy("part")
+             .agg((F.sum(F.octet_length("windows")) / 6).alias("n")).collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
+    covered = {k: set() for k in (7, 250)}
+    for r in passages.repeated_spans(docs, 35, 200).collect():
+        covered[r[passages.ROW]].update(range(r["start"], r["start"] + r["length"]))
+    assert covered == {7: set(range(10, 50)), 250: set(range(10, 50))}
+
+
 @pytest.mark.parametrize(("percent", "shingle"), [(90, 3), (80, 5), (100, 1)])
 def test_similar_documents(spark, percent, shingle):
     rows, docs = documents(spark)
