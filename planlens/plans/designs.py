@@ -1,10 +1,11 @@
 """Benefit designs: identical, similar and clustered plan segments.
 
 A segment's *design* is the set of distinct (category_code, benefit) pairs of
-its benefit sentences.  Sets are never collected into one row: each element
-is hashed, and per-segment summaries (set fingerprints, MinHash signatures,
-cost profiles) are built with map-side combinable aggregates, so a segment
-with very many sentences costs one partial row per task.
+its benefit sentences.  Each element is hashed, and per-segment summaries (set
+fingerprints, cost profiles) are built with map-side combinable aggregates, so a
+segment with very many sentences costs one partial row per task.  Only the search
+for similar designs holds a set in one row, with 16 bytes for each sentence, and
+only one row for all segments with the same set.
 """
 
 from __future__ import annotations
@@ -62,34 +63,47 @@ def wording_elements(services: DataFrame) -> DataFrame:
     return services.select(*SEGMENT_KEY, F.xxhash64("category_code", wording).alias("element")).distinct()
 
 
-def similar_designs(services: DataFrame, least: float = 0.8, bands: int = 16,
-                    rows_per_band: int = 6) -> DataFrame:
+def similar_designs(services: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs of plan segments whose benefit wording is nearly the same.
 
-    Sentences count as equal if only their numbers differ.  Every segment gets a MinHash
-    signature of ``bands * rows_per_band`` hashes, built with a map-side minimum per hash, and
-    a key per band; at similarity 0.8 two segments share a key with probability above 0.99.
-    Each segment of a bucket is paired with the bucket's smallest one, so the output grows with
-    the number of segments, also where a third of them are alike.  ``similarity`` is the share
-    of equal hashes (standard error at most 0.05); pairs below ``least`` are left out.
+    Sentences count as equal if only their numbers differ.  Segments with the same set of
+    sentences are one design, represented by the smallest of them: each other one is paired
+    with it alone, at similarity 1.  Between representatives, every pair with a Jaccard
+    similarity of at least ``least`` is returned once, the larger segment first.  So two
+    segments are similar exactly if their representatives are the same or a pair.
+
+    Two sets that similar share an element among the rarest of each, so only sets that do are
+    compared, and the comparison is exact.
 
     Returns segment, similar_to (both as 'contract|plan|segment') and similarity.
     """
-    elements = wording_elements(services).withColumn("segment", F.concat_ws("|", *SEGMENT_KEY))
-    mins = elements.groupBy("segment").agg(*[
-        F.min(F.xxhash64(F.lit(i), "element")).alias(f"m{i}") for i in range(bands * rows_per_band)])
-    signed = mins.select("segment", F.array(*mins.columns[1:]).alias("hashes"))
-    keys = signed.select("segment", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), F.slice("hashes", b * rows_per_band + 1, rows_per_band))
-        for b in range(bands)])).alias("bucket"))
-    smallest = keys.groupBy("bucket").agg(F.min("segment").alias("similar_to")).hint("rebalance")
-    pairs = (keys.join(smallest, "bucket").where(F.col("segment") != F.col("similar_to"))
+    elements = wording_elements(services)
+    same_set = ["n_elements", "h1", "h2"]
+    prints = design_fingerprints(elements).withColumn("segment", F.concat_ws("|", *SEGMENT_KEY))
+    first = prints.groupBy(*same_set).agg(F.min("segment").alias("similar_to")).hint("rebalance")
+    members = (prints.join(first, same_set).where(F.col("segment") != F.col("similar_to"))
+               .select("segment", "similar_to", F.lit(1.0).alias("similarity")))
+
+    own = (elements.withColumn("segment", F.concat_ws("|", *SEGMENT_KEY)).select("segment", "element")
+           .join(first.select(F.col("similar_to").alias("segment")), "segment", "left_semi"))
+    ranked = own.join(own.groupBy("element").agg(F.count("*").alias("sets")), "element")
+    sets = ranked.groupBy("segment").agg(F.array_sort(F.collect_list(F.struct("sets", "element"))).element.alias("elements"))
+    size = F.size("elements")
+    # A set may lack this many elements of a similar one; a little more never loses a pair.
+    missing = F.floor(size * (1 - least) + 1e-6).cast("int")
+    rarest = sets.select("segment", size.alias("size"), F.posexplode(F.slice("elements", F.lit(1), missing + 1)).alias("place", "element"))
+    other = rarest.select(F.col("segment").alias("similar_to"), F.col("size").alias("other_size"),
+                          F.col("place").alias("other_place"), "element")
+    most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    needed = (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-6
+    pairs = (rarest.join(other, "element").where((F.col("segment") > F.col("similar_to")) & (most_shared >= needed))
              .select("segment", "similar_to").distinct())
-    other = signed.select(F.col("segment").alias("similar_to"), F.col("hashes").alias("other"))
-    equal = F.size(F.filter(F.zip_with("hashes", "other", lambda a, b: a == b), lambda same: same))
-    return (pairs.join(signed, "segment").join(other, "similar_to")
-            .select("segment", "similar_to", (equal / (bands * rows_per_band)).alias("similarity"))
-            .where(F.col("similarity") >= least))
+    shared = F.size(F.array_intersect("elements", "other_elements"))
+    similar = (pairs.join(sets, "segment")
+               .join(sets.select(F.col("segment").alias("similar_to"), F.col("elements").alias("other_elements")), "similar_to")
+               .select("segment", "similar_to", (shared / (size + F.size("other_elements") - shared)).alias("similarity"))
+               .where(F.col("similarity") >= least))
+    return members.unionByName(similar)
 
 
 COST_CATEGORIES = ["5", "7", "10", "16"]

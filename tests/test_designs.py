@@ -1,5 +1,8 @@
 """Benefit designs: identical sets, similar sets and cost clusters."""
 
+import itertools
+import random
+
 import numpy as np
 from compare import data_dir
 
@@ -46,6 +49,32 @@ def test_similar_designs_come_back_as_pairs(spark):
     assert not any("H4" in pair for pair in pairs)
 
 
+def test_similar_designs_against_brute_force(spark):
+    # Made-up families: variants of a few designs, each with some sentences changed, and a few repeated sets.
+    pick = random.Random(4)
+    sets = {}
+    for family in range(5):
+        base = [f"{family} {chr(97 + i)}" for i in range(20)]
+        for k in range(12):
+            changed = set(pick.sample(range(20), pick.randint(0, 4)))
+            sets[f"H{family}|{k:03}|0"] = frozenset(f"{s} {pick.choice('xyz')}" if i in changed else s for i, s in enumerate(base))
+    letters = {str(d): chr(65 + d) for d in range(10)}  # numbers in sentences don't count
+    rows = [(*segment.split("|"), "10", "".join(letters.get(c, c) for c in text)) for segment, own in sets.items() for text in own]
+    services = spark.createDataFrame(rows, "contract_id string, plan_id string, segment_id string, "
+                                           "category_code string, benefit string")
+    first = {}
+    for segment in sorted(sets):
+        first.setdefault(sets[segment], segment)
+    expected = {(s, first[own]): 1.0 for s, own in sets.items() if s != first[own]}
+    for a, b in itertools.combinations(sorted(first.values()), 2):
+        similarity = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if similarity >= 0.8:
+            expected[b, a] = similarity
+    got = designs.similar_designs(services).collect()
+    assert len(got) == len(expected)
+    assert {(r["segment"], r["similar_to"]): r["similarity"] for r in got} == expected
+
+
 def test_cost_clusters_are_tighter_than_chance(spark):
     root = data_dir("sf0.01")
     services, plans = jobs.curated_services(spark, root), jobs.curated_plans(spark, root)
