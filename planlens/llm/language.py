@@ -122,22 +122,32 @@ def fit_leader(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, rou
     return weights(total, squares)
 
 
+def sampled_texts(labelled: DataFrame, sizes: dict[str, int], rows_per_language: int) -> DataFrame:
+    """About ``rows_per_language`` different texts of each language, picked by a hash; ``sizes`` has how many there are."""
+    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / max(n, 1)))]), F.col("lang"))
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "text"])
+
+
+def different_texts(labelled: DataFrame) -> dict[str, int]:
+    """About how many different texts each language has."""
+    return {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
+
+
 def train_language_model(labelled: DataFrame, rows_per_language: int = 1500) -> LanguageModel:
     """Learns from rows with ``text`` and ``lang``; rows without a language are ignored.
 
-    N-gram rarity comes from all rows.  Weights are fitted on about ``rows_per_language`` rows of each
-    language, picked by a hash of the text, so memory doesn't depend on the size of the collection; every
-    fifth of them is kept for the temperature.
+    N-gram rarity comes from all rows.  Weights are fitted on about ``rows_per_language`` different texts
+    of each language, picked by a hash, so memory doesn't depend on the size of the collection or on how often
+    a text is repeated; every fifth of them is kept for the temperature.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = different_texts(labelled)
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.ones(PLACES), np.zeros((PLACES, 0)))
     frequency = summed(labelled.select("text").mapInArrow(_document_frequency, "counts binary"))
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))]), F.col("lang"))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    picked = sampled_texts(labelled, sizes, rows_per_language)
     sample = picked.mapInArrow(_counted, "lang string, places binary, counts binary").toArrow()
     places, values = unpacked(sample["places"], np.uint16), unpacked(sample["counts"], np.float32)
     values = np.sqrt(values) * rarity[places].astype(np.float32)

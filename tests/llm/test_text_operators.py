@@ -283,6 +283,14 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(tests, language.train_language_model(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    # Made-up texts, one of them repeated very often.
+    rows = [("xa", "the same words")] * 3000 + [("xa", f"other words {k}") for k in range(50)] + [("xb", "the same words")]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    sample = language.sampled_texts(labelled, language.different_texts(labelled), 1500)
+    assert Counter(r["lang"] for r in sample.collect()) == {"xa": 51, "xb": 1}
+
+
 def test_class_model_beats_word_frequency(spark):
     # Made-up text in which nouns and verbs take turns.
     pick = random.Random(5)
