@@ -268,6 +268,21 @@ def test_quality_measures_and_hosts(spark):
     assert rates["good"] < 0.5 < rates["new"] < 1 and rates["bad"] > 0.5
 
 
+def test_hosts_full_of_junk_are_dropped(spark):
+    # Made-up texts: none is short or repeats its words, but three hosts have symbols, equal lines or endless words.
+    pick = random.Random(6)
+
+    def text(letters, size, joint=" "):
+        return joint.join("".join(pick.choices(letters, k=size)) for _ in range(60))
+
+    made = {"symbols": lambda: text("ab#$%|<>", 6), "lines": lambda: text("abcdefgh", 5) + "\nmenu" * 9,
+            "endless": lambda: text("abcdefgh", 70), "prose": lambda: text("abcdefgh", 5), "unspaced": lambda: text("天地玄黄宇宙洪荒", 40)}
+    rows = [(host, make(), host) for host, make in made.items() for _ in range(20)]
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id string, text string, source string")).collect()
+    assert not any(r["base_failed"] for r in got)
+    assert {r["doc_id"] for r in got if r["kept"]} == {"prose", "unspaced"}
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages with letters of their own frequency.
     pick = random.Random(1)
