@@ -17,7 +17,7 @@ from .session import build_session
 # Functions of the job module that read inputs for jobs rather than answer a question.
 INPUT_READERS = {
     "curated_plans", "curated_services", "curated_county_names", "curated_star_ratings",
-    "valid_plan_rows", "valid_geography_rows", "raw_feeds",
+    "valid_plan_rows", "valid_geography_rows", "raw_feeds", "prior_services",
 }
 
 

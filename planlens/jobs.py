@@ -2,9 +2,9 @@
 
 Each job takes a session and the folder holding the tables
 (``{root}/raw_plan_county.parquet`` ...), reads what it needs with explicit
-schemas, and returns a DataFrame without collecting rows; only small size
-checks and single values (a count against a limit, a chosen ZIP code) reach
-the driver while the plan is built.  Jobs that store
+schemas, and returns a DataFrame.  Only the insurer keywords and single values,
+such as a chosen ZIP code or a total, reach the driver while a plan is built;
+the jobs that run in rounds also count what changed.  Jobs that store
 results write them under the shared work folder of the session (see
 :mod:`planlens.session`).  Run one from the command line with
 ``python -m planlens JOB ROOT``.
@@ -18,7 +18,19 @@ from pyspark.sql import functions as F
 
 from .functions import prices
 from .operators import cleaning, joins
-from .plans import benefits, curation, designs, market, mentions, network, ranking, sentiment
+from .plans import (
+    benefits,
+    comparison,
+    curation,
+    designs,
+    market,
+    mentions,
+    network,
+    ranking,
+    sentiment,
+    years,
+)
+from .schemas import RAW_BENEFIT_SCHEMA
 from .session import run_folder, work_root
 from .sources import feeds, sinks
 from .streaming import mentions as streams
@@ -498,7 +510,7 @@ def identical_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_benefit_designs(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate families of benefit designs, each design with its representative."""
+    """Pairs of plan segments whose benefit wording is nearly the same, whatever the amounts."""
     return designs.similar_designs(curated_services(spark, root))
 
 
@@ -513,6 +525,67 @@ def tweet_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
                                             feeds.read_sentiment_labels(spark, root))
 
 
+# --- comparisons ----------------------------------------------------------
+
+def best_tradeoff_plans_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Plan keys that no other one of their county beats on premium, doctor copay and stars together."""
+    return comparison.best_tradeoff_plans(curated_plans(spark, root), curated_services(spark, root),
+                                          curated_star_ratings(spark, root))
+
+
+def regional_benefit_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of copays per state and benefit category over the plans offered there."""
+    return comparison.regional_benefit_benchmarks(
+        curated_plans(spark, root), curated_services(spark, root), valid_geography_rows(spark, root))
+
+
+def insurer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Presence, premium, rating, mentions and sentiment of every insurer brand."""
+    return comparison.insurer_scorecard(
+        feeds.read_keywords(spark, root), curated_plans(spark, root), curated_services(spark, root),
+        curated_star_ratings(spark, root), feeds.read_tweets(spark, root), feeds.read_sentiment_labels(spark, root))
+
+
+def publish_plan_comparison(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Stores a table of all plan keys with premium, copays, coverage and stars, one folder per county."""
+    path = path or run_folder(spark, "plan_comparison")
+    return comparison.publish_comparison(
+        comparison.plan_comparison(curated_plans(spark, root), curated_services(spark, root),
+                                   curated_star_ratings(spark, root), curated_county_names(spark, root)), path)
+
+
+# --- contract years -------------------------------------------------------
+
+def prior_services(spark: SparkSession, root: str) -> DataFrame:
+    """Curated benefit sentences of the contract year before."""
+    return cleaning.clean_services(feeds.read_table(spark, root, "raw_benefit_prior", RAW_BENEFIT_SCHEMA))
+
+
+def renewal_premium_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Last and this year's premium of every plan key, and the change."""
+    return comparison.renewal_premium_changes(curated_plans(spark, root), curated_services(spark, root),
+                                              prior_services(spark, root))
+
+
+def benefit_changes_between_years(spark: SparkSession, root: str) -> DataFrame:
+    """Plan segments whose benefit sentences changed since last year, with counts and categories."""
+    return years.benefit_changes(curated_services(spark, root), prior_services(spark, root))
+
+
+def plan_crosswalk_between_years(spark: SparkSession, root: str) -> DataFrame:
+    """Last year's plan segments: renewed, continued under other ids, or ended."""
+    return years.plan_crosswalk(curated_services(spark, root), prior_services(spark, root))
+
+
+def load_benefit_years(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Stores the benefits of both contract years in one table, then loads the older feed once more,
+    as when it is delivered again; returns the stored rows."""
+    path = path or run_folder(spark, "benefit_years")
+    for feed in ("raw_benefit_prior", "raw_benefit", "raw_benefit_prior"):
+        years.load_benefit_year(feeds.read_table(spark, root, feed, RAW_BENEFIT_SCHEMA), path)
+    return years.read_benefit_years(spark, path)
+
+
 # --- streams --------------------------------------------------------------
 
 def streaming_insurer_mentions(spark: SparkSession, root: str,

@@ -114,6 +114,16 @@ def clean_services(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_services_with_year(raw: DataFrame) -> DataFrame:
+    """Curated benefit sentences with their contract year; an empty year becomes NULL."""
+    return raw.where(keep_condition(service_rules())).select(
+        F.when(non_empty("contract_year"), F.col("contract_year")).alias("contract_year"),
+        "contract_id", "plan_id", "segment_id",
+        F.col("category_description").alias("category"),
+        "category_code", "benefit",
+    )
+
+
 def clean_county_names(raw: DataFrame) -> DataFrame:
     """County code and name pairs, one per ZIP row (not deduplicated)."""
     return raw.where(keep_condition(geography_rules())).select(

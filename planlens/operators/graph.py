@@ -45,7 +45,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         via_label = (edges.join(labels, "node")
-                     .groupBy("via").agg(F.min("label").alias("via_label")))
+                     .groupBy("via").agg(F.min("label").alias("via_label"))
+                     .hint("rebalance"))  # so that the edges of a hot attribute can be split
         offered = (edges.join(via_label, "via")
                    .groupBy("node").agg(F.min("via_label").alias("offered")))
         spread = (labels.join(offered, "node", "left")

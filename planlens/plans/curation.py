@@ -9,13 +9,14 @@ driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning
-from ..schemas import CURATED_COLUMNS, PLAN_COUNTY_COLUMNS
+from ..schemas import CURATED_COLUMNS, PLAN_COUNTY_COLUMNS, string_schema
+from ..sources.feeds import read_plan_feed
 from ..sources.sinks import write_table
 
 CLEANERS = {
@@ -72,6 +73,18 @@ def run_etl(spark: SparkSession, raw: Mapping[str, DataFrame | list[DataFrame]],
     return row_counts(spark, paths, fmt)
 
 
+def curate_plan_files(spark: SparkSession, paths: Sequence[str], path: str) -> DataFrame:
+    """Curates the plan feed from the delimited files it is delivered in, and stores it as one dataset.
+
+    The files are read by position as text.  Each begins with a line of column names, which the cleaning
+    rules drop.  How the rows are split over the files makes no difference.  The dataset at ``path`` is
+    replaced; it is returned as stored.
+    """
+    cleaned = [cleaning.clean_plans(read_plan_feed(spark, p)) for p in paths]
+    write_table(cleaning.union_plans(*cleaned), path)
+    return spark.read.schema(string_schema(PLAN_COUNTY_COLUMNS)).parquet(path)
+
+
 def register_tables(spark: SparkSession, root: str, database: str = "plan_compare",
                     fmt: str = "parquet") -> DataFrame:
     """Makes the four curated folders under ``root`` queryable as tables.

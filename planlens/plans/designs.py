@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import with_copay, with_premium
 from ..operators.joins import contains_any
+from ..operators.similar_sets import rare_first_sets, similar_pairs
 from ..schemas import CATEGORY_PREMIUM, PREMIUM_PHRASES, SEGMENT_KEY
 
 
@@ -72,9 +73,6 @@ def similar_designs(services: DataFrame, least: float = 0.8) -> DataFrame:
     similarity of at least ``least`` is returned once, the larger segment first.  So two
     segments are similar exactly if their representatives are the same or a pair.
 
-    Two sets that similar share an element among the rarest of each, so only sets that do are
-    compared, and the comparison is exact.
-
     Returns segment, similar_to (both as 'contract|plan|segment') and similarity.
     """
     elements = wording_elements(services)
@@ -86,23 +84,8 @@ def similar_designs(services: DataFrame, least: float = 0.8) -> DataFrame:
 
     own = (elements.withColumn("segment", F.concat_ws("|", *SEGMENT_KEY)).select("segment", "element")
            .join(first.select(F.col("similar_to").alias("segment")), "segment", "left_semi"))
-    ranked = own.join(own.groupBy("element").agg(F.count("*").alias("sets")), "element")
-    sets = ranked.groupBy("segment").agg(F.array_sort(F.collect_list(F.struct("sets", "element"))).element.alias("elements"))
-    size = F.size("elements")
-    # A set may lack this many elements of a similar one; a little more never loses a pair.
-    missing = F.floor(size * (1 - least) + 1e-6).cast("int")
-    rarest = sets.select("segment", size.alias("size"), F.posexplode(F.slice("elements", F.lit(1), missing + 1)).alias("place", "element"))
-    other = rarest.select(F.col("segment").alias("similar_to"), F.col("size").alias("other_size"),
-                          F.col("place").alias("other_place"), "element")
-    most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    needed = (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-6
-    pairs = (rarest.join(other, "element").where((F.col("segment") > F.col("similar_to")) & (most_shared >= needed))
-             .select("segment", "similar_to").distinct())
-    shared = F.size(F.array_intersect("elements", "other_elements"))
-    similar = (pairs.join(sets, "segment")
-               .join(sets.select(F.col("segment").alias("similar_to"), F.col("elements").alias("other_elements")), "similar_to")
-               .select("segment", "similar_to", (shared / (size + F.size("other_elements") - shared)).alias("similarity"))
-               .where(F.col("similarity") >= least))
+    sets = rare_first_sets(own)
+    similar = similar_pairs(sets, sets, least, only=F.col("segment") > F.col("similar_to"))
     return members.unionByName(similar)
 
 

@@ -79,7 +79,8 @@ def special_needs_plans(valid_plan_rows: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _plans_by_state(plans: DataFrame, geography_rows: DataFrame) -> DataFrame:
+def plans_by_state(plans: DataFrame, geography_rows: DataFrame) -> DataFrame:
+    """Plan rows with every state code under which their county is listed."""
     states = geography_rows.select("state_code", F.col("fips_code").alias("county_fips")).distinct()
     return plans.join(states, "county_fips", "inner")
 
@@ -90,7 +91,7 @@ def state_plan_summary(plans: DataFrame, geography_rows: DataFrame) -> DataFrame
     ``geography_rows`` are geography rows that passed the county rules; a
     county listed under several states counts in each.
     """
-    return _plans_by_state(plans, geography_rows).groupBy("state_code").agg(
+    return plans_by_state(plans, geography_rows).groupBy("state_code").agg(
         F.countDistinct("county_fips").alias("counties"),
         F.countDistinct(*_segment()).alias("plans"),
         F.countDistinct("org_name").alias("orgs"))
@@ -100,7 +101,7 @@ def approx_plans_per_state(plans: DataFrame, geography_rows: DataFrame,
                            rsd: float = 0.005) -> DataFrame:
     """Estimated distinct plan segments per state (HyperLogLog++ sketches)."""
     seg = F.to_json(F.struct(*_segment()))
-    return _plans_by_state(plans, geography_rows).groupBy("state_code").agg(
+    return plans_by_state(plans, geography_rows).groupBy("state_code").agg(
         F.approx_count_distinct(seg, rsd).alias("plans"))
 
 

@@ -2,7 +2,7 @@
 
 A text *mentions* a keyword when it contains it as a case-sensitive
 substring; several occurrences count once and NULL text mentions nothing.
-The keyword list is short; it is read with a size limit and matched inside
+The keyword list is a short list of brands; it is read first and matched inside
 each row (:func:`planlens.operators.joins.join_keyword_mentions`), so matching
 is one pass over the posts with no join and no shuffle.  Counting then shuffles
 only (keyword, id) pairs, after map-side partial aggregation, so a keyword

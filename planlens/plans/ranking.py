@@ -260,11 +260,16 @@ def plan_search_by_cost_coverage(plans: DataFrame, services: DataFrame,
     return grouped.where(F.coalesce(cond, F.lit(False))).select(*PLAN_KEY, "prem", "doctor_copay")
 
 
+def contract_stars(ratings: DataFrame) -> DataFrame:
+    """The largest readable current star rating of each contract, NULL if it has none."""
+    return (ratings.select("contract_id", decimal_value("star_rating_current").alias("stars"))
+            .groupBy("contract_id").agg(F.max("stars").alias("stars")))
+
+
 def star_rated_plans(plans: DataFrame, ratings: DataFrame,
                      county: str = DEFAULT_COUNTY) -> DataFrame:
     """Plan keys of a county with their contract's current star rating, best first."""
-    stars = (ratings.select("contract_id", decimal_value("star_rating_current").alias("stars"))
-             .groupBy("contract_id").agg(F.max("stars").alias("stars")))
+    stars = contract_stars(ratings)
     keys = filter_county(plans, county).select(*PLAN_KEY, "contract_id").distinct()
     out = keys.join(stars, "contract_id", "left").select(*PLAN_KEY, "contract_id", "stars")
     return top_k(out, ["stars", "org_name", "plan_name", "contract_id"], None,
@@ -299,8 +304,7 @@ def plan_value_ranking(plans: DataFrame, services: DataFrame, ratings: DataFrame
         F.max(F.when(is_prem, F.col("prem"))).alias("prem"),
         F.max(F.when(F.col("category_code") == CATEGORY_DOCTOR, F.col("copay")))
         .alias("doctor_copay"))
-    stars = (ratings.select("contract_id", decimal_value("star_rating_current").alias("stars"))
-             .groupBy("contract_id").agg(F.max("stars").alias("stars")))
+    stars = contract_stars(ratings)
     keyed = (filter_county(plans, county).join(per_key, join_keys(False), "left").join(stars, "contract_id", "left")
              .groupBy(*PLAN_KEY).agg(F.max("prem").alias("prem"),
                                      F.max("doctor_copay").alias("doctor_copay"),

@@ -70,6 +70,7 @@ PLAN_COUNTY_COLUMNS = [
 PLAN_SERVICE_COLUMNS = [
     "contract_id", "plan_id", "segment_id", "category", "category_code", "benefit",
 ]
+BENEFIT_YEAR_COLUMNS = ["contract_year", *PLAN_SERVICE_COLUMNS]
 COUNTY_NAME_COLUMNS = ["county_fips", "county_name"]
 STAR_RATING_COLUMNS = ["contract_id", "summary_score", "star_rating_current", "star_rating_previous"]
 

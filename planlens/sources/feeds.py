@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import (
@@ -102,6 +103,26 @@ def read_tweets_json(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     return spark.read.schema(TWEET_SCHEMA).option("mode", "PERMISSIVE").json(path)
 
 
+def parse_posts(lines: DataFrame) -> DataFrame:
+    """Posts read from lines of JSON text (column ``value``) with the declared nested schema.
+
+    ``broken_line`` holds the text of a line that isn't one JSON object of that schema or that has none
+    of its fields, such as a cut line, two objects in one line, or a notice without a post.  It is NULL for
+    posts.  Blank lines are skipped.
+    """
+    # Inside another object, text that follows a line's own object makes the line unreadable.
+    wrapped = F.concat(F.lit('{"post":'), F.col("value"), F.lit("}"))
+    declared = T.StructType([T.StructField("post", TWEET_SCHEMA), T.StructField("unread", T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unread"}
+    found = [F.col(f"line.post.{c}").isNotNull() for c in TWEET_SCHEMA.names]
+    any_field = found[0]
+    for field in found[1:]:
+        any_field = any_field | field
+    is_post = F.col("line.unread").isNull() & any_field
+    return (lines.where(F.trim("value") != "").select("value", F.from_json(wrapped, declared, options).alias("line"))
+            .select("line.post.*", F.when(~F.coalesce(is_post, F.lit(False)), F.col("value")).alias("broken_line")))
+
+
 def read_tweets(spark: SparkSession, root: str) -> DataFrame:
     """The collected posts stored as a table, with the declared nested schema."""
     return read_table(spark, root, "tweets", TWEET_SCHEMA)

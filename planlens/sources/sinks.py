@@ -66,6 +66,24 @@ def read_delimited_export(spark: SparkSession, path: str, header: bool = False,
                           multi_line=multi_line, null_value=NULL_MARKER)
 
 
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Stores ``df`` in a table with one folder for each value of ``by``, replacing the folders of its own values.
+
+    Folders of other values stay untouched.  The rebalance gives each value to as few writer tasks as its
+    size allows, and to several if it is large.
+    """
+    (df.hint("rebalance", by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a table stored in folders by value.
+
+    The schema is given, because Spark would otherwise guess a type from the folder names and turn '0015' into 15.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def write_bucketed(df: DataFrame, table: str, location: str, by: str = "county_fips",
                    buckets: int = 64) -> None:
     """Stores ``df`` as a table clustered by ``by`` into ``buckets`` buckets.

@@ -9,8 +9,8 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = [
-    "raw_plan_county", "raw_benefit", "raw_geography", "raw_star_summary",
-    "insurer_keywords", "tweets", "tweet_sentiment_labels",
+    "raw_plan_county", "raw_benefit", "raw_benefit_prior", "raw_geography", "raw_star_summary",
+    "insurer_keywords", "tweets", "tweet_sentiment_labels", "customer", "orders",
 ]
 
 
@@ -36,12 +36,12 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True), digits)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v

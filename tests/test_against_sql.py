@@ -10,6 +10,7 @@ import pytest
 from compare import data_dir, duckdb_rows, same_rows
 
 from planlens import jobs
+from planlens.plans import comparison_sql as C
 from planlens.plans import market_sql as M
 from planlens.plans import mentions_sql as T
 from planlens.plans import ranking_sql as R
@@ -104,6 +105,18 @@ CASES = {
     "county_benefit_coverage": (jobs.county_benefit_coverage, R.COUNTY_BENEFIT_COVERAGE_SQL),
     "premium_outliers_by_county": (jobs.premium_outliers_by_county,
                                    R.PREMIUM_OUTLIERS_BY_COUNTY_SQL),
+    "best_tradeoff_plans_by_county": (jobs.best_tradeoff_plans_by_county,
+                                      C.BEST_TRADEOFF_PLANS_BY_COUNTY_SQL),
+    "regional_benefit_benchmarks": (jobs.regional_benefit_benchmarks,
+                                    C.REGIONAL_BENEFIT_BENCHMARKS_SQL),
+    "insurer_scorecard": (jobs.insurer_scorecard, C.INSURER_SCORECARD_SQL),
+    "publish_plan_comparison": (jobs.publish_plan_comparison, C.PLAN_COMPARISON_SQL),
+    "renewal_premium_changes": (jobs.renewal_premium_changes, C.RENEWAL_PREMIUM_CHANGES_SQL),
+    "benefit_changes_between_years": (jobs.benefit_changes_between_years,
+                                      C.BENEFIT_CHANGES_BETWEEN_YEARS_SQL),
+    "plan_crosswalk_between_years": (jobs.plan_crosswalk_between_years,
+                                     C.PLAN_CROSSWALK_BETWEEN_YEARS_SQL),
+    "load_benefit_years": (jobs.load_benefit_years, C.BENEFIT_YEARS_SQL),
 }
 
 ORDERED = {
