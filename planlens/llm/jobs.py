@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens.session import run_folder
 
 from .class_model import score_texts, train_class_model
+from .codes import compress_vectors
 from .decontaminate import benchmark_overlap
 from .language import identify_language, train_language_model
 from .packing import pack_documents
 from .passages import remove_repeated_passages
 from .quality import judge_quality
-from .rows import tokenizer_file
+from .rows import stored, tokenizer_file
 from .similar import similar_documents
 from .token_files import read_token_files, write_token_files
 from .tokens import token_counts
+from .toxicity import score_toxicity, train_toxicity_model
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +84,21 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root).select("doc_id", "text", _held_out(7).alias("held_out"))
     model, counts = train_class_model(docs.where(~F.col("held_out")))
     return score_texts(docs, model, counts, ["doc_id", "held_out"])
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Codes all embeddings in eight parts; errors of each vector and each label, and a digest of the codebooks."""
+    coded, books = compress_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    coded = stored(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).hint("rebalance")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def score_toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Scores all documents for toxicity; a quarter of them is held out from learning."""
+    docs = _documents(spark, root).select("doc_id", "text", _held_out(4).alias("held_out"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = train_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id", "left"))
+    return score_toxicity(docs, model).drop("text")
