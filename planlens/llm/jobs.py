@@ -20,7 +20,7 @@ from .rows import stored, tokenizer_file
 from .similar import similar_documents
 from .token_files import read_token_files, write_token_files
 from .tokens import token_counts
-from .toxicity import score_toxicity, train_toxicity_model
+from .toxicity import score_toxicity, train_toxicity_model, with_labels
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -100,5 +100,5 @@ def score_toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Scores all documents for toxicity; a quarter of them is held out from learning."""
     docs = _documents(spark, root).select("doc_id", "text", _held_out(4).alias("held_out"))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id", "left"))
+    model = train_toxicity_model(with_labels(docs.where(~F.col("held_out")), labels))
     return score_toxicity(docs, model).drop("text")

@@ -62,18 +62,23 @@ class _Terms:
         return _Terms(words, rank[which], terms)
 
     def present(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of a text and a term in it, in order; terms are places in the sorted array ``wanted``, if given."""
+        """Distinct pairs of a text and a term in it.
+
+        With a sorted array ``wanted``, terms are places in it, and the pairs are in order.
+        """
         table, useful = self.terms, self.terms != 0
         if wanted is not None:
             place = np.minimum(np.searchsorted(wanted, table), max(len(wanted) - 1, 0))
             useful &= (wanted[place] == table) if len(wanted) else False
             table = place.astype(np.uint64)
         hit = useful.any(1)[self.which]
-        pairs = np.unique(np.stack([self.words.text_of_word()[hit].astype(np.uint64), self.which[hit].astype(np.uint64)], 1), axis=0)
-        text, word = pairs[:, 0].astype(np.int64), pairs[:, 1].astype(np.int64)
+        texts, shift = self.words.text_of_word()[hit].astype(np.uint64), np.uint64(32)
+        pairs = np.unique(texts << shift | self.which[hit].astype(np.uint64))
+        text, word = pairs >> shift, (pairs & np.uint64(2**32 - 1)).astype(np.int64)
         kept = useful[word]
-        found = np.unique(np.stack([np.repeat(text, kept.sum(1)).astype(np.uint64), table[word][kept]], 1), axis=0)
-        return found[:, 0].astype(np.int64), found[:, 1]
+        text, term = np.repeat(text, kept.sum(1)), table[word][kept]
+        _, first = np.unique(text << shift | term if wanted is not None else mix(term + mix(text)), return_index=True)
+        return text[first].astype(np.int64), term[first]
 
 
 @dataclass
@@ -228,6 +233,17 @@ def fit_classifier(features: np.ndarray, labels: np.ndarray, weights: np.ndarray
     return theta, float(bias)
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = 200_000, id_column: str = "doc_id") -> DataFrame:
+    """Adds ``toxic`` from a table of labels to documents; it is null for those without one.
+
+    At most about ``most`` labels are used, picked by a hash of the id.  So they can be broadcast, and texts stay where they are.
+    """
+    labels = labels.where(F.col("toxic").isNotNull()).groupBy(id_column).agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, most / max(labels.count(), 1))
+    picked = labels.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share * 1_000_000)
+    return docs.join(F.broadcast(picked), id_column, "left")
+
+
 def train_toxicity_model(texts: DataFrame, rows_per_label: int = 4000) -> ToxicityModel:
     """Learns from rows with ``text`` and ``toxic``, which is 1, 0 or null; rows without a label count as unlabelled.
 
