@@ -1,18 +1,18 @@
 """Finds and removes long passages that occur more than once in a collection.
 
 A passage is a window of ``width`` consecutive words.  Equal windows are equal
-prefixes of two suffixes, so they meet in an internal node of the suffix tree at
-a depth of ``width`` words.  The tree is built in parts:
+prefixes of two suffixes, so they meet in the same node of a suffix tree at
+a depth of ``width`` words.  Only the nodes at that depth are needed, so no tree is built
+level by level: a node is told by a hash of the words above it.
 
 1. Every window has an anchor, the lowest-ranked short word run inside it.  Equal
    windows have equal anchors, so neighbouring suffixes travel in bundles, one for
    each anchor, and only suffixes below the same anchor prefix can share a node.
 2. Bundles are dealt by their anchor prefix into groups of bounded size.  The suffixes
    below each prefix are counted first.  Where they are more than a group should hold, the
-   prefix is lengthened to the whole window, and each window is dealt on its own.
-3. A group first drops prefixes with a single bundle.  The suffixes below the
-   others are extended to their full depth; nodes with two or more suffixes are
-   the repeats, and neighbouring ones join into maximal repeats.
+   prefix is doubled, again and again if needed, up to the whole window.
+3. A group first drops prefixes with a single bundle.  Among the others, nodes with two or
+   more suffixes are the repeats, and neighbouring ones join into maximal repeats.
 
 Bundles that repeat inside one block of texts are recognised there, and one of
 them travels on.  A passage in a third of all documents thus costs its group one
@@ -34,8 +34,8 @@ from .words import Words, blocks, mix, split_words, window_hashes, windows_insid
 
 #: Words in the prefix by which suffixes are grouped.
 PREFIX_WORDS = 5
-#: Prefixes with more windows than this are lengthened; a group has about four times as many.
-PREFIX_WINDOWS = 1 << 20
+#: Prefixes with more windows than this are lengthened; a group has some sixteen times as many.
+PREFIX_WINDOWS = 1 << 18
 _BUNDLES = "part long, known boolean, prefix binary, row binary, start binary, size binary, windows binary"
 _SPANS = f"{ROW} long, start int, length int"
 _KEPT = 6  # bytes of each window hash that travel; two more come from the prefix
@@ -71,59 +71,75 @@ class _Bundles:
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.windows), dtype=np.uint64)])
         return totals[self.at + self.size] - totals[self.at]
 
-    def lengthened(self, frequent: np.ndarray) -> _Bundles:
-        """Makes each window below a frequent prefix a bundle of its own, with itself as the prefix."""
-        long = np.isin(self.prefix, frequent)
-        if not long.any():
-            return self
-        alone = self.members(long)
-        return _Bundles(self.words, self.windows, np.concatenate([self.at[~long], alone]),
-                        np.concatenate([self.size[~long], np.ones(len(alone), np.int64)]),
-                        np.concatenate([self.prefix[~long], self.windows[alone]]))
 
+def _levels(width: int) -> list[int]:
+    """Words in a prefix, from the shortest to the whole window."""
+    words, out = min(PREFIX_WORDS, width), []
+    while words < width:
+        out.append(words)
+        words *= 2
+    return [*out, width]
 
-def _bundled(texts: pa.Array, width: int) -> _Bundles | None:
+
+def _bundled(texts: pa.Array, width: int, frequent: list[np.ndarray]) -> _Bundles | None:
+    """All windows of a block below their prefixes.  ``frequent`` has the prefixes of each level that are too frequent."""
     words = split_words(texts)
     inside = windows_inside(words.counts, width)
     if not inside.any():
         return None
-    prefix_words = min(PREFIX_WORDS, width)
     hashes = words.hashes()
     windows = window_hashes(hashes, width)
-    runs = window_hashes(hashes, prefix_words)
-    prefix = lowest_in_reach(runs, width - prefix_words + 1)
+    prefix, anchor = np.zeros(len(windows), np.uint64), np.full(len(windows), -1)
+    left = np.ones(len(windows), bool)  # windows whose prefix is still too frequent
+    for level, length in enumerate(_levels(width)[:len(frequent) + 1]):
+        runs = window_hashes(hashes, length)
+        lowest = lowest_in_reach(runs, width - length + 1)
+        first = runs[:len(windows)] == lowest  # the anchor stands first in the window
+        # Windows between two such places share an anchor.
+        stands = np.cumsum(np.concatenate([[0], first[:-1] | (lowest[1:] != lowest[:-1])]))
+        prefix[left], anchor[left] = lowest[left], stands[left] * len(_levels(width)) + level
+        if level < len(frequent):
+            left &= np.isin(lowest, frequent[level])
+            if not left.any():
+                break
     text_of = words.text_of_word()[:len(windows)]
     begins = inside.copy()
-    passed = runs[:len(windows) - 1] == prefix[:-1]  # the anchor stood first in the window before
-    begins[1:] &= passed | (prefix[1:] != prefix[:-1]) | (text_of[1:] != text_of[:-1]) | ~inside[:-1]
+    begins[1:] &= (anchor[1:] != anchor[:-1]) | (text_of[1:] != text_of[:-1]) | ~inside[:-1]
     at = np.flatnonzero(begins)
     sums = np.concatenate([np.zeros(1, np.int64), np.cumsum(inside)])
     return _Bundles(words, windows, at, np.diff(np.append(sums[at], sums[-1])), prefix[at])
 
 
-def frequent_prefixes(docs: DataFrame, width: int, most: int = PREFIX_WINDOWS) -> np.ndarray:
-    """The prefixes below which more than ``most`` windows would travel."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            found = _bundled(block.column("text"), width)
-            if found is not None:
-                _, first = np.unique(found.content(), return_index=True)
-                prefix, which = np.unique(found.prefix[first], return_inverse=True)
-                n = np.bincount(which, found.size[first]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(n)], names=["prefix", "n"])
-
-    rows = (docs.select("text").mapInArrow(run, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
-            .where(F.col("n") > most).select("prefix").collect())
-    return np.array([r["prefix"] for r in rows], np.int64).view(np.uint64)
-
+def frequent_prefixes(docs: DataFrame, width: int, most: int = PREFIX_WINDOWS) -> list[np.ndarray]:
+    """For each length of a prefix, those below which more than ``most`` windows would travel.
 
-def _dealt(width: int, groups: int, frequent: np.ndarray):
+    Each length is counted only if shorter ones leave too many windows.
+    """
+    frequent: list[np.ndarray] = []
+    while len(frequent) < len(_levels(width)) - 1:
+        def run(batches: Iterator[pa.RecordBatch], frequent=tuple(frequent)) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                found = _bundled(block.column("text"), width, list(frequent))
+                if found is not None:
+                    _, first = np.unique(found.content(), return_index=True)
+                    prefix, which = np.unique(found.prefix[first], return_inverse=True)
+                    n = np.bincount(which, found.size[first]).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(n)], names=["prefix", "n"])
+
+        rows = (docs.select("text").mapInArrow(run, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
+                .where(F.col("n") > most).select("prefix").collect())
+        if not rows:
+            break
+        frequent.append(np.array([r["prefix"] for r in rows], np.int64).view(np.uint64))
+    return frequent
+
+
+def _dealt(width: int, groups: int, frequent: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found = _bundled(block.column("text"), width)
+            found = _bundled(block.column("text"), width, frequent)
             if found is None:
                 continue
-            found = found.lengthened(frequent)
             at, size, prefix = found.at, found.size, found.prefix
             text_of = found.words.text_of_word()[at]
             rows = block.column(ROW).to_numpy(zero_copy_only=False)[text_of]

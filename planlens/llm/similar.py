@@ -297,7 +297,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     placed = members.join(sizes, "node")
     # A pivot with more than fits one task is cut into parts; each pair of parts meets in a task of its own.
     cuts = members.join(sizes, "node").groupBy("pivot").agg(
-        F.ceil(F.sum("n") * 8 / F.lit(COMPARED_BYTES // 2)).alias("cuts"), F.sum("n").alias("volume"))
+        F.ceil(F.sum("n") * 8 / F.lit(COMPARED_BYTES // 2)).alias("cuts"), F.sum("n").alias("volume")).hint("rebalance")  # a large family can then be split
     parts = (cuts.agg(F.sum("volume")).first()[0] or 0) * 8 // (COMPARED_BYTES // 2) + 1
     own = F.pmod(F.col("node"), F.col("cuts"))
     family = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1),

@@ -77,7 +77,7 @@ def test_windows_around_a_frequent_line_are_spread_over_groups(spark):
     texts = [[f"w{pick.random()}" for _ in range(30)] + line + [f"w{pick.random()}" for _ in range(30)] for _ in range(300)]
     texts[7][10:50] = texts[250][10:50]
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], f"{passages.ROW} long, text string").repartition(4)
-    assert passages.frequent_prefixes(docs, 35, 200).tolist() == [min(ranks)]
+    assert [level.tolist() for level in passages.frequent_prefixes(docs, 35, 200)] == [[min(ranks)]]
     sizes = [r["n"] for r in passages.dealt_bundles(docs, 35, 16, 200).groupBy("part")
              .agg((F.sum(F.octet_length("windows")) / 6).alias("n")).collect()]
     assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
@@ -87,6 +87,19 @@ def test_windows_around_a_frequent_line_are_spread_over_groups(spark):
     assert covered == {7: set(range(10, 50)), 250: set(range(10, 50))}
 
 
+@pytest.mark.parametrize("most", [1, 5, 40])
+def test_passages_are_the_same_however_often_prefixes_are_lengthened(spark, most):
+    _, docs = documents(spark)
+    docs = docs.select(F.xxhash64("doc_id", "text").alias(passages.ROW), "text")
+
+    def covered(most):
+        return {(r[passages.ROW], k) for r in passages.repeated_spans(docs, 35, most).collect()
+                for k in range(r["start"], r["start"] + r["length"])}
+
+    assert len(passages.frequent_prefixes(docs, 35, most)) == 3  # one text repeats three words over and over
+    assert covered(most) == covered(1 << 20) != set()
+
+
 @pytest.mark.parametrize(("percent", "shingle"), [(90, 3), (80, 5), (100, 1)])
 def test_similar_documents(spark, percent, shingle):
     rows, docs = documents(spark)
