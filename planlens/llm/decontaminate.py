@@ -10,13 +10,15 @@ are compared exactly.  Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .rows import ROW, stored, with_row_key
 
-#: Item windows that are looked up in one pass over the documents; they are broadcast, some 200 bytes each.
-WINDOWS_PER_PASS = 50_000
+#: At most so many item windows are broadcast, some 200 bytes each.
+BROADCAST_WINDOWS = 50_000
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = "".join(map(chr, [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
@@ -38,21 +40,48 @@ def _covered(spans: Column) -> Column:
         lambda sofar: sofar["n"])
 
 
-def _occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Where windows (item, words) occur in texts (row key, words): row key, start, end, item."""
+def _rarest_words(texts: DataFrame, windows: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each window with its rarest word and the place of that word in it."""
     places = windows.select("item", "window", F.posexplode("window").alias("place", "word"))
     vocabulary = places.select("word").distinct()
-    frequency = (texts.select(F.explode("words").alias("word")).join(F.broadcast(vocabulary), "word")
+    frequency = (texts.select(F.explode("words").alias("word")).join(small(vocabulary), "word")
                  .groupBy("word").agg(F.count("*").alias("times")))
     rarest = F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "word", "place")).alias("rarest")
-    indexed = stored(places.join(frequency, "word", "left").groupBy("item", "window").agg(rarest)
-                     .select("item", "window", "rarest.word", "rarest.place"), "item-windows")
+    return stored(places.join(frequency, "word", "left").groupBy("item", "window").agg(rarest)
+                  .select("item", "window", "rarest.word", "rarest.place"), "item-windows")
+
+
+def _surroundings(texts: DataFrame, indexed: DataFrame, reach: int) -> DataFrame:
+    """The words within ``reach`` of each place where a window's rarest word stands.
+
+    Only places and single words are compared with the index; texts then meet the places that are left.
+    """
+    wanted = indexed.select(F.col("word").alias("term")).distinct().hint("rebalance")
+    places = (texts.select(ROW, F.posexplode("words").alias("at", "term")).join(wanted, "term", "left_semi")
+              .groupBy(ROW).agg(F.collect_set(F.struct("at", "term")).alias("places")))
+    before = F.least(F.col("at"), F.lit(reach))
+    return (texts.select(ROW, "words").join(places, ROW).select(ROW, "words", F.explode("places").alias("found")).select(ROW, "words", "found.*")
+            .select(ROW, F.slice("words", F.col("at") - before + 1, before + reach + 1).alias("words"), before.alias("at"),
+                    "term", (F.col("at") - before).alias("offset")))
+
+
+def _occurrences(texts: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
+    """Where windows (item, words) occur in texts (row key, words): row key, start, end, item.
+
+    Few windows are broadcast to the texts.  With more of them, the words around possible places travel to the windows.
+    """
+    if windows.count() <= BROADCAST_WINDOWS:
+        indexed = F.broadcast(_rarest_words(texts, windows, F.broadcast))
+        terms = texts.select(ROW, "words", F.posexplode("words").alias("at", "term"), F.lit(0).alias("offset"))
+    else:
+        indexed = _rarest_words(texts, windows, lambda table: table.hint("rebalance")).hint("rebalance")
+        terms = _surroundings(texts, indexed, reach)
     start, length = F.col("at") - F.col("place"), F.size("window")
     found = (start >= 0) & (start + length <= F.size("words")) & (
         F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
-    return (texts.select(ROW, "words", F.posexplode("words").alias("at", "term"))
-            .join(F.broadcast(indexed), (F.col("term") == F.col("word")) & found)
-            .select(ROW, start.alias("start"), (start + length).alias("end"), "item"))
+    begin = F.col("offset") + start
+    return (terms.join(indexed, (F.col("term") == F.col("word")) & found)
+            .select(ROW, begin.alias("start"), (begin + length).alias("end"), "item"))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5,
@@ -65,8 +94,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, perce
     and not 0) for every row.
 
     Null and empty texts have no words and are clean; items without words occur nowhere.  An item without an
-    id still marks words and is left out of ``items``.  Repeated rows each get their result.  Any number of
-    items works: the documents are read once for each ``WINDOWS_PER_PASS`` item windows.
+    id still marks words and is left out of ``items``.  Repeated rows each get their result.  However many
+    items there are, the documents are read equally often.
     """
     texts = with_row_key(docs.select(F.col(id_column), F.col("text").cast("string").alias("text")), id_column, "text")
     texts = texts.select(id_column, ROW, item_words(F.col("text")).alias("words"))
@@ -76,10 +105,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, perce
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     windows = stored(wanted.select("item", length.alias("length"), "words", F.explode(starts).alias("from"))
                      .select("item", F.slice("words", F.col("from"), F.col("length")).alias("window")).distinct(), "benchmark")
-    passes = windows.count() // WINDOWS_PER_PASS + 1
-    found = _occurrences(texts, windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == 0))
-    for k in range(1, passes):
-        found = found.union(_occurrences(texts, windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k)))
+    found = _occurrences(texts, windows, window - 1)
     hits = found.groupBy(ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
     n_hit = F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long")
     return (texts.select(id_column, ROW, F.size("words").cast("long").alias("n_words")).join(hits, ROW, "left")

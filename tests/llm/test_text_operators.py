@@ -237,7 +237,9 @@ def test_damaged_frames_are_noticed():
         token_files.FrameReader(io.BytesIO(bytes(damaged))).frame(1)
 
 
-def test_benchmark_overlap(spark):
+@pytest.mark.parametrize("broadcast", [50_000, 3])
+def test_benchmark_overlap(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", broadcast)
     rows, docs = documents(spark)
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     source = WORD.findall(rows[0][1])
