@@ -251,7 +251,8 @@ def train_toxicity_model(texts: DataFrame, rows_per_label: int = 4000) -> Toxici
     ``rows_per_label`` different texts of each posterior label, picked by a hash and weighted to stand for all.  Without a
     toxic text to learn from, every text gets the same low score.
     """
-    label = F.when(F.col("toxic").isin(0, 1), F.col("toxic")).otherwise(_NO_LABEL).cast("int")
+    label = F.col("toxic").cast("int")
+    label = F.when(label.isin(0, 1), label).otherwise(_NO_LABEL)
     texts = texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), label.alias("toxic"))
     terms, right = suggested_terms(texts.where(F.col("toxic") != _NO_LABEL))
     if not len(terms):
