@@ -1,18 +1,19 @@
 """Finds and removes long passages that occur more than once in a collection.
 
 A passage is a window of ``width`` consecutive words.  Equal windows are equal
-prefixes of two suffixes, so they meet in the same node of a suffix tree at
-a depth of ``width`` words.  Only the nodes at that depth are needed, so no tree is built
-level by level: a node is told by a hash of the words above it.
+beginnings of two suffixes, so they end below the same internal node of a suffix tree,
+``width`` words deep.  The tree is built in parts, each small enough for the memory of a task.
 
 1. Every window has an anchor, the lowest-ranked short word run inside it.  Equal
    windows have equal anchors, so neighbouring suffixes travel in bundles, one for
-   each anchor, and only suffixes below the same anchor prefix can share a node.
-2. Bundles are dealt by their anchor prefix into groups of bounded size.  The suffixes
-   below each prefix are counted first.  Where they are more than a group should hold, the
-   prefix is doubled, again and again if needed, up to the whole window.
-3. A group first drops prefixes with a single bundle.  Among the others, nodes with two or
-   more suffixes are the repeats, and neighbouring ones join into maximal repeats.
+   each anchor, and only suffixes with the same anchor as their prefix can share a deep node.
+2. The suffixes below each prefix are counted first.  Where they are more than a group should
+   hold, the prefix is doubled, again and again if needed, up to the whole window.
+3. Only the places of bundles are compared at first.  A prefix with a single bundle can't have a deep
+   node, so the words of most texts stay where they are.
+4. The other bundles travel with their words, dealt by prefix into groups.  Each group builds its subtrees
+   from the root down, and drops suffixes as soon as they stand alone.  Those left at a depth of
+   ``width`` words are the repeats, and neighbouring ones join into maximal repeats.
 
 Bundles that repeat inside one block of texts are recognised there, and one of
 them travels on.  A passage in a third of all documents thus costs its group one
@@ -36,9 +37,12 @@ from .words import Words, blocks, mix, split_words, window_hashes, windows_insid
 PREFIX_WORDS = 5
 #: Prefixes with more windows than this are lengthened; a group has some sixteen times as many.
 PREFIX_WINDOWS = 1 << 18
-_BUNDLES = "part long, known boolean, prefix binary, row binary, start binary, size binary, windows binary"
+_PLACES = "part long, known boolean, prefix binary, row binary, start binary, size binary"
+_SHARED = f"{ROW} long, start int, size int, prefix long"
+_BUNDLES = "part long, known boolean, prefix binary, row binary, start binary, size binary, words binary"
 _SPANS = f"{ROW} long, start int, length int"
-_KEPT = 6  # bytes of each window hash that travel; two more come from the prefix
+#: Neighbouring bundles overlap, so that a word travels about three times; so many more groups hold them.
+_OVERLAP = 3
 
 
 def lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -61,11 +65,6 @@ class _Bundles:
     size: np.ndarray
     prefix: np.ndarray
 
-    def members(self, chosen: np.ndarray) -> np.ndarray:
-        """The windows of the chosen bundles, one bundle after another."""
-        at, size = self.at[chosen], self.size[chosen]
-        return np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
-
     def content(self) -> np.ndarray:
         """A hash of all windows of each bundle."""
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.windows), dtype=np.uint64)])
@@ -134,77 +133,132 @@ def frequent_prefixes(docs: DataFrame, width: int, most: int = PREFIX_WINDOWS) -
     return frequent
 
 
-def _dealt(width: int, groups: int, frequent: list[np.ndarray]):
+def _stretches(at: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions of all stretches, one stretch after another."""
+    return np.repeat(at - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def _dealt(found: _Bundles, keys: pa.Array, groups: int, hashes: np.ndarray | None = None, tail: int = 0) -> Iterator[pa.RecordBatch]:
+    """One row for each group, with all its bundles of a block.
+
+    Bundles that repeat in the block are told as known, and one of them is dealt by its prefix.  With ``hashes``, it takes
+    its words along, ``tail`` more than it has windows.
+    """
+    text_of = found.words.text_of_word()[found.at]
+    columns = {"prefix": found.prefix, "row": keys.to_numpy(zero_copy_only=False)[text_of].astype(np.int64),
+               "start": (found.at - found.words.first[text_of]).astype(np.int32), "size": found.size.astype(np.int32)}
+    _, first, which, times = np.unique(found.content(), return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(times[which] > 1)
+    part = mix(found.prefix[first]) % np.uint64(groups)
+    order = np.argsort(part, kind="stable")
+    for known, parts, chosen in ((True, np.full(len(again), columns["row"][0] % groups), again), (False, part[order], first[order])):
+        if not len(chosen):
+            continue
+        parts, cuts = np.unique(parts, return_index=True)
+        cuts = np.append(cuts, len(chosen))
+        made = {"part": pa.array(parts.astype(np.int64)), "known": pa.array(np.full(len(parts), known))}
+        made |= {name: packed(values[chosen], cuts) for name, values in columns.items()}
+        if hashes is not None:
+            length = np.zeros(len(chosen), np.int64) if known else found.size[chosen] + tail
+            made["words"] = packed(hashes[_stretches(found.at[chosen], length)], np.concatenate([[0], np.cumsum(length)])[cuts])
+        yield pa.RecordBatch.from_pydict(made)
+
+
+def _places(width: int, groups: int, frequent: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = _bundled(block.column("text"), width, frequent)
-            if found is None:
-                continue
-            at, size, prefix = found.at, found.size, found.prefix
-            text_of = found.words.text_of_word()[at]
-            rows = block.column(ROW).to_numpy(zero_copy_only=False)[text_of]
-            start = at - found.words.first[text_of]
-            _, first, which, times = np.unique(found.content(), return_index=True, return_inverse=True, return_counts=True)
-            again = times[which] > 1
-            if again.any():
-                yield _batch(np.full(int(again.sum()), rows[0] % groups), True, prefix[again], rows[again],
-                             start[again], size[again], np.zeros((0, _KEPT), np.uint8), np.zeros(int(again.sum()), int))
-            part = (mix(prefix[first]) % np.uint64(groups)).astype(np.int64)
-            order = first[np.argsort(part, kind="stable")]
-            kept = found.windows[found.members(order)].view(np.uint8).reshape(-1, 8)[:, :_KEPT]
-            yield _batch(np.sort(part), False, prefix[order], rows[order], start[order], size[order], kept, size[order])
+            if found is not None:
+                yield from _dealt(found, block.column(ROW), groups)
+
+    return run
+
+
+def _opened(table: pa.Table, known: bool) -> dict[str, np.ndarray]:
+    """The columns of the bundles that are known to repeat, or of the others."""
+    table = table.filter(pa.compute.equal(table["known"], known))
+    kinds = {"row": np.int64, "start": np.int32, "size": np.int32, "prefix": np.uint64, "words": np.uint64}
+    return {name: unpacked(table[name], kind) for name, kind in kinds.items() if name in table.column_names}
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """The bundles whose prefix has others, and those known to repeat."""
+    known, others = _opened(table, True), _opened(table, False)
+    _, which, times = np.unique(others["prefix"], return_inverse=True, return_counts=True)
+    both = {name: np.concatenate([known[name], others[name][times[which] > 1]]) for name in known}
+    return pa.table({ROW: both["row"], "start": both["start"], "size": both["size"], "prefix": both["prefix"].view(np.int64)})
+
+
+def _with_words(width: int, groups: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words, listed = split_words(block.column("text")), block.column("_spans")
+            hashes, spans = words.hashes(), listed.flatten()
+            start, size, prefix = (spans.field(name).to_numpy(zero_copy_only=False) for name in ("start", "size", "prefix"))
+            at = np.repeat(words.first[:-1], pa.compute.list_value_length(listed).to_numpy(zero_copy_only=False)) + start
+            found = _Bundles(words, window_hashes(hashes, width), at, size.astype(np.int64), prefix.view(np.uint64))
+            yield from _dealt(found, block.column(ROW), groups, hashes, width - 1)
 
     return run
 
 
-def _batch(part, known, prefix, rows, start, size, windows, held) -> pa.RecordBatch:
-    parts, cuts = np.unique(part, return_index=True)
-    cuts = np.append(cuts, len(part))
-    ends = np.concatenate([[0], np.cumsum(held)])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(parts), pa.array(np.full(len(parts), known)), packed(prefix, cuts), packed(rows.astype(np.int64), cuts),
-         packed(start.astype(np.int32), cuts), packed(size.astype(np.int32), cuts), packed(windows, ends[cuts])],
-        names=["part", "known", "prefix", "row", "start", "size", "windows"])
+def deep_suffixes(words: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """The suffixes that share their first ``depth`` words with another one.
+
+    ``suffixes`` are positions in ``words`` with ``depth`` words or more behind them.  Their suffix tree is built from the root
+    down.  The suffixes below a node stand side by side; they are sorted only where the node branches, and one that
+    stands alone is a leaf and needs no further words.
+    """
+    first = np.zeros(min(len(suffixes), 1), np.int64)  # where each node's suffixes begin
+    for level in range(depth):
+        if not len(suffixes):
+            break
+        node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(suffixes))))
+        word = words[suffixes + level]
+        differs = word != word[first][node]
+        if not differs.any():
+            continue
+        branches = np.zeros(len(first), bool)
+        branches[node[differs]] = True
+        inside = np.flatnonzero(branches[node])
+        order = inside[np.lexsort((word[inside], node[inside]))]
+        suffixes, word = suffixes.copy(), word.copy()
+        suffixes[inside], word[inside] = suffixes[order], word[order]
+        begins = np.ones(len(suffixes) + 1, bool)
+        begins[1:-1] = (node[1:] != node[:-1]) | (branches[node[1:]] & (word[1:] != word[:-1]))
+        inner = ~(begins[:-1] & begins[1:])
+        suffixes, first = suffixes[inner], np.flatnonzero(begins[:-1][inner])
+    return suffixes if len(suffixes) > 1 else suffixes[:0]
 
 
 def _repeats(width: int):
     def run(table: pa.Table) -> pa.Table:
-        known = table.filter(table["known"])
-        row, start, size = (unpacked(known[c], t) for c, t in (("row", np.int64), ("start", np.int32), ("size", np.int32)))
-        table = table.filter(pa.compute.invert(table["known"]))
-        rows, starts, sizes = (unpacked(table[c], t) for c, t in (("row", np.int64), ("start", np.int32), ("size", np.int32)))
-        prefix = unpacked(table["prefix"], np.uint64)
-        _, which, times = np.unique(prefix, return_inverse=True, return_counts=True)
-        shared = times[which] > 1
-        windows = unpacked(table["windows"], np.uint8).reshape(-1, _KEPT)[np.repeat(shared, sizes)]
-        rows, starts, sizes, prefix = rows[shared], starts[shared], sizes[shared], prefix[shared]
-        nodes = np.zeros((len(windows), 8), np.uint8)
-        nodes[:, :_KEPT] = windows
-        nodes = nodes.view(np.uint64)[:, 0] | (np.repeat(mix(prefix), sizes) << np.uint64(8 * _KEPT))
-        order = np.argsort(nodes)
-        same = nodes[order[1:]] == nodes[order[:-1]]
-        repeated = np.zeros(len(nodes) + 1, bool)
-        repeated[order[1:][same]] = True
-        repeated[order[:-1][same]] = True
-        first = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        begins = repeated[:-1].copy()
-        begins[1:] &= ~repeated[:-2] | (owner[1:] != owner[:-1])
-        ends = repeated[:-1].copy()
-        ends[:-1] &= ~repeated[1:-1] | (owner[1:] != owner[:-1])
-        at, to = np.flatnonzero(begins), np.flatnonzero(ends)
-        own = owner[at]
+        known, others = _opened(table, True), _opened(table, False)
+        words, sizes = others["words"], others["size"].astype(np.int64)
+        first = np.cumsum(sizes + width - 1) - sizes - width + 1
+        repeated = np.zeros(len(words) + 1, bool)  # a bundle's last words begin no suffix, so bundles stay apart
+        repeated[deep_suffixes(words, _stretches(first, sizes), width)] = True
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated])))
+        at, to = edges[::2], edges[1::2]
+        own = np.searchsorted(first, at, "right") - 1
         return pa.table({
-            ROW: np.concatenate([row, rows[own]]),
-            "start": np.concatenate([start, starts[own] + (at - first[own])]).astype(np.int32),
-            "length": np.concatenate([size + width - 1, to - at + width]).astype(np.int32)})
+            ROW: np.concatenate([known["row"], others["row"][own]]),
+            "start": np.concatenate([known["start"], others["start"][own] + (at - first[own])]).astype(np.int32),
+            "length": np.concatenate([known["size"] + width - 1, to - at + width - 1]).astype(np.int32)})
 
     return run
 
 
 def dealt_bundles(docs: DataFrame, width: int, groups: int, most: int = PREFIX_WINDOWS) -> DataFrame:
-    """All windows, dealt so that equal ones meet in a group and no prefix brings a group more than ``most`` of them."""
-    return docs.select(ROW, "text").mapInArrow(_dealt(width, groups, frequent_prefixes(docs, width, most)), _BUNDLES)
+    """The suffixes that may repeat, with their words, dealt so that equal windows meet in a group.
+
+    No prefix brings a group more than ``most`` suffixes.
+    """
+    places = docs.select(ROW, "text").mapInArrow(_places(width, groups, frequent_prefixes(docs, width, most)), _PLACES)
+    shared = (places.groupBy("part").applyInArrow(_shared, _SHARED).groupBy(ROW)
+              .agg(F.collect_set(F.struct("start", "size", "prefix")).alias("_spans")))
+    # All columns stay, so that a later join of the same table by row key can use the same shuffle.
+    return docs.join(shared, ROW).mapInArrow(_with_words(width, groups * _OVERLAP), _BUNDLES)
 
 
 def repeated_spans(docs: DataFrame, width: int = 35, most: int = PREFIX_WINDOWS) -> DataFrame:
@@ -268,7 +322,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", ROW)]
     keyed = with_row_key(docs.select(*[F.col(f"`{c}`") for c in columns]).withColumn("text", F.col("text").cast("string")), id_column, "text")
     spans = (repeated_spans(keyed, width).groupBy(ROW)
-             .agg(F.collect_list(F.struct("start", "length")).alias("_spans")))
+             .agg(F.collect_set(F.struct("start", "length")).alias("_spans")))
     added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}
     schema = keyed.drop(ROW).withColumns(added).schema
     return keyed.join(spans, ROW, "left").drop(ROW).mapInArrow(_cut(joined, schema.names), schema)

@@ -78,15 +78,26 @@ def test_windows_around_a_frequent_line_are_spread_over_groups(spark):
     texts[7][10:50] = texts[250][10:50]
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], f"{passages.ROW} long, text string").repartition(4)
     assert [level.tolist() for level in passages.frequent_prefixes(docs, 35, 200)] == [[min(ranks)]]
-    sizes = [r["n"] for r in passages.dealt_bundles(docs, 35, 16, 200).groupBy("part")
-             .agg((F.sum(F.octet_length("windows")) / 6).alias("n")).collect()]
-    assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
+    assert [level.tolist() for level in passages.frequent_prefixes(docs, 35, 1 << 20)] == []
+    # Only the two equal passages share a longer prefix, so few other words travel; with the short prefix, those of all texts do.
+    sent = [passages.dealt_bundles(docs, 35, 16, most).agg(F.sum(F.octet_length("words")) / 8).first()[0] for most in (200, 1 << 20)]
+    assert sent[0] < 1000 and sent[1] > 300 * 35
     covered = {k: set() for k in (7, 250)}
     for r in passages.repeated_spans(docs, 35, 200).collect():
         covered[r[passages.ROW]].update(range(r["start"], r["start"] + r["length"]))
     assert covered == {7: set(range(10, 50)), 250: set(range(10, 50))}
 
 
+def test_suffix_trees_find_what_all_pairs_share():
+    pick = random.Random(5)
+    for letters, n, depth in itertools.product((1, 2, 4), (0, 1, 2, 60, 300), (1, 3, 8)):
+        text = np.array([pick.randrange(letters) for _ in range(n + depth)], np.uint64)
+        suffixes = np.array(pick.sample(range(n), n * 2 // 3), np.int64)
+        seen = Counter(tuple(text[k:k + depth]) for k in suffixes)
+        found = passages.deep_suffixes(text, suffixes, depth)
+        assert sorted(found) == sorted(k for k in suffixes if seen[tuple(text[k:k + depth])] > 1)
+
+
 @pytest.mark.parametrize("most", [1, 5, 40])
 def test_passages_are_the_same_however_often_prefixes_are_lengthened(spark, most):
     _, docs = documents(spark)
