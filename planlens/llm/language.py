@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1500) ->
     sample = picked.mapInArrow(_counted, "lang string, places binary, counts binary").toArrow()
     places, values = unpacked(sample["places"], np.uint16), unpacked(sample["counts"], np.float32)
     values = np.sqrt(values) * rarity[places].astype(np.float32)
-    ends = np.cumsum(pa.compute.binary_length(sample["places"]).to_numpy() // 2)
+    ends = np.cumsum(pc.binary_length(sample["places"]).to_numpy() // 2)
     rows = []  # views of the two arrays
     for lang, a, b in zip(sample["lang"].to_pylist(), np.append(0, ends[:-1]) if len(ends) else ends, ends, strict=True):
         values[a:b] /= np.sqrt(values[a:b] @ values[a:b])

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,7 +177,7 @@ def _places(width: int, groups: int, frequent: list[np.ndarray]):
 
 def _opened(table: pa.Table, known: bool) -> dict[str, np.ndarray]:
     """The columns of the bundles that are known to repeat, or of the others."""
-    table = table.filter(pa.compute.equal(table["known"], known))
+    table = table.filter(pc.equal(table["known"], known))
     kinds = {"row": np.int64, "start": np.int32, "size": np.int32, "prefix": np.uint64, "words": np.uint64}
     return {name: unpacked(table[name], kind) for name, kind in kinds.items() if name in table.column_names}
 
@@ -195,7 +196,7 @@ def _with_words(width: int, groups: int):
             words, listed = split_words(block.column("text")), block.column("_spans")
             hashes, spans = words.hashes(), listed.flatten()
             start, size, prefix = (spans.field(name).to_numpy(zero_copy_only=False) for name in ("start", "size", "prefix"))
-            at = np.repeat(words.first[:-1], pa.compute.list_value_length(listed).to_numpy(zero_copy_only=False)) + start
+            at = np.repeat(words.first[:-1], pc.list_value_length(listed).to_numpy(zero_copy_only=False)) + start
             found = _Bundles(words, window_hashes(hashes, width), at, size.astype(np.int64), prefix.view(np.uint64))
             yield from _dealt(found, block.column(ROW), groups, hashes, width - 1)
 
@@ -275,7 +276,7 @@ def _cut(joined: bool, names: list[str]):
         for block in blocks(batches):
             words = split_words(block.column("text"))
             spans = block.column("_spans").flatten()
-            counts = pa.compute.list_value_length(block.column("_spans")).fill_null(0).to_numpy(zero_copy_only=False)
+            counts = pc.list_value_length(block.column("_spans")).fill_null(0).to_numpy(zero_copy_only=False)
             begin = np.repeat(words.first[:-1], counts) + spans.field("start").to_numpy(zero_copy_only=False)
             stop = np.minimum(begin + spans.field("length").to_numpy(zero_copy_only=False), np.repeat(words.first[1:], counts))
             change = np.bincount(begin, minlength=len(words.start) + 1) - np.bincount(stop, minlength=len(words.start) + 1)

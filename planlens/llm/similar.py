@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +131,7 @@ def _deal_keys(groups: int):
             keys = unpacked(batch.column("keys"), np.uint64)
             if not len(keys):
                 continue
-            held = pa.compute.binary_length(batch.column("keys")).to_numpy(zero_copy_only=False) // 8
+            held = pc.binary_length(batch.column("keys")).to_numpy(zero_copy_only=False) // 8
             owner = np.repeat(np.arange(batch.num_rows), held)
             part = (mix(keys) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -171,7 +172,7 @@ def _pivot_sets(shingle: int):
         for block in blocks(batches):
             tokens, sizes = shingle_sets(block.column("text"), shingle)
             places = block.column("places")
-            times = pa.compute.list_value_length(places).to_numpy(zero_copy_only=False)
+            times = pc.list_value_length(places).to_numpy(zero_copy_only=False)
             own = np.repeat(np.arange(len(sizes)), times)
             sets = packed(tokens, np.concatenate([[0], np.cumsum(sizes)]))
             flat = places.flatten()
@@ -200,7 +201,7 @@ def _links(percent: int):
         table = table.take(pa.array(np.sort(first)))
         family, nodes = table["family"].to_numpy(), table["node"].to_numpy()
         tokens = unpacked(table["tokens"], np.uint64)
-        sizes = pa.compute.binary_length(table["tokens"]).to_numpy().astype(np.int64) // 8
+        sizes = pc.binary_length(table["tokens"]).to_numpy().astype(np.int64) // 8
         tokens = mix(tokens ^ np.repeat(mix(family.astype(np.uint64)), sizes))  # families don't meet
         _, tokens, times = np.unique(tokens, return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sizes)), sizes)

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -282,7 +283,7 @@ def train_toxicity_model(texts: DataFrame, rows_per_label: int = 4000) -> Toxici
     keyed = texts.withColumn("key", F.pmod(F.xxhash64("text"), F.lit(2**62)))
     rows = keyed.mapInArrow(sample, "key long, label double, weight double, terms binary").dropDuplicates(["key"]).toArrow().sort_by("key")
     features = np.zeros((rows.num_rows, len(seen)), bool)
-    lengths = pa.compute.binary_length(rows["terms"]).to_numpy() // 2
+    lengths = pc.binary_length(rows["terms"]).to_numpy() // 2
     features[np.repeat(np.arange(rows.num_rows), lengths), unpacked(rows["terms"], np.uint16)] = True
     weights, bias = fit_classifier(features, rows["label"].to_numpy(), rows["weight"].to_numpy())
     used = weights != 0
