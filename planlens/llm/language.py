@@ -24,6 +24,8 @@ from .words import blocks, text_bytes
 #: Places for hashed n-grams.
 PLACES = 1 << 15
 UNKNOWN = "und"
+#: Bytes of text whose n-grams are found at once; a longer text is a run of its own.
+RUN_BYTES = 1 << 19
 _KNOWN_CHARACTERS = 0x32400
 _letters: list[np.ndarray] = []
 
@@ -40,8 +42,20 @@ def _letter_table() -> np.ndarray:
 
 
 def gram_counts(texts: pa.Array) -> Iterator[np.ndarray | None]:
-    """For each text how often the n-grams of each place occur, or None if it has no letter."""
+    """For each text how often the n-grams of each place occur, or None if it has no letter.
+
+    Texts are taken in runs of about RUN_BYTES, as the arrays of a run are some sixty times its size.  The counts
+    of a text fill 256 KB, so callers should not keep those of many texts.
+    """
     data, offsets = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        to = max(int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1, at + 1)
+        yield from _run_counts(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        at = to
+
+
+def _run_counts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray | None]:
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     ends = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     codes = _letter_table()[np.minimum(codes, _KNOWN_CHARACTERS)]
@@ -90,8 +104,9 @@ def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        found = [(k, np.minimum(c, 2**31 - 1)) for k, c in enumerate(gram_counts(block.column("text"))) if c is not None]
-        for k, counts in found:
+        for k, counts in enumerate(gram_counts(block.column("text"))):
+            if counts is None:
+                continue
             places = np.flatnonzero(counts)
             edge = np.array([0, len(places)])
             yield pa.RecordBatch.from_arrays(

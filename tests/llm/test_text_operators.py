@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -309,6 +310,21 @@ def test_hosts_full_of_junk_are_dropped(spark):
     assert {r["doc_id"] for r in got if r["kept"]} == {"prose", "unspaced"}
 
 
+def test_ngram_counts_of_many_texts_need_little_memory(monkeypatch):
+    # Made-up texts.
+    texts = [f"lorem {k} ipsum dolor" for k in range(500)] + ["", "12", None, "é" * 40]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["xx"] * len(texts)})
+    tracemalloc.start()
+    try:
+        found = [b.to_pydict() for b in language._counted(iter([batch]))]
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 501
+    monkeypatch.setattr(language, "RUN_BYTES", 30)
+    assert [b.to_pydict() for b in language._counted(iter([batch]))] == found
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages with letters of their own frequency.
     pick = random.Random(1)
