@@ -4,6 +4,7 @@ import pytest
 from compare import data_dir
 
 from planlens import jobs
+from planlens.operators.joins import join_plan_benefits
 from planlens.plans.ranking import plan_key_premiums
 
 JOBS = ["lowest_premium_plans", "doctor_copay_plans", "free_ambulance_plans", "diabetes_plans",
@@ -49,6 +50,29 @@ def test_benefit_side_is_reduced_before_the_join(spark):
     assert "Aggregate [contract_id" in plan[join_at:]
 
 
+@pytest.mark.parametrize("match_segment", [False])
+def test_copies_of_a_sentence_stay_together(spark, match_segment):
+    plans = spark.createDataFrame([("H1", "001", "0", f"{k:05}") for k in range(20)],
+                                  "contract_id string, plan_id string, segment_id string, county_fips string")
+    services = spark.createDataFrame([("H1", "001", "0", f"sentence {k}") for k in range(30)],
+                                     "contract_id string, plan_id string, segment_id string, benefit string")
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name in settings:
+            spark.conf.set(name, "-1")
+        df = join_plan_benefits(plans, services, match_segment)
+        plan = executed_plan(df)
+        rows = [r["benefit"] for r in df.collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    # The few keys that are spread over tasks are broadcast, so neither side is shuffled for them.
+    assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") == 2
+    assert len(rows) == 600
+    assert sum(a != b for a, b in zip(rows, rows[1:])) == 29
+
+
 def test_hot_keys_can_be_split(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
