@@ -50,7 +50,7 @@ def test_benefit_side_is_reduced_before_the_join(spark):
     assert "Aggregate [contract_id" in plan[join_at:]
 
 
-@pytest.mark.parametrize("match_segment", [False])
+@pytest.mark.parametrize("match_segment", [False, True])
 def test_copies_of_a_sentence_stay_together(spark, match_segment):
     plans = spark.createDataFrame([("H1", "001", "0", f"{k:05}") for k in range(20)],
                                   "contract_id string, plan_id string, segment_id string, county_fips string")
