@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import with_copay
 from ..schemas import JOIN_KEY, PLAN_KEY
+from ..session import ensure_checkpoint_dir
 from .ranking import premium_sentences
 
 
@@ -40,6 +41,8 @@ def cheapest_plans(members: DataFrame, uses: DataFrame, plans: DataFrame, servic
     ``category_code``.  A year costs twelve premiums and the copay of every use, rounded to cents.  Plan keys that lack
     the copay of a category that the member uses don't qualify.  Ties go to the smallest organisation and
     plan name, NULL last.  ``plans`` counts the qualifying plan keys; without any it is 0 and the plan is NULL.
+
+    The distinct price lists go to the checkpoint folder when this is called.
     """
     used, prices = [f"uses_{c}" for c in categories], [f"copay_{c}" for c in categories]
     counts = uses.groupBy("member_id").agg(*[
@@ -48,15 +51,20 @@ def cheapest_plans(members: DataFrame, uses: DataFrame, plans: DataFrame, servic
     needs = members.join(counts, "member_id", "left").select(
         "member_id", "county_fips", *[F.coalesce(c, F.lit(0)).alias(c) for c in used])
     named = F.struct(F.col("org_name").isNull().alias("unnamed"), "org_name", "plan_name")
+    ensure_checkpoint_dir(plans.sparkSession)
+    # Stored, as both steps below read them.
     price_lists = (plan_prices(plans, services, categories).groupBy("county_fips", "prem", *prices)
-                   .agg(F.count("*").alias("plan_keys"), F.min(named).alias("plan")).hint("rebalance"))
+                   .agg(F.count("*").alias("plan_keys"), F.min(named).alias("plan")).checkpoint().hint("rebalance"))
     cost = 12 * F.col("prem")
     for n, price in zip(used, prices):
         cost = cost + F.when(F.col(n) > 0, F.col(n) * F.col(price)).otherwise(0.0)
-    offers = (needs.select(*profile).distinct().hint("rebalance").join(price_lists, "county_fips")
-              .withColumn("yearly_cost", F.round(cost, 2)).where(F.col("yearly_cost").isNotNull())
-              .groupBy(*profile).agg(F.sum("plan_keys").alias("plans"), F.min(F.struct("yearly_cost", "plan")).alias("best"))
-              .hint("rebalance"))
+    cost = F.round(cost, 2)
+    # Numbers alone are summed up by hashing.  A minimum of names needs sorted rows, so it is left to the lists that cost least.
+    least = (needs.select(*profile).distinct().hint("rebalance").join(price_lists, "county_fips")
+             .withColumn("cost", cost).where(F.col("cost").isNotNull())
+             .groupBy(*profile).agg(F.sum("plan_keys").alias("plans"), F.min("cost").alias("yearly_cost")))
+    offers = (least.hint("rebalance").join(price_lists, "county_fips").where(cost == F.col("yearly_cost"))
+              .groupBy(*profile, "plans", "yearly_cost").agg(F.min("plan").alias("plan")).hint("rebalance"))
     return needs.join(offers, profile, "left").select(
-        "member_id", "county_fips", "best.plan.org_name", "best.plan.plan_name", "best.yearly_cost",
+        "member_id", "county_fips", "plan.org_name", "plan.plan_name", "yearly_cost",
         F.coalesce("plans", F.lit(0)).cast("long").alias("plans"))

@@ -112,3 +112,17 @@ def test_cheapest_plan_depends_on_the_care_used(spark):
     got = {r["member_id"]: tuple(r)[2:] for r in cheapest_plans(members, uses, plans, services, ["5", "10"]).collect()}
     assert got == {1: ("B", "low premium", 12.0, 3), 2: ("A", "low copay", 120.0, 2), 3: (None, None, None, 0),
                    4: (None, None, None, 0), 5: (None, None, None, 0)}
+
+
+def test_cheapest_plans_compare_costs_without_sorting_all_offers(spark):
+    names = [("H1", None), ("H2", "C"), ("H3", "B"), ("H4", "A")]
+    plans = spark.createDataFrame([(c, "001", "0", org, f"plan of {c}", "01001") for c, org in names], PLANS)
+    # With one visit the first three cost 24 dollars a year, by different prices.
+    services = spark.createDataFrame([premium("H1", 1), copay("H1", 12), premium("H2", 2), copay("H2", 0), premium("H3", "1.50"),
+                                      copay("H3", 6), premium("H4", 3), copay("H4", 0)], SERVICES)
+    members = spark.createDataFrame([(1, "01001")], "member_id long, county_fips string")
+    uses = spark.createDataFrame([(1, "10")], "member_id long, category_code string")
+    df = cheapest_plans(members, uses, plans, services, ["10"])
+    assert [tuple(r) for r in df.collect()] == [(1, "01001", "B", "plan of H3", 24.0, 4)]
+    counted = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "sum(plan_keys" in line]
+    assert counted and all("HashAggregate" in line and "Object" not in line for line in counted)
