@@ -1,5 +1,8 @@
 """Physical plans: filters reach the scan, no Python runs per row, no cross products."""
 
+import random
+from pathlib import Path
+
 import pytest
 from compare import data_dir
 
@@ -73,6 +76,20 @@ def test_copies_of_a_sentence_stay_together(spark, match_segment):
     assert sum(a != b for a, b in zip(rows, rows[1:])) == 29
 
 
+@pytest.mark.parametrize("match_segment", [False, True])
+def test_files_hold_a_sentence_once(spark, scratch, match_segment):
+    pick = random.Random(3)
+    keys = [(f"H{k}", "001", "0") for k in range(100)]
+    plans = spark.createDataFrame([(*key, f"{c:05}") for key in keys for c in range(50)],
+                                  "contract_id string, plan_id string, segment_id string, county_fips string")
+    sentences = [(*key, "".join(pick.choices("abcdefghijklmnop", k=8000))) for key in keys for _ in range(4)]
+    services = spark.createDataFrame(sentences, "contract_id string, plan_id string, segment_id string, benefit string")
+    out = f"{scratch}/pairs"
+    join_plan_benefits(plans, services, match_segment).write.parquet(out)
+    assert spark.read.parquet(out).count() == 20_000
+    assert sum(f.stat().st_size for f in Path(out).glob("*.parquet")) < 1.5 * 8000 * len(sentences)
+
+
 def test_hot_keys_can_be_split(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
