@@ -126,8 +126,12 @@ def _index_keys(shingle: int, percent: int, levels):
 
 
 def _deal_keys(groups: int):
+    """Sends keys to their groups; of equal sets in a batch, one is sent."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            _, first = np.unique(batch.column("node").to_numpy(zero_copy_only=False), return_index=True)
+            batch = batch.take(pa.array(np.sort(first)))
             keys = unpacked(batch.column("keys"), np.uint64)
             if not len(keys):
                 continue
@@ -153,8 +157,11 @@ def _pivots(percent: int):
         _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
         shared = times[which] > 1
         keys, nodes, sizes = keys[shared], nodes[shared], sizes[shared]
-        order = np.lexsort((sizes, keys))
+        order = np.lexsort((nodes, sizes, keys))
         keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+        new = np.ones(len(keys), bool)  # equal sets come from several batches
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        keys, nodes, sizes = keys[new], nodes[new], sizes[new]
         begins = np.ones(len(keys), bool)
         begins[1:] = (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
         at = np.flatnonzero(begins)
@@ -289,9 +296,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     groups = text_groups(keyed)
     sets = stored(keyed.select(ROW, "text").mapInArrow(
         _index_keys(shingle, percent, levels), f"{ROW} long, n_shingles long, node long, keys binary"), "shingle-sets")
-    distinct = sets.where("node IS NOT NULL").groupBy("node").agg(
-        F.min_by(F.struct(ROW, "n_shingles", "keys"), ROW).alias("one")).select("node", "one.*")
-    members = stored(distinct.select("node", "n_shingles", "keys")
+    members = stored(sets.where("node IS NOT NULL").select("node", "n_shingles", "keys")
                      .mapInArrow(_deal_keys(groups), "part long, keys binary, nodes binary, sizes binary")
                      .groupBy("part").applyInArrow(_pivots(percent), "pivot long, node long").distinct(), "pivots")
     sizes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("n_shingles").alias("n"), F.min(ROW).alias(ROW))
@@ -321,7 +326,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_column: str = "doc_id") -> DataFrame:
-    """Keeps one row of each group of :func:`similar_documents`, the one with the smallest id, and all columns."""
+    """Keeps one row of each group of :func:`similar_documents`, the one with the smallest id, and all columns.
+
+    Only rows that occur more than once are grouped to keep one of them; the texts of all others stay where they are
+    as long as the list of near copies can be broadcast.
+    """
     groups = similar_documents(docs, percent, shingle, id_column)
-    others = stored(groups.where(F.col(ROW) != F.col("first_row")).select(ROW).distinct(), "near-copies")
-    return with_row_key(docs, id_column, "text").join(others, ROW, "left_anti").dropDuplicates([ROW]).drop(ROW)
+    marked = stored(groups.groupBy(ROW).agg(F.max(F.col(ROW) != F.col("first_row")).alias("copy"), F.count("*").alias("times"))
+                    .where("copy OR times > 1"), "marked-rows")
+    others = stored(marked.where("copy").select(ROW), "near-copies")
+    repeated = stored(marked.where("NOT copy").select(ROW), "repeated-rows")
+    rows = with_row_key(docs, id_column, "text")
+    once = rows.join(others, ROW, "left_anti").join(repeated, ROW, "left_anti")
+    return once.unionByName(rows.join(repeated, ROW, "left_semi").dropDuplicates([ROW])).drop(ROW)

@@ -169,6 +169,16 @@ def test_frequent_shingles_are_found_in_pairs(spark, monkeypatch):
     assert count == similar.drop_near_copies(docs, 90, 3).count()
 
 
+def test_only_repeated_rows_are_grouped_to_drop_copies(spark):
+    pick = random.Random(5)
+    texts = [" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(30)]
+    rows = [*enumerate(texts), (3, texts[3]), (3, texts[3]), *[(100 + k, texts[4]) for k in range(40)], (200, texts[5] + " more")]
+    kept = similar.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan[plan.index("Aggregate"):]
+    assert sorted(map(tuple, kept.collect())) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_wise_encoding_equals_the_tokenizer(name):
     import pyarrow as pa
