@@ -23,10 +23,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import counter_row, packed, stored, summed, text_groups, unpacked
+from .rows import COUNTS, counter_rows, packed, stored, summed, text_groups, unpacked
 from .words import Words, blocks, mix, split_words
 
 CLASSES = 64
@@ -41,6 +42,8 @@ _FIRST_TYPES = 1024
 #: Common words that one round moves at most.
 _MOVED = 1 << 15
 _SWEEPS, _ROUNDS = 12, 4
+#: Texts are scored in blocks of this many bytes, and their types are counted in runs of that many.
+_SCORED_BYTES, _RUN_BYTES = 1 << 20, 4 << 20
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -155,24 +158,31 @@ class ClassModel:
 
 
 def _encoded(model):
-    """Texts as types, one row for each block, with the hashes of uncommon words beside them."""
+    """Texts as types, one row for each, with the hashes of uncommon words beside them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = split_words(block.column("text"), lower=True)
             hashes = words.hashes()
             kinds = model.value.types(words, hashes)
-            rare = hashes[kinds <= ENDINGS]
+            uncommon = kinds <= ENDINGS
+            cuts = np.concatenate([[0], np.cumsum(uncommon)])[words.first]
             kinds = np.insert(kinds, words.first[1:], 0).astype(np.uint32)
-            yield pa.RecordBatch.from_arrays([packed(kinds, np.array([0, len(kinds)])), packed(rare, np.array([0, len(rare)]))],
-                                             names=["types", "rare"])
+            yield pa.RecordBatch.from_arrays(
+                [packed(kinds, words.first + np.arange(len(words.first))), packed(hashes[uncommon], cuts)], names=["types", "rare"])
 
     return run
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Types and uncommon words of several whole texts at a time."""
     for batch in batches:
-        for types, rare in zip(batch.column("types"), batch.column("rare"), strict=True):
-            yield np.frombuffer(types.as_buffer(), np.uint32).astype(np.int64), np.frombuffer(rare.as_buffer(), np.uint64)
+        types, rare = batch.column("types"), batch.column("rare")
+        ends = np.cumsum(pc.binary_length(types).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            to = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _RUN_BYTES, "right")), at + 1)
+            yield unpacked(types.slice(at, to - at), np.uint32).astype(np.int64), unpacked(rare.slice(at, to - at), np.uint64)
+            at = to
 
 
 def _pairs(kinds: np.ndarray, n: int) -> np.ndarray:
@@ -188,11 +198,11 @@ def _first_classes(encoded: DataFrame, model: ClassModel, endings: np.ndarray) -
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_FIRST_TYPES ** 2, np.int64)
-        for types, _ in _rows(batches):
+        for types, _ in _runs(batches):
             total += _pairs(stands_for[types], _FIRST_TYPES)
-        yield counter_row(total)
+        yield counter_rows(total)
 
-    pairs = summed(encoded.mapInArrow(tally, "counts binary"))
+    pairs = summed(encoded.mapInArrow(tally, COUNTS))
     pairs = pairs if len(pairs) else np.zeros(_FIRST_TYPES ** 2, np.int64)
     return exchange_clusters(pairs.reshape(_FIRST_TYPES, _FIRST_TYPES))[stands_for]
 
@@ -205,7 +215,7 @@ def exchange_round(encoded: DataFrame, of: np.ndarray, group: int, groups: int)
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joint, itself = np.zeros(joint_size, np.int64), np.zeros(n, np.int64)
         after, before = np.zeros(n * CLASSES, np.int64), np.zeros(n * CLASSES, np.int64)
-        for types, _ in _rows(batches):
+        for types, _ in _runs(batches):
             kinds = of[types]
             joint += _pairs(kinds, CLASSES)
             previous = np.concatenate([[0], types[:-1]])
@@ -215,7 +225,7 @@ def exchange_round(encoded: DataFrame, of: np.ndarray, group: int, groups: int)
             after += np.bincount(previous[at] // groups * CLASSES + kinds[at], minlength=len(after))
             at = at[types[at] == previous[at]]
             itself += np.bincount(types[at] // groups, minlength=n)
-        yield counter_row(np.concatenate([joint, itself, after, before]))
+        yield counter_rows(np.concatenate([joint, itself, after, before]))
 
     def choose(total: np.ndarray) -> np.ndarray:
         joint, itself, after, before = np.split(total, np.cumsum([joint_size, n, n * CLASSES])) if len(total) > 1 else [total] * 4
@@ -226,7 +236,7 @@ def exchange_round(encoded: DataFrame, of: np.ndarray, group: int, groups: int)
         here = np.arange(n)
         return np.where(gains[here, best] > gains[here, own] + 1e-9, best, own)
 
-    chosen = summed(encoded.mapInArrow(tally, "counts binary"), choose)
+    chosen = summed(encoded.mapInArrow(tally, COUNTS), choose)
     chosen = chosen.copy() if len(chosen) else own.copy()
     if group == 0:
         chosen[0] = 0
@@ -236,7 +246,7 @@ def exchange_round(encoded: DataFrame, of: np.ndarray, group: int, groups: int)
 def _deal_uncommon(of: np.ndarray, parts: int):
     """Uncommon words with the classes before and after them and that of their ending, dealt by word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for types, rare in _rows(batches):
+        for types, rare in _runs(batches):
             at = np.flatnonzero((types > 0) & (types <= ENDINGS))
             kinds = of[types]
             before = np.where(at > 0, kinds[at - 1], 0)
@@ -305,13 +315,13 @@ def train_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.zeros(2 * CLASSES * CLASSES, np.int64)
-        for types, _ in _rows(batches):
+        for types, _ in _runs(batches):
             kinds, before = of[types], np.concatenate([[0], of[types[:-1]]])
             for k, at in enumerate((slice(None), (types == 0) | (types > ENDINGS))):
                 both[k * CLASSES ** 2:(k + 1) * CLASSES ** 2] += np.bincount(before[at] * CLASSES + kinds[at], minlength=CLASSES ** 2)
-        yield counter_row(both)
+        yield counter_rows(both)
 
-    both = summed(encoded.mapInArrow(tally, "counts binary"))
+    both = summed(encoded.mapInArrow(tally, COUNTS))
     every, joint = (both if len(both) else np.zeros(2 * CLASSES ** 2)).reshape(2, CLASSES, CLASSES).astype(np.float64)
     parts = 4 * text_groups(texts)
     uncommon = stored(encoded.mapInArrow(_deal_uncommon(of, parts), "part long, words binary, places binary")
@@ -330,21 +340,11 @@ def train_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     return model, uncommon
 
 
-def score_texts(docs: DataFrame, model: ClassModel, uncommon: DataFrame, id_columns: list[str]) -> DataFrame:
-    """Adds scores to ``id_columns`` for every row.
-
-    ``n_tokens`` counts words and one end, ``n_known`` those seen in training.  ``base_score`` is the log10
-    probability of the text by smoothed word frequency alone, ``score`` that by the class model; ``train_tokens`` is
-    the number of tokens learned from.  Null and empty texts consist of their end.  A model learned
-    from no text still gives finite scores.
-    """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    texts = docs.select(F.struct(*id_columns).alias("ids"), F.col("text").cast("string").alias("text"))
-
+def _scored(shared):
+    """Scores of texts without their uncommon words, which are listed beside them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for block in blocks(batches):
+        for block in blocks(batches, most=_SCORED_BYTES):
             words = split_words(block.column("text"), lower=True)
             hashes, first = words.hashes(), words.first
             types = model.types(words, hashes)
@@ -366,9 +366,24 @@ def score_texts(docs: DataFrame, model: ClassModel, uncommon: DataFrame, id_colu
                  pa.array(sums[2].astype(np.int64) + (model.ends > 0)), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), rare)],
                 names=["ids", "n_tokens", "steps", "logs", "known", "rare"])
 
+    return run
+
+
+def score_texts(docs: DataFrame, model: ClassModel, uncommon: DataFrame, id_columns: list[str]) -> DataFrame:
+    """Adds scores to ``id_columns`` for every row.
+
+    ``n_tokens`` counts words and one end, ``n_known`` those seen in training.  ``base_score`` is the log10
+    probability of the text by smoothed word frequency alone, ``score`` that by the class model; ``train_tokens`` is
+    the number of tokens learned from.  Null and empty texts consist of their end.  A model learned
+    from no text still gives finite scores.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    texts = docs.select(F.struct(*id_columns).alias("ids"), F.col("text").cast("string").alias("text"))
+
     schema = (f"ids {texts.schema['ids'].dataType.simpleString()}, n_tokens long, steps double, logs double, known long, "
               "rare array<struct<word: bigint, before: bigint, ending: bigint>>")
-    scored = stored(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    scored = stored(texts.mapInArrow(_scored(shared), schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
     steps = model.follow - model.spread
     table = spark.createDataFrame([(a, b, float(steps[a, b])) for a in range(CLASSES) for b in range(CLASSES)],
                                   "before long, class long, step double")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import counter_row, packed, summed, unpacked
+from .rows import COUNTS, counter_rows, packed, summed, unpacked
 from .words import blocks, text_bytes
 
 #: Places for hashed n-grams.
@@ -99,7 +99,7 @@ def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             if counts is not None:
                 total[:-1] += counts > 0
                 total[-1] += 1
-    yield counter_row(total)
+    yield counter_rows(total)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1500) ->
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.ones(PLACES), np.zeros((PLACES, 0)))
-    frequency = summed(labelled.select("text").mapInArrow(_document_frequency, "counts binary"))
+    frequency = summed(labelled.select("text").mapInArrow(_document_frequency, COUNTS))
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     picked = sampled_texts(labelled, sizes, rows_per_language)
     sample = picked.mapInArrow(_counted, "lang string, places binary, counts binary").toArrow()

@@ -72,34 +72,49 @@ def unpacked(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
     return np.concatenate(parts).view(dtype) if parts else np.zeros(0, dtype)
 
 
-_PARTIAL_SUMS = 16
+#: Columns of :func:`counter_rows`.
+COUNTS = "part int, counts binary"
+#: Entries of an array of counts that travel in one row.
+_ENTRIES = 1 << 16
+#: Tasks whose counts are added up first, part by part.
+_TASKS = 32
 
 
-def counter_row(total: np.ndarray) -> pa.RecordBatch:
-    """One row that holds a whole array of counts, for :func:`summed`."""
-    return pa.RecordBatch.from_arrays([packed(total.astype(np.int32), np.array([0, len(total)]))], names=["counts"])
+def counter_rows(total: np.ndarray) -> pa.RecordBatch:
+    """An array of counts, part by part, for :func:`summed`."""
+    cuts = np.append(np.arange(0, len(total), _ENTRIES), len(total))
+    return pa.RecordBatch.from_arrays([pa.array(range(len(cuts) - 1), pa.int32()), packed(total.astype(np.int32), cuts)],
+                                      names=["part", "counts"])
+
+
+def _added(kind):
+    def run(table: pa.Table) -> pa.Table:
+        total = np.int64(0)
+        for row in table["counts"]:
+            total = total + np.frombuffer(row.as_buffer(), kind)
+        return pa.table({"part": table["part"][:1], "counts": packed(total, np.array([0, len(total)]))})
+
+    return run
 
 
 def summed(tallies: DataFrame, finish: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """Adds up equally long arrays of counts, one from each task, and brings the sum to the driver.
 
-    Tasks read the arrays one after another, so memory and result have the size of one array.  ``finish`` turns
-    the sum, while still in its task, into a smaller array.
+    Arrays are added part by part, so no task holds more than one whole array, however many tasks have counted.  ``finish``
+    turns the sum, while still in its task, into a smaller array.
     """
-    def add(kind, last):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                for row in batch.column("counts"):
-                    counts = np.frombuffer(row.as_buffer(), kind)
-                    total = counts.astype(np.int64) if total is None else total + counts
-            if total is not None:
-                total = finish(total) if last and finish else total
-                yield pa.RecordBatch.from_arrays([packed(total, np.array([0, len(total)]))], names=["counts"])
-
-        return run
-
-    partial = tallies.repartition(_PARTIAL_SUMS).mapInArrow(add(np.int32, False), "counts binary")
-    rows = partial.repartition(1).mapInArrow(add(np.int64, True), "counts binary").collect()
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {}
+        for batch in batches:
+            for part, row in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                parts[part] = np.frombuffer(row.as_buffer(), np.int64)
+        if parts:
+            total = np.concatenate([parts[k] for k in sorted(parts)])
+            total = finish(total) if finish else total
+            yield pa.RecordBatch.from_arrays([packed(total, np.array([0, len(total)]))], names=["counts"])
+
+    some = tallies.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS)).groupBy("part", "tasks").applyInArrow(_added(np.int32), COUNTS)
+    parts = some.groupBy("part").applyInArrow(_added(np.int64), COUNTS)
+    rows = parts.repartition(1).mapInArrow(whole, "counts binary").collect()
     kind = finish(np.zeros(1, np.int64)).dtype if finish else np.int64
     return np.frombuffer(rows[0][0], kind) if rows else np.zeros(0, kind)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from planlens.operators.graph import connected_components
 
-from .rows import ROW, counter_row, packed, stored, summed, text_groups, unpacked, with_row_key
+from .rows import COUNTS, ROW, counter_rows, packed, stored, summed, text_groups, unpacked, with_row_key
 from .words import blocks, mix, split_words, window_hashes
 
 #: The table of shingle counts has two to this power entries, whatever the size of the collection.
@@ -73,7 +73,7 @@ def _tally(shingle: int):
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for block in blocks(batches):
             total += np.bincount(_slots(shingle_sets(block.column("text"), shingle)[0]), minlength=len(total))
-        yield counter_row(np.minimum(total, 2**31 - 1))
+        yield counter_rows(np.minimum(total, 2**31 - 1))
 
     return run
 
@@ -83,7 +83,7 @@ def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
     def levels(total: np.ndarray) -> np.ndarray:
         return np.minimum(total * _LEVELS // max(int(total.sum()) // len(total), 1), 65535).astype(np.uint16)
 
-    return summed(docs.select("text").mapInArrow(_tally(shingle), "counts binary"), levels)
+    return summed(docs.select("text").mapInArrow(_tally(shingle), COUNTS), levels)
 
 
 def _index_keys(shingle: int, percent: int, levels):

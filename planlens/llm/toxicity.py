@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import counter_row, packed, stored, summed, unpacked
+from .rows import COUNTS, counter_rows, packed, stored, summed, unpacked
 from .words import Words, blocks, mix, split_words
 
 #: Everything in ASCII that is neither a letter nor a digit.
@@ -119,9 +119,9 @@ def suggested_terms(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(len(shared.value), np.int64)
         for block in blocks(batches):
             total += np.bincount(_Terms.of(block.column("text")).present(shared.value)[1].astype(np.int64), minlength=len(total))
-        yield counter_row(total)
+        yield counter_rows(total)
 
-    n_clean = summed(labelled.where("toxic = 0").select("text").mapInArrow(tally, "counts binary"))
+    n_clean = summed(labelled.where("toxic = 0").select("text").mapInArrow(tally, COUNTS))
     n_clean = n_clean.astype(np.float64) if len(n_clean) else np.zeros(len(terms))
     sizes = dict(labelled.groupBy("toxic").count().collect())
     share = sizes[1] / (sizes[1] + sizes.get(0, 0))

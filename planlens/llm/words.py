@@ -150,12 +150,12 @@ def windows_inside(counts: np.ndarray, width: int) -> np.ndarray:
     return (left >= width)[:max(len(left) - width + 1, 0)]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts Arrow batches into blocks of whole rows with at most BLOCK_BYTES of text, one row at least."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts Arrow batches into blocks of whole rows with at most ``most`` bytes of text, one row at least."""
     for batch in batches:
         at = 0
         _, offsets = text_bytes(batch.column(column))
         while at < batch.num_rows:
-            to = max(int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1, at + 1)
+            to = max(int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1, at + 1)
             yield batch.slice(at, to - at)
             at = to

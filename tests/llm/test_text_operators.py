@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from planlens.llm import chat, class_model, decontaminate, language, packing, passages, quality, similar, token_files, tokens, words
-from planlens.llm.rows import tokenizer_file
+from planlens.llm.rows import COUNTS, counter_rows, summed, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -358,6 +358,18 @@ def test_copies_of_a_text_are_learned_once(spark):
     assert Counter(r["lang"] for r in sample.collect()) == {"xa": 51, "xb": 1}
 
 
+def test_counts_are_added_part_by_part(spark):
+    def tally(batches):
+        for _ in batches:
+            yield counter_rows(np.arange(200_000))
+
+    assert max(len(row.as_py()) for row in counter_rows(np.arange(200_000)).column("counts")) <= 4 * 65536
+    tallies = spark.range(0, 40, 1, 40).mapInArrow(tally, COUNTS)
+    assert np.array_equal(summed(tallies), 40 * np.arange(200_000))
+    assert np.array_equal(summed(tallies, lambda total: total[-2:]), 40 * np.arange(199_998, 200_000))
+    assert not len(summed(tallies.where("part < 0")))
+
+
 def test_class_model_beats_word_frequency(spark):
     # Made-up text in which nouns and verbs take turns.
     pick = random.Random(5)
