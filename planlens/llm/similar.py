@@ -11,7 +11,9 @@ exact.  It finds candidates by token-combination prefixes:
 3. Sets under one key split where sizes differ too much to link.  What remains is
    tied to the smallest set of the bucket, its pivot.  Sets that share a key
    share a pivot, so comparing the sets of each pivot misses no link.
-4. Sets of a pivot are compared if they share one of the rarest shingles that the
+4. Most sets share a key by chance.  Each set has a sketch, its shingles counted in a few bins.  Sketches differ by no
+   more than the sets do, so a set whose sketch is far from all others of its pivot links with none of them and is left out.
+5. Sets of a pivot are compared if they share one of the rarest shingles that the
    pivot's sets have in common.  A set that already belongs to a component is not
    compared with that component again, so a family of near copies yields one link
    for each member, not one for each pair.
@@ -43,6 +45,12 @@ PAIRED_UP_TO = 1024
 COMPARED_BYTES = 32 << 20
 #: Links that a task shortens at a time, before components are joined across tasks.
 LINKS_PER_TASK = 1_000_000
+#: Bins of a sketch.
+SKETCH_BINS = 64
+#: Sketches are compared for pivots with up to this many sets; larger ones are families of near copies.
+SKETCHED_SETS = 1000
+#: Rows to be compared are marked in a map of two to this power bits, so that other texts are not shuffled.
+MAP_BITS = 24
 _LEVELS = 256
 _FREQUENT = 4 * _LEVELS
 
@@ -97,8 +105,11 @@ def _index_keys(shingle: int, percent: int, levels):
             ends = np.cumsum(sizes)
             nodes, keys, held = np.zeros(len(sizes), np.int64), [], np.zeros(len(sizes), np.int64)
             digests = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)])
+            sketches = np.zeros((len(sizes), SKETCH_BINS), np.uint8)
+            bins = (mix(tokens) % np.uint64(SKETCH_BINS)).astype(np.int64)
             for d in np.flatnonzero(sizes):
                 n, a, b = int(sizes[d]), ends[d] - sizes[d], ends[d]
+                sketches[d] = np.minimum(np.bincount(bins[a:b], minlength=SKETCH_BINS), 255)
                 nodes[d] = mix(digests[b:b + 1] - digests[a:a + 1] + np.uint64(n)).view(np.int64)[0]
                 prefix = n + (-percent * n // 100) + 1  # n - ceil(percent / 100 * n) + 1
                 own, rank = tokens[a:b], ranks[a:b]
@@ -119,8 +130,8 @@ def _index_keys(shingle: int, percent: int, levels):
             cuts = np.concatenate([[0], np.cumsum(held)])
             yield pa.RecordBatch.from_arrays(
                 [block.column(ROW), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
-                 packed(np.concatenate(keys) if keys else np.zeros(0, np.uint64), cuts)],
-                names=[ROW, "n_shingles", "node", "keys"])
+                 packed(np.concatenate(keys) if keys else np.zeros(0, np.uint64), cuts), packed(sketches, np.arange(len(sizes) + 1))],
+                names=[ROW, "n_shingles", "node", "keys", "sketch"])
 
     return run
 
@@ -174,6 +185,51 @@ def _pivots(percent: int):
     return run
 
 
+def _near_sketches(percent: int):
+    """Sets whose sketch is near enough to that of another set of their pivot."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pivot")
+        pivots, sizes = table["pivot"].to_numpy(), table["n"].to_numpy()
+        sketches = unpacked(table["sketch"], np.uint8).reshape(-1, SKETCH_BINS).astype(np.int16)
+        cuts = np.append(np.flatnonzero(np.concatenate([[True], pivots[1:] != pivots[:-1]])), len(pivots))
+        near = np.zeros(len(pivots), bool)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            for k in range(a, b):
+                apart = np.abs(sketches[a:b] - sketches[k]).sum(1, dtype=np.int64)
+                # Linked sets differ in at most (100 - percent) / (100 + percent) of both sizes.
+                near[k] = np.count_nonzero((100 + percent) * apart <= (100 - percent) * (sizes[a:b] + sizes[k])) > 1
+        return table.select(["pivot", "node"]).filter(pa.array(near))
+
+    return run
+
+
+def _row_map(table: pa.Table) -> pa.Table:
+    """The bits of one part of the map of rows."""
+    slots = np.zeros(1 << 16, bool)
+    slots[table["slot"].to_numpy() % len(slots)] = True
+    return pa.table({"part": table["part"][:1], "bits": packed(np.packbits(slots), np.array([0, len(slots) // 8]))})
+
+
+def _marked_rows(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts whose row key is in ``rows``, and a few others."""
+    slot = F.pmod(F.col(ROW), F.lit(1 << MAP_BITS))
+    parts = (rows.select(slot.alias("slot")).distinct().withColumn("part", F.floor(F.col("slot") / (1 << 16)))
+             .groupBy("part").applyInArrow(_row_map, "part long, bits binary").collect())
+    whole = np.zeros((1 << MAP_BITS - 16, 1 << 13), np.uint8)
+    for part, bits in parts:
+        whole[part] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(whole.ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(ROW).to_numpy() & ((1 << MAP_BITS) - 1)
+            marked = shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
+            yield batch.filter(pa.array(marked.astype(bool)))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def _pivot_sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -295,11 +351,17 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     levels = spark.sparkContext.broadcast(frequency_levels(keyed, shingle))
     groups = text_groups(keyed)
     sets = stored(keyed.select(ROW, "text").mapInArrow(
-        _index_keys(shingle, percent, levels), f"{ROW} long, n_shingles long, node long, keys binary"), "shingle-sets")
+        _index_keys(shingle, percent, levels), f"{ROW} long, n_shingles long, node long, keys binary, sketch binary"), "shingle-sets")
     members = stored(sets.where("node IS NOT NULL").select("node", "n_shingles", "keys")
                      .mapInArrow(_deal_keys(groups), "part long, keys binary, nodes binary, sizes binary")
                      .groupBy("part").applyInArrow(_pivots(percent), "pivot long, node long").distinct(), "pivots")
     sizes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("n_shingles").alias("n"), F.min(ROW).alias(ROW))
+    crowds = members.groupBy("pivot").agg(F.count("*").alias("crowd")).hint("rebalance")
+    crowded = members.join(crowds, "pivot")
+    sketches = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch"))
+    near = (crowded.where(F.col("crowd") <= SKETCHED_SETS).join(sketches, "node")
+            .groupBy(F.pmod("pivot", F.lit(groups)).alias("part")).applyInArrow(_near_sketches(percent), "pivot long, node long"))
+    members = stored(near.union(crowded.where(F.col("crowd") > SKETCHED_SETS).select("pivot", "node")), "near-sets")
     placed = members.join(sizes, "node")
     # A pivot with more than fits one task is cut into parts; each pair of parts meets in a task of its own.
     cuts = members.join(sizes, "node").groupBy("pivot").agg(
@@ -310,7 +372,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
                          lambda other: F.xxhash64("pivot", F.least(own, other), F.greatest(own, other)))
     places = (placed.join(cuts, "pivot").select(ROW, "node", F.explode(family).alias("family"))
               .groupBy(ROW, "node").agg(F.collect_list(F.struct(F.pmod("family", F.lit(parts)).alias("part"), "family")).alias("places")))
-    links = stored(keyed.select(ROW, "text").join(places, ROW)
+    places = stored(places, "set-places")
+    links = stored(_marked_rows(keyed.select(ROW, "text"), places).join(places, ROW)
                    .mapInArrow(_pivot_sets(shingle), "part long, family long, node long, tokens binary")
                    .groupBy("part").applyInArrow(_links(percent), "node long, via long"), "set-links")
     short = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_shorten, "node long, via long").distinct()

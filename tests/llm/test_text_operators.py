@@ -358,6 +358,23 @@ def test_copies_of_a_text_are_learned_once(spark):
     assert Counter(r["lang"] for r in sample.collect()) == {"xa": 51, "xb": 1}
 
 
+def test_sets_that_share_a_key_by_chance_are_not_compared():
+    pick = np.random.default_rng(3)
+    kinds = pick.integers(0, similar.SKETCH_BINS, (40, 400))
+    kinds[1::8] = kinds[::8]
+    kinds[1::8, :20] = pick.integers(0, similar.SKETCH_BINS, (5, 20))  # 380 of 420 shingles are shared
+    sketches = [np.bincount(k, minlength=similar.SKETCH_BINS).astype(np.uint8).tobytes() for k in kinds]
+    table = pa.table({"pivot": np.arange(40) // 8 % 2, "node": np.arange(40), "n": np.full(40, 400), "sketch": sketches})
+    near = similar._near_sketches(90)(table)
+    assert sorted(near["node"].to_pylist()) == [k for k in range(40) if k % 8 < 2]
+
+
+def test_only_marked_texts_are_shuffled(spark):
+    texts = spark.range(-500, 500).select((F.col("id") * 7919).alias(similar.ROW), F.lit("x").alias("text"))
+    rows = texts.where(F.col(similar.ROW) % 5 == 0).select(similar.ROW)
+    assert sorted(similar._marked_rows(texts, rows).select(similar.ROW).collect()) == sorted(rows.collect())
+
+
 def test_counts_are_added_part_by_part(spark):
     def tally(batches):
         for _ in batches:
