@@ -43,6 +43,10 @@ COUNTER_BITS = 21
 PAIRED_UP_TO = 1024
 #: Bytes of shingles compared in one task at most; the sets of a larger pivot meet in several tasks, part by part.
 COMPARED_BYTES = 32 << 20
+#: Bytes of shingles in one group of small families, on average.
+FAMILIES_BYTES = 4 << 20
+#: Sets compared with another one at a time.
+SETS_AT_ONCE = 1024
 #: Links that a task shortens at a time, before components are joined across tasks.
 LINKS_PER_TASK = 1_000_000
 #: Bins of a sketch.
@@ -254,65 +258,79 @@ def _positions(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
+def _family_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that hold together each group of similar sets of one family.  Shingles are sorted in each set."""
+    values = np.concatenate(sets)
+    values.sort()
+    values = np.unique(values[1:][values[1:] == values[:-1]])  # the shingles that sets have in common
+    if not len(values):
+        return
+    sizes = np.array([len(own) for own in sets])
+    places = (np.searchsorted(values, own) for own in sets)
+    held = [at[values.take(at, mode="clip") == own].astype(np.int32) for at, own in zip(places, sets, strict=True)]
+    starts = np.concatenate([[0], np.cumsum([len(own) for own in held])])
+    tokens = np.concatenate(held)
+    del held
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), np.diff(starts))
+
+    def postings(open_sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = open_sets[owner]
+        both = tokens[kept].astype(np.int64)
+        both <<= 32
+        both |= owner[kept]
+        both.sort()
+        return both.astype(np.int32), np.searchsorted(both, np.arange(len(values) + 1) << 32)
+
+    def in_common(others: np.ndarray) -> np.ndarray:
+        begin, end = starts[others], starts[others + 1]
+        return np.add.reduceat(mine[tokens[_positions(begin, end)]], np.cumsum(end - begin) - end + begin, dtype=np.int64)
+
+    mine = np.zeros(len(values), bool)
+    unseen = np.ones(len(sets), bool)
+    lists, edge = postings(unseen)
+    left = listed = len(sets)
+    for root in range(len(sets)):
+        if not unseen[root]:
+            continue
+        unseen[root] = False
+        left -= 1
+        queue = [root]
+        while queue:
+            x = queue.pop()
+            if left * 2 < listed:
+                lists, edge = postings(unseen)
+                listed = left
+            own = tokens[starts[x]:starts[x + 1]]
+            # A linked set lacks at most this many of them, so it has one of the rarest.
+            spare = len(own) + -percent * sizes[x] // 100
+            if spare < 0:
+                continue
+            rarest = own[np.argsort(edge[own + 1] - edge[own], kind="stable")[:spare + 1]]
+            others = lists[_positions(edge[rarest], edge[rarest + 1])]
+            others = np.unique(others[unseen[others]])
+            if not len(others):
+                continue
+            mine[own] = True
+            common = np.concatenate([in_common(others[k:k + SETS_AT_ONCE]) for k in range(0, len(others), SETS_AT_ONCE)])
+            mine[own] = False
+            near = others[100 * common >= percent * (sizes[x] + sizes[others] - common)]
+            if len(near):
+                unseen[near] = False
+                left -= len(near)
+                queue.extend(near.tolist())
+                yield np.full(len(near), nodes[x]), nodes[near]
+
+
 def _links(percent: int):
-    """Links that hold together each group of similar sets of a family."""
+    """Links that hold together each group of similar sets of a family, one family after another."""
 
     def run(table: pa.Table) -> pa.Table:
-        family = table["family"].to_numpy()
-        nodes = table["node"].to_numpy()
-        _, first = np.unique(np.stack([family, nodes], 1), axis=0, return_index=True)
-        table = table.take(pa.array(np.sort(first)))
-        family, nodes = table["family"].to_numpy(), table["node"].to_numpy()
-        tokens = unpacked(table["tokens"], np.uint64)
-        sizes = pc.binary_length(table["tokens"]).to_numpy().astype(np.int64) // 8
-        tokens = mix(tokens ^ np.repeat(mix(family.astype(np.uint64)), sizes))  # families don't meet
-        _, tokens, times = np.unique(tokens, return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        useful = times[tokens] > 1
-        tokens, owner = tokens[useful], owner[useful]
-        starts = np.searchsorted(owner, np.arange(len(sizes) + 1))
-
-        def postings(open_sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            kept = open_sets[owner]
-            order = np.argsort(tokens[kept], kind="stable")
-            return owner[kept][order], np.concatenate([[0], np.cumsum(np.bincount(tokens[kept], minlength=len(times)))])
-
-        mine = np.zeros(len(times), bool)
-        unseen = np.ones(len(sizes), bool)
-        lists, edge = postings(unseen)
-        left = listed = len(sizes)
+        sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in table["tokens"]]
+        members, rows = np.unique(np.stack([table["family"].to_numpy(), table["node"].to_numpy()], 1), axis=0, return_index=True)
+        cuts = np.flatnonzero(np.diff(members[:, 0])) + 1
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        for root in range(len(sizes)):
-            if not unseen[root]:
-                continue
-            unseen[root] = False
-            left -= 1
-            queue = [root]
-            while queue:
-                x = queue.pop()
-                if left * 2 < listed:
-                    lists, edge = postings(unseen)
-                    listed = left
-                own = tokens[starts[x]:starts[x + 1]]
-                # A linked set lacks at most this many of them, so it has one of the rarest.
-                spare = len(own) + -percent * sizes[x] // 100
-                if spare < 0:
-                    continue
-                rarest = own[np.argsort(edge[own + 1] - edge[own], kind="stable")[:spare + 1]]
-                others = lists[_positions(edge[rarest], edge[rarest + 1])]
-                others = np.unique(others[unseen[others]])
-                if not len(others):
-                    continue
-                mine[own] = True
-                begin, end = starts[others], starts[others + 1]
-                common = np.add.reduceat(mine[tokens[_positions(begin, end)]], np.cumsum(end - begin) - end + begin, dtype=np.int64)
-                mine[own] = False
-                near = others[100 * common >= percent * (sizes[x] + sizes[others] - common)]
-                if len(near):
-                    unseen[near] = False
-                    left -= len(near)
-                    queue.extend(near.tolist())
-                    found.append((np.full(len(near), nodes[x]), nodes[near]))
+        for nodes, own in zip(np.split(members[:, 1], cuts), np.split(rows, cuts), strict=True):
+            found.extend(_family_links(nodes, [sets[k] for k in own], percent))
         a, b = (np.concatenate(side) if found else np.zeros(0, np.int64) for side in (zip(*found, strict=True) if found else ((), ())))
         return pa.table({"node": a, "via": b})
 
@@ -366,14 +384,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, id_c
     # A pivot with more than fits one task is cut into parts; each pair of parts meets in a task of its own.
     cuts = members.join(sizes, "node").groupBy("pivot").agg(
         F.ceil(F.sum("n") * 8 / F.lit(COMPARED_BYTES // 2)).alias("cuts"), F.sum("n").alias("volume")).hint("rebalance")  # a large family can then be split
-    parts = (cuts.agg(F.sum("volume")).first()[0] or 0) * 8 // (COMPARED_BYTES // 2) + 1
+    # Each set of a pivot travels once for every part.
+    parts = (cuts.agg(F.sum(F.col("volume") * F.col("cuts"))).first()[0] or 0) * 8 // FAMILIES_BYTES + 1
     own = F.pmod(F.col("node"), F.col("cuts"))
     family = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1),
                          lambda other: F.xxhash64("pivot", F.least(own, other), F.greatest(own, other)))
     places = (placed.join(cuts, "pivot").select(ROW, "node", F.explode(family).alias("family"))
               .groupBy(ROW, "node").agg(F.collect_list(F.struct(F.pmod("family", F.lit(parts)).alias("part"), "family")).alias("places")))
     places = stored(places, "set-places")
-    links = stored(_marked_rows(keyed.select(ROW, "text"), places).join(places, ROW)
+    # A broadcast would put both Python steps into one task, with a process for each, and Spark keeps these for later tasks.
+    links = stored(_marked_rows(keyed.select(ROW, "text"), places).join(places.hint("merge"), ROW)
                    .mapInArrow(_pivot_sets(shingle), "part long, family long, node long, tokens binary")
                    .groupBy("part").applyInArrow(_links(percent), "node long, via long"), "set-links")
     short = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_shorten, "node long, via long").distinct()

@@ -161,6 +161,40 @@ def test_links_within_families_hold_all_similar_sets_together(percent):
         assert groups[0] == groups[1]
 
 
+@pytest.mark.parametrize(("families", "most"), [(64, 1), (1, 4)])
+def test_families_are_compared_in_little_memory(families, most):
+    pick, sets = np.random.default_rng(2), []
+    for _ in range(families):
+        base = pick.integers(0, 2**63, 1000).astype(np.uint64)
+        for _ in range(512 // families):
+            own = base.copy()
+            own[pick.integers(0, 1000, 10)] = pick.integers(0, 2**63, 10)
+            sets.append(np.unique(own))
+    table = pa.table({"family": np.repeat(np.arange(families), 512 // families), "node": np.arange(512), "tokens": [s.tobytes() for s in sets]})
+    tracemalloc.start()
+    links = similar._links(80)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links.num_rows == 512 - families
+    assert peak < most * table.nbytes
+
+
+def test_no_task_of_near_copies_needs_two_python_processes(spark, monkeypatch):
+    plans, stored = {}, similar.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(similar, "stored", noted)
+    _, docs = documents(spark)
+    similar.similar_documents(docs)
+    steps = re.findall("MapInArrow|Exchange", plans["set-links"])
+    assert steps.count("MapInArrow") == 2
+    assert "Exchange" in steps[steps.index("MapInArrow"):len(steps) - steps[::-1].index("MapInArrow")]
+    assert "BroadcastHashJoin" not in plans["set-links"]
+
+
 def test_frequent_shingles_are_found_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar, "_FREQUENT", -1)  # every shingle counts as frequent
     _, docs = documents(spark)
